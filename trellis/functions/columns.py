@@ -67,12 +67,12 @@ def academic_year(period_code: Column) -> Column:
 
 def is_date_text(c: Column) -> Column:
     """Whether a text is a real calendar date written year-month-day."""
-    return c.rlike(DATE_TEXT_PATTERN) & F.try_to_date(c, F.lit(DATE_TEXT_FORMAT)).isNotNull()
+    return c.rlike(DATE_TEXT_PATTERN) & F.try_to_date(c, DATE_TEXT_FORMAT).isNotNull()
 
 
 def parse_date_text(c: Column) -> Column:
     """Year-month-day text to a date; NULL for empty or invalid text."""
-    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, F.lit(DATE_TEXT_FORMAT)))
+    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, DATE_TEXT_FORMAT))
 
 
 def activity_key(code: Column, prefix: str) -> Column:

@@ -18,10 +18,6 @@ from trellis.sources import schemas
 from trellis.sources.tables import Sources
 
 
-def _placeholders() -> list:
-    return [F.lit("").alias(c) for c in schemas.PLACEHOLDER_COLUMNS]
-
-
 def _catalogue_columns(with_programme: bool) -> list:
     """Extract columns of a scoped object and one of its placements, in extract order."""
     by_name = {
@@ -43,13 +39,16 @@ def _catalogue_columns(with_programme: bool) -> list:
 
 
 def build_formation(src: Sources, as_of: datetime) -> DataFrame:
-    """One row per current-period programme and placement of it.
+    return build_formation_for(src, periods.current_period(src.espace, as_of))
+
+
+def build_formation_for(src: Sources, current: DataFrame) -> DataFrame:
+    """One row per programme of the given periods and placement of it.
 
     A programme without placement keeps one row with NULL credits. The left
     join keeps programmes on the preserved side, so a heavily placed object
     elsewhere in the hierarchy never lands on the programme side.
     """
-    current = periods.current_period(src.espace, as_of)
     programmes = periods.scope_objects(src.objet_maquette, current).where(
         F.col("code_type_objet_formation") == hierarchy.PROGRAMME_TYPE
     )
@@ -63,12 +62,15 @@ def build_formation(src: Sources, as_of: datetime) -> DataFrame:
 
 
 def build_pia(src: Sources, as_of: datetime) -> DataFrame:
-    """Open enrolment placements of current-period objects, with the root programme.
+    return build_pia_for(src, periods.current_period(src.espace, as_of))
+
+
+def build_pia_for(src: Sources, current: DataFrame) -> DataFrame:
+    """Open enrolment placements of the given periods' objects, with the root programme.
 
     Only placements whose open-enrolment flag is true and whose path starts
     with a known object are kept; no deduplication.
     """
-    current = periods.current_period(src.espace, as_of)
     scoped = periods.scope_objects(src.objet_maquette, current)
     placements = src.contexte.where(
         F.col("temoin_inscription_administrative_active").eqNullSafe(True)

@@ -7,6 +7,7 @@ sub-folder per run under it, so concurrent runs never share files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode the driver's disk is the whole cluster's disk, so a
+        # private temporary folder is a valid shared folder.
+        root = tempfile.mkdtemp(prefix="trellis-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir for the session"
