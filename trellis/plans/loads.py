@@ -198,16 +198,9 @@ def load_enseignement(
     return merge(target, teaching_source(enseignement, params), teaching_spec(load_ts))
 
 
-def resolve_link_ids(
-    enseignement: DataFrame, actions: DataFrame, teachings: DataFrame, params: LoadParams
-) -> DataFrame:
-    """Each distinct (action key, teaching key) of the teaching rows, with target ids.
-
-    The targets are first reduced to one row per business key (count and
-    smallest id), so the lookup joins carry one row per key however often a
-    key repeats.
-    """
-    links = (
+def link_keys(enseignement: DataFrame, params: LoadParams) -> DataFrame:
+    """Each distinct (action key, teaching key) of the accepted teaching rows."""
+    return (
         validation.accepted(enseignement, validation.teaching_reject_reason())
         .select(
             fc.action_key(F.col("code_pia"), F.col("code_periode"), params.prefix).alias("cod_ref_com_acn"),
@@ -215,6 +208,15 @@ def resolve_link_ids(
         )
         .distinct()
     )
+
+
+def resolve_keys(links: DataFrame, actions: DataFrame, teachings: DataFrame) -> DataFrame:
+    """Link keys with their target ids, the number of rows each key matches, and a status.
+
+    The targets are first reduced to one row per business key (count and
+    smallest id), so the lookup joins carry one row per key however often a
+    key repeats.
+    """
     action_ids = actions.groupBy("cod_ref_com_acn").agg(
         F.count(F.lit(1)).alias("n_acn"), F.min("id").alias("_acn")
     )
@@ -242,6 +244,13 @@ def resolve_link_ids(
     )
 
 
+def resolve_link_ids(
+    enseignement: DataFrame, actions: DataFrame, teachings: DataFrame, params: LoadParams
+) -> DataFrame:
+    """Each distinct link of the teaching rows, resolved against the targets."""
+    return resolve_keys(link_keys(enseignement, params), actions, teachings)
+
+
 def load_action_enseignement(target: DataFrame, resolved: DataFrame) -> DataFrame:
     """Upsert the bridge from the resolved links; only status 'ok' links are loaded."""
     ok = resolved.where(F.col("status") == "ok").select(
