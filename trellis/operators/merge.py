@@ -80,8 +80,9 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int |
     return kept.unionByName(inserted)
 
 
-def outcome_counts(flag: Column = F.col(MERGE_FLAG)) -> list[Column]:
+def outcome_counts() -> list[Column]:
     """Aggregates counting merge outcomes, for `DataFrame.observe`."""
+    flag = F.col(MERGE_FLAG)
     return [
         F.count_if(flag == "inserted").alias("inserted"),
         F.count_if(flag == "updated").alias("updated"),
