@@ -104,11 +104,16 @@ class TableStore:
 
 
 class RunLog:
-    """Parameters and finished steps of one run, kept beside its snapshots."""
+    """Parameters and finished steps of one run, kept beside its snapshots.
+
+    The step records are read once, in one job, when first needed; later
+    lookups and the records this process writes are kept in memory.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._steps: dict[str, dict] | None = None
 
     def start(self, params: dict) -> dict:
         """Record the run's parameters, or return those of the run being resumed."""
@@ -116,13 +121,28 @@ class RunLog:
         if recorded is not None:
             return recorded
         write_record(self.spark, f"{self.folder}/_run", params)
+        self._steps = {}
         return params
 
+    def _records(self) -> dict[str, dict]:
+        if self._steps is None:
+            try:
+                rows = (
+                    self.spark.read.schema(_RECORD).json(f"{self.folder}/_steps/*")
+                    .select("payload", F.col("_metadata.file_path").alias("path"))
+                    .collect()
+                )
+            except AnalysisException:
+                rows = []
+            self._steps = {r["path"].rstrip("/").split("/")[-2]: json.loads(r["payload"]) for r in rows}
+        return self._steps
+
     def finished(self, step: str) -> dict | None:
-        return read_record(self.spark, f"{self.folder}/_steps/{step}")
+        return self._records().get(step)
 
     def finish(self, step: str, values: dict) -> None:
         write_record(self.spark, f"{self.folder}/_steps/{step}", values)
+        self._records()[step] = json.loads(json.dumps(values, default=str))
 
 
 class StopRequested(RuntimeError):
