@@ -146,24 +146,27 @@ def enrolment_point_counts(
     unit under any root, emit the element's code when its first placement
     under the programme is an enrolment point. Rows are counted, not
     repeated: (id_objet, id_formation, code_objet_maquette, code_formation,
-    code_periode, path_root, code_pia, emitted).
-
-    The elements are joined to the enrolment-point lookup first (on the
-    element), which keeps only candidate (unit, element, programme) triples;
-    joining to the hours rows on (unit, programme) then filters them. The
-    other order would pair every element of a widely shared unit with every
-    programme of that unit.
+    code_periode, element, code_pia, emitted).
+
+    Occurrences are summed over the paths' roots first, so a unit placed
+    under many roots contributes one row per element, not one per root; the
+    elements then meet the enrolment-point lookup (on the element), which
+    keeps only candidate (unit, element, programme) triples, and joining to
+    the hours rows on (unit, programme) filters them. The other order would
+    pair every element of a widely shared unit with every programme of that
+    unit.
     """
-    candidates = elements.select("id_objet", "path_root", "element", "occurrences").join(
-        flagged, "element", "inner"
+    per_element = elements.groupBy("id_objet", "element").agg(
+        F.sum("occurrences").alias("occurrences")
     )
+    candidates = per_element.join(flagged, "element", "inner")
     pairs = hours.select(
         "id_objet", F.col("id_formation").alias("root"), "code_objet_maquette",
         "code_formation", "code_periode",
     )
     return candidates.join(pairs, ["id_objet", "root"], "inner").select(
         "id_objet", F.col("root").alias("id_formation"), "code_objet_maquette",
-        "code_formation", "code_periode", "path_root", "code_pia",
+        "code_formation", "code_periode", "element", "code_pia",
         F.col("occurrences").alias("emitted"),
     )
 

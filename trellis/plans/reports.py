@@ -214,10 +214,20 @@ def multiply_placed_units(src: Sources, plan: extracts.TeachingPlan) -> DataFram
 
 
 def cross_programme_teachings(plan: extracts.TeachingPlan) -> DataFrame:
-    """Walk results credited under a programme only through other programmes' paths."""
-    own = F.when(F.col("path_root").eqNullSafe(F.col("id_formation")), F.col("emitted")).otherwise(0)
-    grouped = plan.enrolment.groupBy("code_objet_maquette", "code_pia", "code_formation").agg(
-        F.sum("emitted").alias("rows"), F.sum(own).alias("_own")
+    """Walk results credited under a programme only through other programmes' paths.
+
+    An emitted element is "own" when it also occurs in one of the unit's
+    paths rooted at that programme; the per-root occurrences are looked up
+    with an equi-join on (unit, programme, element).
+    """
+    own = plan.elements.select(
+        "id_objet", F.col("path_root").alias("id_formation"), "element",
+        F.col("occurrences").alias("_own"),
+    )
+    grouped = (
+        plan.enrolment.join(own, ["id_objet", "id_formation", "element"], "left")
+        .groupBy("code_objet_maquette", "code_pia", "code_formation")
+        .agg(F.sum("emitted").alias("rows"), F.sum(F.coalesce("_own", F.lit(0))).alias("_own"))
     )
     return grouped.where(F.col("_own") == 0).select(
         F.col("code_objet_maquette").alias("code_objet"), "code_pia", "code_formation",
