@@ -53,7 +53,13 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int |
         *[F.col(c).alias(f"_src_{c}") for c in spec.updates],
         F.lit(True).alias("_matched"),
     )
-    joined = target.join(src, list(spec.keys), "left")
+    # A target row with a NULL key part can match nothing. Such rows bypass the
+    # join: they would otherwise all hash to one shuffle partition.
+    has_key = F.lit(True)
+    for k in spec.keys:
+        has_key = has_key & F.col(k).isNotNull()
+    keyed = target.where(has_key)
+    joined = keyed.join(src, list(spec.keys), "left")
     matched = F.col("_matched").eqNullSafe(True)
     kept = joined.select(
         *[
@@ -62,8 +68,9 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int |
         ],
         F.when(matched, F.lit("updated")).otherwise(F.lit("unchanged")).alias(MERGE_FLAG),
     )
+    unkeyed = target.where(~has_key).select(*spec.columns, F.lit("unchanged").alias(MERGE_FLAG))
 
-    new_rows = source.join(target.select(*spec.keys), list(spec.keys), "left_anti")
+    new_rows = source.join(keyed.select(*spec.keys), list(spec.keys), "left_anti")
     if spec.id_column is not None:
         start = next_id(target, spec.id_column) if first_id is None else first_id
         new_rows = dense_positions(new_rows, spec.order_column, "_position").withColumn(
@@ -77,7 +84,7 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int |
         ],
         F.lit("inserted").alias(MERGE_FLAG),
     )
-    return kept.unionByName(inserted)
+    return kept.unionByName(unkeyed).unionByName(inserted)
 
 
 def outcome_counts() -> list[Column]:

@@ -47,7 +47,9 @@ def dense_positions(df: DataFrame, order: str, out: str) -> DataFrame:
 
     The value range is cut into at most MAX_RANGES equal ranges; each range
     is ranked by its own window task, offset by the sizes of the ranges
-    before it. Deterministic, so a recomputed task yields the same positions.
+    before it. Because the values are distinct integers, a range never holds
+    more rows than its width, (hi - lo + 1) / MAX_RANGES, however the values
+    cluster. Deterministic, so a recomputed task yields the same positions.
     """
     bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
