@@ -59,6 +59,11 @@ def multiply_placed_units(spark: SparkSession, location: str, as_of: datetime =
     return reports.multiply_placed_units(src, extracts.current_teaching_plan(src, as_of))
 
 
+def hours_by_type(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    src = read_sources(spark, location)
+    return reports.hours_by_type(src, extracts.current_teaching_plan(src, as_of))
+
+
 def cross_programme_teachings(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     src = read_sources(spark, location)
     return reports.cross_programme_teachings(extracts.current_teaching_plan(src, as_of))

@@ -213,6 +213,31 @@ def multiply_placed_units(src: Sources, plan: extracts.TeachingPlan) -> DataFram
     )
 
 
+def hours_by_type(src: Sources, plan: extracts.TeachingPlan) -> DataFrame:
+    """Teaching hours per unit, root programme and hour type (CM, TD, TP, ...).
+
+    The hours rows sum every format of a unit into one figure; this splits it
+    by the formats' hour type, keeping the placement multiplier and the
+    truncation to whole hours per row, so the parts of a row may sum to less
+    than the row. A NULL hour type is a group of its own; units without any
+    format have no row here (see units_without_hours).
+    """
+    by_type = src.formats_enseignement.groupBy(
+        F.col("id_objet_maquette").alias("id_objet"), "code_type_heure"
+    ).agg(
+        F.count(F.lit(1)).alias("formats"),
+        F.sum(F.col("volume_horaire").cast("decimal(38,0)")).alias("_seconds"),
+    )
+    rows = plan.hours.select(
+        "id_objet", "code_objet_maquette", "id_formation", "code_formation", "code_periode", "placements"
+    ).join(by_type, "id_objet", "inner")
+    return rows.select(
+        "id_objet", "code_objet_maquette", "id_formation", "code_formation", "code_periode",
+        "code_type_heure", "formats",
+        F.floor(F.col("placements") * F.col("_seconds") / F.lit(3600)).cast("bigint").alias("nb_heure"),
+    )
+
+
 def cross_programme_teachings(plan: extracts.TeachingPlan) -> DataFrame:
     """Walk results credited under a programme only through other programmes' paths.
 
