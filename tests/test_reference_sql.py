@@ -7,12 +7,12 @@ from collections import Counter
 import duckdb
 import pytest
 
-from trellis.plans import extract_jobs, load_jobs, report_jobs
+from trellis.plans import extract_jobs, load_jobs, refresh_jobs, report_jobs
 from trellis.plans.sql import available, sql_text
 
 JOBS = {
     name: getattr(module, name)
-    for module in (extract_jobs, load_jobs, report_jobs)
+    for module in (extract_jobs, load_jobs, refresh_jobs, report_jobs)
     for name in dir(module)
     if name in available()
 }
