@@ -45,26 +45,30 @@ def path_elements(contexte: DataFrame) -> DataFrame:
     """Every element of every non-NULL path, counted per (object, path root, element).
 
     Columns: id_objet, path_root, element, occurrences (how many times the
-    element occurs in the object's paths with that root), root_paths (how many
-    of the object's paths have that root, counted on the first position).
+    element occurs in the object's paths with that root).
     """
     exploded = contexte.where(F.col("chemin").isNotNull()).select(
         F.col("id_objet_maquette").alias("id_objet"),
         path_root(F.col("chemin")).alias("path_root"),
-        F.posexplode("chemin").alias("pos", "element"),
+        F.explode("chemin").alias("element"),
     )
     return exploded.groupBy("id_objet", "path_root", "element").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_if(F.col("pos") == 0).alias("root_paths"),
+        F.count(F.lit(1)).alias("occurrences")
     )
 
 
-def root_placement_counts(elements: DataFrame) -> DataFrame:
-    """Number of placements of each object per path root (id_objet, path_root, placements)."""
+def root_placement_counts(contexte: DataFrame) -> DataFrame:
+    """Number of placements of each object per path root (id_objet, path_root, placements).
+
+    Counted on the placements themselves, without exploding their paths;
+    NULL and empty paths have no root and are not counted.
+    """
     return (
-        elements.where(F.col("root_paths") > 0)
-        .groupBy("id_objet", "path_root")
-        .agg(F.sum("root_paths").alias("placements"))
+        contexte.where(F.size("chemin") > 0)
+        .groupBy(
+            F.col("id_objet_maquette").alias("id_objet"), path_root(F.col("chemin")).alias("path_root")
+        )
+        .agg(F.count(F.lit(1)).alias("placements"))
     )
 
 
@@ -99,15 +103,15 @@ def flagged_first_contexts(contexte: DataFrame, objets: DataFrame) -> DataFrame:
 
 
 def teaching_hours(
-    units: DataFrame, objets: DataFrame, elements: DataFrame, formats: DataFrame
+    units: DataFrame, objets: DataFrame, placements: DataFrame, formats: DataFrame
 ) -> DataFrame:
     """Hours of each unit per root programme, with the placement multiplier.
 
-    `units` are scoped objects (with period columns) of the teaching types.
-    For a unit placed n times under a root, hours are floor(n * s / 3600)
-    where s is the sum of its non-NULL format volumes; NULL without volumes.
+    `units` are scoped objects (with period columns) of the teaching types;
+    `placements` are the root_placement_counts of the placements. For a unit
+    placed n times under a root, hours are floor(n * s / 3600) where s is
+    the sum of its non-NULL format volumes; NULL without volumes.
     """
-    placements = root_placement_counts(elements)
     roots = objets.select(
         F.col("id").alias("id_formation"),
         F.col("code").alias("code_formation"),

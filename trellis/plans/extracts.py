@@ -123,7 +123,8 @@ def teaching_plan(src: Sources, period_rows: DataFrame, only_units: DataFrame |
     if only_units is not None:
         wanted = elements.select(F.col("element").alias("id_objet_maquette")).distinct()
         lookup_contexte = lookup_contexte.join(wanted, "id_objet_maquette", "left_semi")
-    hours = hierarchy.teaching_hours(units, src.objet_maquette, elements, src.formats_enseignement)
+    placements = hierarchy.root_placement_counts(contexte)
+    hours = hierarchy.teaching_hours(units, src.objet_maquette, placements, src.formats_enseignement)
     flagged = hierarchy.flagged_first_contexts(lookup_contexte, src.objet_maquette)
     enrolment = hierarchy.enrolment_point_counts(hours, elements, flagged)
     return TeachingPlan(hours=hours, elements=elements, enrolment=enrolment)
