@@ -175,8 +175,33 @@ def enrolment_point_counts(
     )
 
 
-def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Each row repeated `count_col` times (bag semantics restored), that column dropped."""
-    return df.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int")))
-    ).drop("_copy", count_col)
+# Rows with more copies than this are expanded in chunks of this size, spread
+# over the cluster's tasks, so no task generates a hot row's copies alone.
+REPEAT_CHUNK = 1 << 16
+
+
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row repeated `count_col` times (bag semantics restored), that column dropped.
+
+    A row with at most `chunk` copies is expanded where it is. A row with more
+    is first cut into chunks of at most `chunk` copies; the chunk rows (one
+    per chunk, not per copy) are hash-partitioned over the default
+    parallelism, and each task expands its chunks. A filter on the count
+    pushes down to where the counts are computed, so only the few hot rows
+    take the extra shuffle.
+    """
+    n = F.col(count_col).cast("long")
+    columns = [c for c in df.columns if c != count_col]
+    cold = df.where(n <= F.lit(chunk)).withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
+    chunks = df.where(n > F.lit(chunk)).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - F.lit(1)) / F.lit(chunk))))
+    )
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    hot = chunks.repartition(tasks, "_chunk", *columns).withColumn(
+        "_copy",
+        F.explode(F.sequence(
+            F.col("_chunk") * F.lit(chunk) + F.lit(1),
+            F.least(n, (F.col("_chunk") + F.lit(1)) * F.lit(chunk)),
+        )),
+    )
+    return cold.select(*columns).unionByName(hot.select(*columns))

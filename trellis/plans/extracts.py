@@ -162,6 +162,12 @@ def build_enseignement(plan: TeachingPlan) -> DataFrame:
 
 
 def sort_for_export(df: DataFrame, first: str) -> DataFrame:
-    """Sorted on one column, then every other column, ascending with NULLs last."""
+    """Sorted on one column, then every other column, ascending with NULLs last.
+
+    A row id breaks ties last: identical rows, which the extracts may repeat
+    many times, can then fall into different sort ranges instead of one
+    task. Their relative order is immaterial, since they are identical.
+    """
     others = [c for c in df.columns if c != first]
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in [first, *others]])
+    order = [F.col(c).asc_nulls_last() for c in [first, *others]]
+    return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
