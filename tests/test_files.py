@@ -1,6 +1,7 @@
 """CSV interchange files and rendered load scripts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from trellis.plans import scripts
 from trellis.sources import csv_files, schemas
@@ -18,6 +19,21 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert [r.ordinal for r in back] == list(range(1, len(values) + 1))
 
 
+def test_split_read_of_one_large_file_keeps_file_order(spark):
+    df = spark.range(20000).selectExpr("cast(id as string) as n", "repeat('v', 20) as v")
+    path = f"{new_run_folder(spark, 'test-csv-split')}/file"
+    csv_files.write_csv(df.orderBy("id"), path, single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = csv_files.read_csv(spark, path, ["n", "v"], multi_line=False)
+        tasks = back.select(F.spark_partition_id()).distinct().count()
+        got = [(r.ordinal, r.n) for r in back.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks > 1
+    assert sorted(got) == [(i + 1, str(i)) for i in range(20000)]
+
+
 def test_missing_header_fails(spark):
     df = spark.createDataFrame([("a",)], "code string")
     path = f"{new_run_folder(spark, 'test-csv-missing')}/file"

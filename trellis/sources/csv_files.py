@@ -63,41 +63,45 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool = True) -> DataFrame:
     """Read CSV files by header name, every value as text, with a file-order ordinal.
 
     Fails when a required header is missing; extra columns are ignored and an
     empty field reads as ''. Multi-line quoted fields make a file unsplittable,
-    so each file is read by one task; many files are read in parallel.
+    so each file is read by one task; many files are read in parallel. Files
+    known to hold no line break inside a field can be read with
+    `multi_line=False`, which lets several tasks share one large file.
     `ordinal` is the 1-based record position, files taken in path order.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks required columns: {missing}")
     tagged = raw.select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
         F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_tag"),
     )
     return with_file_ordinal(tagged, columns)
 
 
 def with_file_ordinal(tagged: DataFrame, columns: list[str]) -> DataFrame:
-    """Turn (file path, increasing tag) into a global 1-based record position.
+    """Turn (file path, split start, increasing tag) into a global 1-based record position.
 
-    Rows of one file are contiguous and increasing in tag. Per-file sizes and
-    first tags form a table with one row per file; a cumulative sum over it
-    gives each file's offset.
+    Rows of one split of a file are read by one task, so they are contiguous
+    and increasing in tag. Per-split sizes and first tags form a table with
+    one row per split; a cumulative sum over it, in file then split order,
+    gives each split's offset.
     """
-    files = tagged.groupBy("_file").agg(
+    splits = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_size"), F.min("_tag").alias("_first")
     )
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select(
-        "_file", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_file", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    return tagged.join(F.broadcast(offsets), "_file").select(
+    return tagged.join(F.broadcast(offsets), ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_tag") - F.col("_first") + F.lit(1)).cast("bigint").alias("ordinal"),
         *columns,
     )
