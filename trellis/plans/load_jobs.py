@@ -89,6 +89,16 @@ def load_action_enseignement(spark: SparkSession, location: str) -> DataFrame:
     return _run(spark, location, STEPS, "link-load").target("cible_action_enseignement")
 
 
+def load_link_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """Run the whole load and list the links it refused, traced to the teaching rows."""
+    store = TableStore(spark, new_run_folder(spark, "link-rejects"))
+    sync = CatalogSync(spark, store, run_id="run", load_ts=DEFAULT_LOAD_TS)
+    inputs = sync_inputs(spark, location)
+    result = sync.run(inputs)
+    rejected = spark.read.parquet(result.rejects["cible_action_enseignement"])
+    return loads.link_reject_report(rejected, inputs.enseignement, sync.params)
+
+
 def sync_catalog(spark: SparkSession, location: str) -> DataFrame:
     """The whole load; one row per target with its outcome counts."""
     store = TableStore(spark, new_run_folder(spark, "sync"))

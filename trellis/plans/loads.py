@@ -198,16 +198,18 @@ def load_enseignement(
     return merge(target, teaching_source(enseignement, params), teaching_spec(load_ts))
 
 
+def _link_rows(enseignement: DataFrame, params: LoadParams) -> DataFrame:
+    """The (action key, teaching key) of each accepted teaching row, with its line."""
+    return validation.accepted(enseignement, validation.teaching_reject_reason()).select(
+        fc.action_key(F.col("code_pia"), F.col("code_periode"), params.prefix).alias("cod_ref_com_acn"),
+        fc.teaching_key(F.col("code_objet_maquette"), params.teaching_suffix).alias("cod_ref_com_ens"),
+        "line_no",
+    )
+
+
 def link_keys(enseignement: DataFrame, params: LoadParams) -> DataFrame:
     """Each distinct (action key, teaching key) of the accepted teaching rows."""
-    return (
-        validation.accepted(enseignement, validation.teaching_reject_reason())
-        .select(
-            fc.action_key(F.col("code_pia"), F.col("code_periode"), params.prefix).alias("cod_ref_com_acn"),
-            fc.teaching_key(F.col("code_objet_maquette"), params.teaching_suffix).alias("cod_ref_com_ens"),
-        )
-        .distinct()
-    )
+    return _link_rows(enseignement, params).select("cod_ref_com_acn", "cod_ref_com_ens").distinct()
 
 
 def resolve_keys(links: DataFrame, actions: DataFrame, teachings: DataFrame) -> DataFrame:
@@ -251,6 +253,28 @@ def resolve_link_ids(
     return resolve_keys(link_keys(enseignement, params), actions, teachings)
 
 
+def link_reject_report(rejected: DataFrame, enseignement: DataFrame, params: LoadParams) -> DataFrame:
+    """Refused links with the teaching rows that carry them.
+
+    `rejected` holds resolved links whose status is not 'ok', as a load
+    writes them. Adds how many accepted teaching rows carry each link and the
+    first and last of their lines, so a refused link can be traced back to the
+    extract and followed up between loads. The rows are counted per link
+    before the join, so a link carried by many rows adds one row here.
+    """
+    keys = ["cod_ref_com_acn", "cod_ref_com_ens"]
+    carried = _link_rows(enseignement, params).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("teaching_rows"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )
+    return rejected.join(carried, keys, "left").select(
+        *keys, "status", "n_acn", "n_ens",
+        F.coalesce("teaching_rows", F.lit(0)).cast("bigint").alias("teaching_rows"),
+        "first_line_no", "last_line_no",
+    )
+
+
 def load_action_enseignement(target: DataFrame, resolved: DataFrame) -> DataFrame:
     """Upsert the bridge from the resolved links; only status 'ok' links are loaded."""
     ok = resolved.where(F.col("status") == "ok").select(
