@@ -1,6 +1,10 @@
 """Physical plans: no Python in the hot path, no cartesian products, pruned scans."""
 
-from trellis.plans import extract_jobs, load_jobs, report_jobs
+from datetime import datetime, timezone
+
+from trellis.plans import extract_jobs, extracts, incremental, load_jobs, report_jobs
+from trellis.settings import DEFAULT_AS_OF
+from trellis.sources.tables import read_sources
 
 
 def _plan(df):
@@ -22,3 +26,30 @@ def test_load_staging_plans_have_no_python(spark, sf001):
     for job in (load_jobs.stage_actions, load_jobs.merge_preview_teachings, load_jobs.stale_target_actions):
         plan = _plan(job(spark, sf001))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+BAD_OPERATORS = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
+
+
+def _jobs(module):
+    return [
+        getattr(module, name) for name in dir(module)
+        if not name.startswith("_") and callable(getattr(module, name))
+        and getattr(getattr(module, name), "__module__", "") == module.__name__
+    ]
+
+
+def test_extract_and_report_plans_have_no_nested_loops_or_python(spark, sf001):
+    jobs = _jobs(extract_jobs) + _jobs(report_jobs)
+    assert len(jobs) > 20
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        assert not [b for b in BAD_OPERATORS if b in plan], job.__name__
+
+
+def test_incremental_refresh_plan_has_no_nested_loops(spark, sf001):
+    src = read_sources(spark, sf001)
+    previous = extracts.build_enseignement(extracts.current_teaching_plan(src, DEFAULT_AS_OF))
+    since = datetime(2025, 6, 30, tzinfo=timezone.utc)
+    plan = _plan(incremental.refresh_enseignement(previous, src, DEFAULT_AS_OF, since))
+    assert not [b for b in BAD_OPERATORS if b in plan]

@@ -52,10 +52,13 @@ def refresh_enseignement(previous: DataFrame, src: Sources, as_of: datetime, sin
 
     reached = extracts.teaching_plan(src, current, only_units=reached_units(src, changed))
     new_groups = reached.hours.select(*GROUP)
-    old_groups = previous.join(
-        changed, (F.col("id_objet") == F.col("_changed")) | (F.col("id_formation") == F.col("_changed")),
-        "left_semi",
-    ).select(*GROUP)
+    # Rows whose unit or programme changed, as two equi-joins rather than one
+    # join on a disjunction, which could only be planned as a nested loop.
+    old_groups = previous.join(changed, F.col("id_objet") == F.col("_changed"), "left_semi").select(
+        *GROUP
+    ).unionByName(
+        previous.join(changed, F.col("id_formation") == F.col("_changed"), "left_semi").select(*GROUP)
+    )
     groups = new_groups.unionByName(old_groups).distinct()
 
     # Every unit bearing a reached code takes part in the recomputed groups.
