@@ -45,9 +45,11 @@ def build_formation(src: Sources, as_of: datetime) -> DataFrame:
 def build_formation_for(src: Sources, current: DataFrame) -> DataFrame:
     """One row per programme of the given periods and placement of it.
 
-    A programme without placement keeps one row with NULL credits. The left
-    join keeps programmes on the preserved side, so a heavily placed object
-    elsewhere in the hierarchy never lands on the programme side.
+    A programme without placement keeps one row with NULL credits. The
+    placements meet the programmes in an inner join, whose skewed partitions
+    adaptive execution can split on either side (an object with very many
+    placements never waits in one task); the programmes left without a
+    placement are then found among the programmes themselves.
     """
     programmes = periods.scope_objects(src.objet_maquette, current).where(
         F.col("code_type_objet_formation") == hierarchy.PROGRAMME_TYPE
@@ -55,10 +57,14 @@ def build_formation_for(src: Sources, current: DataFrame) -> DataFrame:
     placements = src.contexte.select(
         F.col("id_objet_maquette").alias("_placed_id"), "credit_ects"
     )
-    joined = programmes.join(
-        placements, programmes["id"] == placements["_placed_id"], "left"
+    placed = programmes.join(placements, programmes["id"] == placements["_placed_id"], "inner").drop(
+        "_placed_id"
     )
-    return joined.select(*_catalogue_columns(with_programme=False))
+    placed_ids = placed.select(F.col("id").alias("_placed_id")).distinct()
+    unplaced = programmes.join(
+        placed_ids, programmes["id"] == placed_ids["_placed_id"], "left_anti"
+    ).withColumn("credit_ects", F.lit(None).cast(schemas.CONTEXTE["credit_ects"].dataType))
+    return placed.unionByName(unplaced).select(*_catalogue_columns(with_programme=False))
 
 
 def build_pia(src: Sources, as_of: datetime) -> DataFrame:
