@@ -287,20 +287,25 @@ def load_action_enseignement(target: DataFrame, resolved: DataFrame) -> DataFram
 
 
 def merge_preview(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Per source key: 'insert', 'update' (a matched row differs) or 'unchanged'."""
+    """Per source key: 'insert', 'update' (a matched row differs) or 'unchanged'.
+
+    Matched rows are compared in an inner join, which adaptive execution can
+    split when a key repeats in the target; the comparison is reduced to one
+    row per key before the source keys are attached, so the outer join sees
+    unique keys on both sides.
+    """
     same = [F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in spec.updates]
     differs = ~reduce(lambda a, b: a & b, same) if same else F.lit(False)
     keys = list(spec.keys)
-    t = target.select(*keys, *spec.updates, F.lit(1).alias("_present")).alias("t")
+    t = target.select(*keys, *spec.updates).alias("t")
     s = source.select(*keys, *spec.updates).alias("s")
     cond = [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys]
-    joined = s.join(t, cond, "left")
-    per_key = joined.groupBy(*[F.col(f"s.{k}").alias(k) for k in keys]).agg(
-        F.count("t._present").alias("_rows"),
-        F.max(F.when(F.col("t._present").isNotNull(), differs.cast("int"))).alias("_differs"),
+    matched = s.join(t, cond, "inner").groupBy(*[F.col(f"s.{k}").alias(k) for k in keys]).agg(
+        F.max(differs.cast("int")).alias("_differs")
     )
+    per_key = source.select(*keys).join(matched, keys, "left")
     action = (
-        F.when(F.col("_rows") == 0, F.lit("insert"))
+        F.when(F.col("_differs").isNull(), F.lit("insert"))
         .when(F.col("_differs") == 1, F.lit("update"))
         .otherwise(F.lit("unchanged"))
     )
