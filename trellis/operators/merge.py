@@ -70,7 +70,9 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int |
     )
     unkeyed = target.where(~has_key).select(*spec.columns, F.lit("unchanged").alias(MERGE_FLAG))
 
-    new_rows = source.join(keyed.select(*spec.keys), list(spec.keys), "left_anti")
+    # Target keys may repeat; reduced to distinct keys (map-side first), so the
+    # anti join never holds one key's many rows on its unsplittable side.
+    new_rows = source.join(keyed.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
     if spec.id_column is not None:
         start = next_id(target, spec.id_column) if first_id is None else first_id
         new_rows = dense_positions(new_rows, spec.order_column, "_position").withColumn(
