@@ -36,17 +36,33 @@ class MergeSpec:
     insert_only: dict[str, Column] = field(default_factory=dict)
 
 
-def next_id(target: DataFrame, id_column: str) -> int:
-    """The first id above every existing one (1 for an empty target)."""
-    top = target.agg(F.max(id_column).alias("top")).first()["top"]
-    return 1 if top is None else int(top) + 1
+def _id_start_and_order_range(
+    target: DataFrame, new_rows: DataFrame, spec: MergeSpec
+) -> tuple[int, tuple[int, int] | None]:
+    """The first free id and the new rows' ordinal range, fetched in one job.
+
+    Two single-row aggregates are stacked, so the driver receives two rows.
+    """
+    order, id_col = spec.order_column, spec.id_column
+    none = F.lit(None).cast("bigint")
+    stats = new_rows.agg(
+        F.min(order).cast("bigint").alias("lo"), F.max(order).cast("bigint").alias("hi"), none.alias("top")
+    ).unionByName(
+        target.agg(none.alias("lo"), none.alias("hi"), F.max(id_col).cast("bigint").alias("top"))
+    ).collect()
+    lo = next((r["lo"] for r in stats if r["lo"] is not None), None)
+    hi = next((r["hi"] for r in stats if r["hi"] is not None), None)
+    top = next((r["top"] for r in stats if r["top"] is not None), None)
+    start = 1 if top is None else int(top) + 1
+    return start, (None if lo is None else (int(lo), int(hi)))
 
 
 def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int | None = None) -> DataFrame:
     """Upsert `source` into `target`; see the module docstring.
 
     `source` must have the key columns, the updated columns and, when new ids
-    are assigned, the order column. `first_id` defaults to `next_id(target)`.
+    are assigned, the order column. `first_id` defaults to the first id above
+    every existing one (1 for an empty target).
     """
     src = source.select(
         *spec.keys,
@@ -74,10 +90,12 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int |
     # anti join never holds one key's many rows on its unsplittable side.
     new_rows = source.join(keyed.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
     if spec.id_column is not None:
-        start = next_id(target, spec.id_column) if first_id is None else first_id
-        new_rows = dense_positions(new_rows, spec.order_column, "_position").withColumn(
-            spec.id_column, F.col("_position") + F.lit(start - 1)
-        )
+        start, bounds = _id_start_and_order_range(target, new_rows, spec)
+        if first_id is not None:
+            start = first_id
+        new_rows = dense_positions(
+            new_rows, spec.order_column, "_position", bounds=bounds, known=True
+        ).withColumn(spec.id_column, F.col("_position") + F.lit(start - 1))
     types = dict(target.dtypes)
     inserted = new_rows.select(
         *[

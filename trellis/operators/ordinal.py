@@ -42,7 +42,15 @@ def keep_last(df: DataFrame, keys: list[str], order: str, values: list[str], fir
     )
 
 
-def dense_positions(df: DataFrame, order: str, out: str) -> DataFrame:
+def value_range(df: DataFrame, order: str) -> tuple[int, int] | None:
+    """Smallest and largest value of an integer column; None when it has none."""
+    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    return None if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+
+
+def dense_positions(
+    df: DataFrame, order: str, out: str, bounds: tuple[int, int] | None = None, known: bool = False
+) -> DataFrame:
     """Add `out` = 1-based position of each row by an integer column of distinct values.
 
     The value range is cut into at most MAX_RANGES equal ranges; each range
@@ -50,11 +58,13 @@ def dense_positions(df: DataFrame, order: str, out: str) -> DataFrame:
     before it. Because the values are distinct integers, a range never holds
     more rows than its width, (hi - lo + 1) / MAX_RANGES, however the values
     cluster. Deterministic, so a recomputed task yields the same positions.
+    `bounds` (with `known=True`) passes a value range already computed.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    if not known:
+        bounds = value_range(df, order)
+    if bounds is None:
         return df.withColumn(out, F.lit(None).cast("bigint"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = bounds
     width = max(1, math.ceil((hi - lo + 1) / MAX_RANGES))
     ranged = df.withColumn("_range", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
