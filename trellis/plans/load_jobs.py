@@ -99,6 +99,19 @@ def load_link_rejects(spark: SparkSession, location: str) -> DataFrame:
     return loads.link_reject_report(rejected, inputs.enseignement, sync.params)
 
 
+def orphan_targets_after_load(spark: SparkSession, location: str) -> DataFrame:
+    """Run the whole load and list the rows of the keyed targets it left unmatched."""
+    store = TableStore(spark, new_run_folder(spark, "orphans"))
+    sync = CatalogSync(spark, store, run_id="run", load_ts=DEFAULT_LOAD_TS)
+    inputs = sync_inputs(spark, location)
+    sync.run(inputs)
+    return loads.orphan_rows(
+        sync.target("cible_activite"), sync.target("cible_action"), sync.target("cible_enseignement"),
+        sync.target("cible_action_enseignement"), inputs.pia, inputs.enseignement,
+        sync.resolve_links(inputs), sync.params,
+    )
+
+
 def sync_catalog(spark: SparkSession, location: str) -> DataFrame:
     """The whole load; one row per target with its outcome counts."""
     store = TableStore(spark, new_run_folder(spark, "sync"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.functions import columns as fc
@@ -315,3 +315,40 @@ def merge_preview(target: DataFrame, source: DataFrame, spec: MergeSpec) -> Data
 def stale_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key no source row has (NULL keys never match)."""
     return target.join(source.select(*keys), keys, "left_anti")
+
+
+def orphan_rows(
+    activities: DataFrame, actions: DataFrame, teachings: DataFrame, links: DataFrame,
+    pia: DataFrame, enseignement: DataFrame, resolved: DataFrame, params: LoadParams,
+) -> DataFrame:
+    """Rows of the four keyed targets that a load leaves unmatched.
+
+    An activity, action or teaching whose business key no staged row carries,
+    and a bridge row whose id pair no resolved link gives ('null_id' when an
+    id is missing). These rows are never updated again by later loads of the
+    same extracts, so they are the candidates for clean-up. Columns:
+    table_name, business_key (parts joined by '|'), row_id, created, reason.
+    """
+    def tagged(df: DataFrame, table: str, key: Column, row_id: str, created: Column, reason: Column) -> DataFrame:
+        return df.select(
+            F.lit(table).alias("table_name"), key.alias("business_key"),
+            F.col(row_id).cast("bigint").alias("row_id"), created.cast("timestamp").alias("created"),
+            reason.alias("reason"),
+        )
+
+    gone = F.lit("not_in_extract")
+    ok = resolved.where(F.col("status") == "ok").select("cod_acn", "cod_ens")
+    parts = [
+        tagged(stale_rows(activities, stage_activities(pia, params), ["cod_ref_com_acv"]),
+               "cible_activite", F.col("cod_ref_com_acv"), "id", F.col("dat_cre_acv"), gone),
+        tagged(stale_rows(actions, stage_actions(pia, params), ["cod_ref_com_acn", "cod_ref_com_acv"]),
+               "cible_action", F.concat_ws("|", "cod_ref_com_acn", "cod_ref_com_acv"), "id",
+               F.col("dat_cre_acn"), gone),
+        tagged(stale_rows(teachings, stage_teachings(enseignement, params), ["cod_ref_com_ens"]),
+               "cible_enseignement", F.col("cod_ref_com_ens"), "cod_ens", F.col("dat_cre_ens"), gone),
+        tagged(stale_rows(links, ok, ["cod_acn", "cod_ens"]),
+               "cible_action_enseignement", F.concat_ws("|", "cod_ref_com_acn", "cod_ref_com_ens"), "cod_acn",
+               F.lit(None),
+               F.when(F.col("cod_acn").isNull() | F.col("cod_ens").isNull(), F.lit("null_id")).otherwise(gone)),
+    ]
+    return reduce(DataFrame.unionByName, parts)
