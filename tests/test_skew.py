@@ -19,9 +19,11 @@ def test_repeat_rows_keeps_every_copy_and_spreads_a_hot_row(spark):
 
 
 def test_identical_rows_are_sorted_and_positioned_across_ranges(spark):
-    rows = [("x", 1)] * 400 + [("a", 2), ("z", 0)]
-    df = spark.createDataFrame(rows, "code string, v int").repartition(4)
-    ordered = extracts.sort_for_export(df, "code")
+    # 400 copies of one row, told apart by their copy index, and two other rows.
+    rows = [("x", 1, i) for i in range(400)] + [("a", 2, 0), ("z", 0, 0)]
+    df = spark.createDataFrame(rows, "code string, v int, copy int").repartition(4)
+    ordered = extracts.sort_for_export(df, "code", tie=["copy"])
+    assert ordered.columns == ["code", "v"]
     assert [tuple(r) for r in ordered.collect()] == [("a", 2)] + [("x", 1)] * 400 + [("z", 0)]
     # Tiny inputs are otherwise merged into one partition by adaptive execution.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -30,7 +32,8 @@ def test_identical_rows_are_sorted_and_positioned_across_ranges(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert parts > 1
-    positioned = sorted_positions(df, [F.col("code").asc_nulls_last(), F.col("v").asc_nulls_last()], "pos")
+    order = [F.col(c).asc_nulls_last() for c in ("code", "v", "copy")]
+    positioned = sorted_positions(df, order, "pos")
     got = sorted((r["pos"], r["code"]) for r in positioned.collect())
     assert [p for p, _ in got] == list(range(1, 403))
     assert got[0][1] == "a" and got[-1][1] == "z"

@@ -180,9 +180,14 @@ def enrolment_point_counts(
 REPEAT_CHUNK = 1 << 16
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+def repeat_rows(
+    df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK, copy_column: str | None = None
+) -> DataFrame:
     """Each row repeated `count_col` times (bag semantics restored), that column dropped.
 
+    `copy_column`, when given, keeps each copy's index (1 to the count), which
+    tells identical copies apart by their data.
+
     A row with at most `chunk` copies is expanded where it is. A row with more
     is first cut into chunks of at most `chunk` copies; the chunk rows (one
     per chunk, not per copy) are hash-partitioned over the default
@@ -204,4 +209,5 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
             F.least(n, (F.col("_chunk") + F.lit(1)) * F.lit(chunk)),
         )),
     )
-    return cold.select(*columns).unionByName(hot.select(*columns))
+    kept = [*columns, F.col("_copy").alias(copy_column)] if copy_column else columns
+    return cold.select(*kept).unionByName(hot.select(*kept))

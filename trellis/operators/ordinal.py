@@ -84,14 +84,13 @@ def sorted_positions(df: DataFrame, order: list, out: str) -> DataFrame:
     The data is range-partitioned and sorted on the order, tagged with its
     partition and row index, and checkpointed to the shared checkpoint folder,
     so the tags stay fixed if a task is recomputed. Partition sizes, one row
-    per partition, give each partition's offset. A row id breaks ties last,
-    so many identical rows can be spread over several sort ranges; which of
-    two identical rows comes first is immaterial.
+    per partition, give each partition's offset. The order should make rows
+    distinct (end it with columns that tell identical rows apart): many
+    identical rows can then be spread over several sort ranges, and each
+    row's range depends on its data alone.
     """
     tagged = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
-        .orderBy(*order, "_tie")
-        .drop("_tie")
+        df.orderBy(*order)
         .withColumn("_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

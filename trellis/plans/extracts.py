@@ -71,17 +71,19 @@ def build_pia(src: Sources, as_of: datetime) -> DataFrame:
     return build_pia_for(src, periods.current_period(src.espace, as_of))
 
 
-def build_pia_for(src: Sources, current: DataFrame) -> DataFrame:
+def build_pia_for(src: Sources, current: DataFrame, placement_column: str | None = None) -> DataFrame:
     """Open enrolment placements of the given periods' objects, with the root programme.
 
     Only placements whose open-enrolment flag is true and whose path starts
-    with a known object are kept; no deduplication.
+    with a known object are kept; no deduplication. `placement_column`, when
+    given, keeps the placement's id, which tells equal rows apart.
     """
     scoped = periods.scope_objects(src.objet_maquette, current)
     placements = src.contexte.where(
         F.col("temoin_inscription_administrative_active").eqNullSafe(True)
         & (F.size("chemin") > 0)
     ).select(
+        F.col("id").alias("_placement_id"),
         F.col("id_objet_maquette").alias("_placed_id"),
         path_root(F.col("chemin")).alias("_root_id"),
         "credit_ects",
@@ -92,7 +94,8 @@ def build_pia_for(src: Sources, current: DataFrame) -> DataFrame:
     joined = placements.join(
         scoped, placements["_placed_id"] == scoped["id"], "inner"
     ).join(roots, "_root_id", "inner")
-    return joined.select(*_catalogue_columns(with_programme=True))
+    extra = [F.col("_placement_id").alias(placement_column)] if placement_column else []
+    return joined.select(*_catalogue_columns(with_programme=True), *extra)
 
 
 @dataclass(frozen=True)
@@ -153,27 +156,33 @@ def unit_enrolment_points(plan: TeachingPlan) -> DataFrame:
     )
 
 
-def build_enseignement(plan: TeachingPlan) -> DataFrame:
+def build_enseignement(plan: TeachingPlan, copy_column: str | None = None) -> DataFrame:
     """Each hours row paired with every enrolment point found for its codes.
 
     The pairing is on unit code, programme code and period code, as text:
     equal codes of different objects cross-match and multiplicities
     multiply. The walk is pre-counted per code triple, joined once, then
     expanded, so the shuffle carries counts rather than repeated rows.
+    `copy_column`, when given, keeps each copy's index, which tells
+    identical rows apart (they all come from one counted row).
     """
     keys = ["code_objet_maquette", "code_formation", "code_periode"]
     counted = plan.enrolment.groupBy(*keys, "code_pia").agg(F.sum("emitted").alias("_n"))
     joined = plan.teaching_hours().join(counted, keys, "inner")
-    return hierarchy.repeat_rows(joined, "_n").select(*schemas.ENSEIGNEMENT_COLUMNS)
+    kept = [*schemas.ENSEIGNEMENT_COLUMNS, *([copy_column] if copy_column else [])]
+    return hierarchy.repeat_rows(joined, "_n", copy_column=copy_column).select(*kept)
 
 
-def sort_for_export(df: DataFrame, first: str) -> DataFrame:
+def sort_for_export(df: DataFrame, first: str, tie: list[str] | None = None) -> DataFrame:
     """Sorted on one column, then every other column, ascending with NULLs last.
 
-    A row id breaks ties last: identical rows, which the extracts may repeat
-    many times, can then fall into different sort ranges instead of one
-    task. Their relative order is immaterial, since they are identical.
+    `tie` names columns that make every row distinct (a placement id, a copy
+    index); they sort last and are dropped. With them, many identical rows can
+    fall into several sort ranges instead of one task, and each row's range is
+    decided by its data alone, so a recomputed task sends every row where it
+    went before.
     """
-    others = [c for c in df.columns if c != first]
-    order = [F.col(c).asc_nulls_last() for c in [first, *others]]
-    return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+    tie = list(tie or [])
+    others = [c for c in df.columns if c != first and c not in tie]
+    order = [F.col(c).asc_nulls_last() for c in [first, *others, *tie]]
+    return df.orderBy(*order).drop(*tie)

@@ -64,10 +64,14 @@ class ExtractRefresh:
         if step == "formation":
             return extracts.build_formation_for(src, current)
         if step == "pia":
-            return extracts.sort_for_export(extracts.build_pia_for(src, current), "code")
+            return extracts.sort_for_export(
+                extracts.build_pia_for(src, current, placement_column="_tie"), "code", tie=["_tie"]
+            )
         if step == "enseignement":
             plan = extracts.teaching_plan(src, current)
-            return extracts.sort_for_export(extracts.build_enseignement(plan), "code_objet_maquette")
+            return extracts.sort_for_export(
+                extracts.build_enseignement(plan, copy_column="_tie"), "code_objet_maquette", tie=["_tie"]
+            )
         raise ValueError(step)
 
     def run(self, src: Sources, stop_after: str | None = None) -> dict[str, str]:
@@ -112,8 +116,15 @@ def extract_as_text(table: DataFrame, first: str, columns: tuple[str, ...], sche
     """An extract as the loaders receive it: text values, and line_no in sort order.
 
     The sort order is the written extract's: `first`, then the other columns,
-    ascending with NULLs last.
+    ascending with NULLs last. Identical rows are told apart by where they
+    are stored (file and row index), so the order is total and the same on
+    every recomputation.
     """
     order = [F.col(c).asc_nulls_last() for c in [first, *[c for c in columns if c != first]]]
-    positioned = sorted_positions(table.select(*columns), order, "line_no")
+    stored = table.select(
+        *columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    positioned = sorted_positions(stored, [*order, F.col("_file"), F.col("_row")], "line_no").drop(
+        "_file", "_row"
+    )
     return conform(positioned.select("line_no", *csv_files.text_columns(positioned, columns)), schema)
