@@ -63,7 +63,8 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def _log(self) -> DataFrame | None:
+    def commit_log(self) -> DataFrame | None:
+        """The publication log (table_name, path, run_id, commit); None before the first commit."""
         try:
             return self.spark.read.schema(
                 T.StructType(_LOG.fields + [T.StructField("commit", T.LongType(), True)])
@@ -72,7 +73,7 @@ class TableStore:
             return None
 
     def last_commit(self) -> int:
-        log = self._log()
+        log = self.commit_log()
         if log is None:
             return 0
         top = log.agg(F.max("commit").alias("c")).first()["c"]
@@ -89,7 +90,7 @@ class TableStore:
 
     def published(self) -> dict[str, str]:
         """Current snapshot path of every published table."""
-        log = self._log()
+        log = self.commit_log()
         if log is None:
             return {}
         latest = log.groupBy("table_name").agg(F.max_by("path", "commit").alias("path"))

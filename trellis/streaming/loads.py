@@ -46,7 +46,7 @@ class StreamingTargets:
         return conform(self.spark.read.parquet(path), schema)
 
     def already_published(self, batch_id: int) -> bool:
-        log = self.store._log()
+        log = self.store.commit_log()
         if log is None:
             return False
         return log.where(F.col("run_id") == f"batch-{batch_id}").limit(1).count() > 0
