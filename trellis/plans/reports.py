@@ -166,13 +166,12 @@ def shared_units(src: Sources, as_of: datetime) -> DataFrame:
     units = periods.scope_current_period(src.objet_maquette, src.espace, as_of).where(
         F.col("code_type_objet_formation").isin(*hierarchy.UNIT_TYPES)
     )
-    per_root = (
-        hierarchy.resolve_path_roots(src.contexte, src.objet_maquette)
-        .groupBy(F.col("id_objet_maquette").alias("id"), "root_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    per_unit = per_root.groupBy("id").agg(
-        F.count(F.lit(1)).alias("programmes"), F.sum("_n").alias("placements")
+    # Placements are counted per (object, root) first; the join with the known
+    # roots then sees one row per pair, however often an object is placed.
+    known_roots = src.objet_maquette.select(F.col("id").alias("path_root"))
+    per_root = hierarchy.root_placement_counts(src.contexte).join(known_roots, "path_root", "left_semi")
+    per_unit = per_root.groupBy(F.col("id_objet").alias("id")).agg(
+        F.count(F.lit(1)).alias("programmes"), F.sum("placements").alias("placements")
     )
     return units.join(per_unit, "id", "inner").where(F.col("programmes") >= 2).select(
         "id", "code", "programmes", "placements"
@@ -183,9 +182,12 @@ def hierarchy_depth_profile(src: Sources, as_of: datetime) -> DataFrame:
     programmes = periods.scope_current_period(src.objet_maquette, src.espace, as_of).where(
         F.col("code_type_objet_formation") == hierarchy.PROGRAMME_TYPE
     ).select(F.col("id").alias("root_id"), F.col("code").alias("code_formation"))
+    # Counted per (root, depth) before the join with the programmes, which
+    # also drops unknown roots.
     depths = (
-        hierarchy.resolve_path_roots(src.contexte, src.objet_maquette)
-        .groupBy("root_id", "depth").agg(F.count(F.lit(1)).alias("placements"))
+        src.contexte.where(F.size("chemin") > 0)
+        .groupBy(path_root(F.col("chemin")).alias("root_id"), F.size("chemin").alias("depth"))
+        .agg(F.count(F.lit(1)).alias("placements"))
     )
     return depths.join(programmes, "root_id", "inner").select(
         F.col("root_id").alias("id_formation"), "code_formation", "depth", "placements"
