@@ -92,7 +92,9 @@ def with_file_ordinal(tagged: DataFrame, columns: list[str]) -> DataFrame:
     Rows of one split of a file are read by one task, so they are contiguous
     and increasing in tag. Per-split sizes and first tags form a table with
     one row per split; a cumulative sum over it, in file then split order,
-    gives each split's offset.
+    gives each split's offset. That table grows with the number of splits, so
+    it carries no broadcast hint: adaptive execution broadcasts it when its
+    measured size allows, and joins it by sort-merge otherwise.
     """
     splits = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_size"), F.min("_tag").alias("_first")
@@ -101,7 +103,7 @@ def with_file_ordinal(tagged: DataFrame, columns: list[str]) -> DataFrame:
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    return tagged.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return tagged.join(offsets, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_tag") - F.col("_first") + F.lit(1)).cast("bigint").alias("ordinal"),
         *columns,
     )
