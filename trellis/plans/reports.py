@@ -114,6 +114,8 @@ def teaching_key_year_collisions(src: Sources, suffix: str = "-2024") -> DataFra
     units = periods.scope_objects(
         src.objet_maquette, periods.periods_by_code(src.espace)
     ).where(F.col("code_type_objet_formation").isin(*hierarchy.UNIT_TYPES))
+    # The set holds at most one entry per period code, and the period table
+    # has a fixed size, so it stays small however many objects share a code.
     grouped = units.groupBy("code").agg(
         F.count_distinct("code_periode").alias("periods"),
         F.array_sort(F.collect_set("code_periode")).alias("period_codes"),
