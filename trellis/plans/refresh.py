@@ -87,9 +87,7 @@ class ExtractRefresh:
             paths[step] = done["path"]
             if stop_after == step:
                 raise StopRequested(f"stopped after {step}")
-        if self.log.finished("_publish") is None:
-            commit = self.store.publish(paths, self.version)
-            self.log.finish("_publish", {"commit": commit})
+        self.store.publish_once(paths, self.version)
         return paths
 
     def table(self, name: str) -> DataFrame:

@@ -137,14 +137,7 @@ class CatalogSync:
             if stop_after == step:
                 raise StopRequested(f"stopped after {step}")
         paths = {s: counts[s]["path"] for s in steps}
-        commit = None
-        if publish:
-            published = self.log.finished("_publish")
-            if published is None:
-                commit = self.store.publish(paths, self.run_id)
-                self.log.finish("_publish", {"commit": commit})
-            else:
-                commit = int(published["commit"])
+        commit = self.store.publish_once(paths, self.run_id) if publish else None
         return SyncResult(paths=paths, counts=counts, rejects=rejects, commit=commit)
 
     def _run_step(self, step: str, inputs: SyncInputs, t: Targets, p: LoadParams) -> dict:

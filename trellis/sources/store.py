@@ -79,15 +79,33 @@ class TableStore:
         top = log.agg(F.max("commit").alias("c")).first()["c"]
         return 0 if top is None else int(top)
 
-    def publish(self, paths: dict[str, str], run_id: str | None = None) -> int:
+    def publish(self, paths: dict[str, str], run_id: str | None = None, commit: int | None = None) -> int:
         """Make the given snapshots current together; returns the commit number."""
-        commit = self.last_commit() + 1
+        commit = self.last_commit() + 1 if commit is None else commit
         rows = [(name, path, run_id) for name, path in paths.items()]
         self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("overwrite").json(
             f"{self.root}/_commits/commit={commit}"
         )
         return commit
 
+    def publish_once(self, paths: dict[str, str], run_id: str) -> int:
+        """Publish a run's snapshots unless the run already has a commit; returns its commit.
+
+        One read of the log decides, so a run restarted after it published
+        finds its commit and adds none.
+        """
+        log = self.commit_log()
+        top = 0
+        if log is not None:
+            row = log.agg(
+                F.max(F.when(F.col("run_id") == run_id, F.col("commit"))).alias("mine"),
+                F.max("commit").alias("top"),
+            ).first()
+            if row["mine"] is not None:
+                return int(row["mine"])
+            top = 0 if row["top"] is None else int(row["top"])
+        return self.publish(paths, run_id, commit=top + 1)
+
     def published(self) -> dict[str, str]:
         """Current snapshot path of every published table."""
         log = self.commit_log()
