@@ -190,8 +190,8 @@ def repeat_rows(
 
     A row with at most `chunk` copies is expanded where it is. A row with more
     is first cut into chunks of at most `chunk` copies; the chunk rows (one
-    per chunk, not per copy) are hash-partitioned over the default
-    parallelism, and each task expands its chunks. A filter on the count
+    per chunk, not per copy) are hash-partitioned over the session's shuffle
+    partitions, and each task expands its chunks. A filter on the count
     pushes down to where the counts are computed, so only the few hot rows
     take the extra shuffle.
     """
@@ -201,7 +201,7 @@ def repeat_rows(
     chunks = df.where(n > F.lit(chunk)).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - F.lit(1)) / F.lit(chunk))))
     )
-    tasks = df.sparkSession.sparkContext.defaultParallelism
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = chunks.repartition(tasks, "_chunk", *columns).withColumn(
         "_copy",
         F.explode(F.sequence(
