@@ -49,7 +49,7 @@ SOURCES = {
     "formats_enseignement": FORMATS_ENSEIGNEMENT,
 }
 
-# Column order of the extracts; the interchange contract with the loaders.
+# Column order of the extracts: the interchange format the loaders expect.
 PERIODE_COLUMNS = ("id", "code", "tem_dates", "courante")
 
 FORMATION_COLUMNS = (
