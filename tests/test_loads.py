@@ -106,6 +106,34 @@ def test_activity_merge_equals_sequential_merges(spark):
     assert new_ids == [9, 10]
 
 
+def test_link_merge_with_null_ids_and_repeated_pairs_equals_sequential_merges(spark):
+    # Bridge rows as earlier loads leave them: NULL ids, a repeated pair.
+    target = spark.createDataFrame([
+        (None, 2, "A-old", "T2"), (1, None, "A1", "T-old"), (None, None, "A-x", "T-x"),
+        (1, 2, "A1-old", "T2-old"), (1, 2, "A1-dup", "T2-dup"), (3, 4, "A3", "T4"),
+    ], schemas.CIBLE_ACTION_ENSEIGNEMENT)
+    resolved = spark.createDataFrame([
+        ("A1", "T2", 1, 2, 1, 1, "ok"), ("A5", "T6", 5, 6, 1, 1, "ok"),
+        ("A7", "T8", None, None, 0, 1, "unresolved_action"),
+    ], "cod_ref_com_acn string, cod_ref_com_ens string, cod_acn long, cod_ens long, "
+       "n_acn long, n_ens long, status string")
+    merged = loads.load_action_enseignement(target, resolved).drop("_merge")
+    ok = [r.asDict() for r in resolved.where(F.col("status") == "ok").collect()]
+    rows = [dict(r.asDict()) for r in target.collect()]
+    for s in ok:
+        matched = [r for r in rows if r["cod_acn"] is not None and r["cod_ens"] is not None
+                   and r["cod_acn"] == s["cod_acn"] and r["cod_ens"] == s["cod_ens"]]
+        for r in matched:
+            r["cod_ref_com_acn"], r["cod_ref_com_ens"] = s["cod_ref_com_acn"], s["cod_ref_com_ens"]
+        if not matched:
+            rows.append({c: s[c] for c in ("cod_acn", "cod_ens", "cod_ref_com_acn", "cod_ref_com_ens")})
+
+    def key(r):
+        return tuple(str(r[c]) for c in merged.columns)
+
+    assert sorted(key(r.asDict()) for r in merged.collect()) == sorted(key(r) for r in rows)
+
+
 def test_insert_only_flag_kept_and_new_ids_above_existing(spark):
     target = spark.createDataFrame([
         (40, "U-2024", "s", "l", 1, 1, 10, 8, None, None, 1, 1, 1, "D", 1, 0, LOAD_TS.replace(year=2020)),
