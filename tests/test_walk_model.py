@@ -16,6 +16,7 @@ from decimal import Decimal
 
 import pytest
 
+from trellis.operators import hierarchy
 from trellis.plans import extracts, reports
 from trellis.sources import schemas
 from trellis.sources.tables import Sources
@@ -122,8 +123,11 @@ def model_enseignement(objets, contexte, formats):
     return result
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_teaching_extract_equals_the_row_at_a_time_walk(spark, seed):
+@pytest.mark.parametrize("seed,chunk", [(1, None), (2, None), (3, None), (4, 2)])
+def test_teaching_extract_equals_the_row_at_a_time_walk(spark, monkeypatch, seed, chunk):
+    if chunk is not None:
+        # Tiny chunks send the rows with several copies through the spread expansion.
+        monkeypatch.setattr(hierarchy, "REPEAT_CHUNK", chunk)
     espace, objets, contexte, formats = random_catalogue(seed)
     src = Sources(
         espace=spark.createDataFrame(espace, schemas.ESPACE),

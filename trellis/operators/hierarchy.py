@@ -181,20 +181,21 @@ REPEAT_CHUNK = 1 << 16
 
 
 def repeat_rows(
-    df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK, copy_column: str | None = None
+    df: DataFrame, count_col: str, chunk: int | None = None, copy_column: str | None = None
 ) -> DataFrame:
     """Each row repeated `count_col` times (bag semantics restored), that column dropped.
 
     `copy_column`, when given, keeps each copy's index (1 to the count), which
     tells identical copies apart by their data.
 
-    A row with at most `chunk` copies is expanded where it is. A row with more
-    is first cut into chunks of at most `chunk` copies; the chunk rows (one
-    per chunk, not per copy) are hash-partitioned over the session's shuffle
-    partitions, and each task expands its chunks. A filter on the count
-    pushes down to where the counts are computed, so only the few hot rows
-    take the extra shuffle.
+    A row with at most `chunk` (default REPEAT_CHUNK) copies is expanded
+    where it is. A row with more is first cut into chunks of at most `chunk`
+    copies; the chunk rows (one per chunk, not per copy) are hash-partitioned
+    over the session's shuffle partitions, and each task expands its chunks.
+    A filter on the count pushes down to where the counts are computed, so
+    only the few hot rows take the extra shuffle.
     """
+    chunk = REPEAT_CHUNK if chunk is None else chunk
     n = F.col(count_col).cast("long")
     columns = [c for c in df.columns if c != count_col]
     cold = df.where(n <= F.lit(chunk)).withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
