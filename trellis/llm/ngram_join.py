@@ -27,7 +27,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.llm.components import _stored, connected
@@ -107,8 +107,11 @@ def _least(size: int) -> int:
     return -(-3 * size // 4)
 
 
-def keys_of(codes: np.ndarray, sketch: np.ndarray, light: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which a set meets similar ones, and how many elements come before each key's last."""
+def keys_of(codes: np.ndarray, sketch: np.ndarray, light: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """Keys under which a set meets similar ones, and how many elements come before each key's last.
+
+    Without subsets those numbers are the keys' own places, and None stands for them.
+    """
     size = len(codes)
     order = np.lexsort((codes, sketch[_slots(codes)]))
     spare = size - _least(size)
@@ -124,13 +127,12 @@ def keys_of(codes: np.ndarray, sketch: np.ndarray, light: int) -> tuple[np.ndarr
         places.append(np.arange(spare + 1))
     if not keys:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    return np.concatenate(keys).view(np.int64), np.concatenate(places).astype(np.int32)
+    return np.concatenate(keys).view(np.int64), np.concatenate(places).astype(np.int32) if size <= light else None
 
 
-def _signed(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
+def _signed(docs: DataFrame, sketch: np.ndarray, light: int) -> DataFrame:
     """Per row: doc_id, size and signature of the set, and its keys."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
-    light = light_limit(sketch)
 
     def sign(batches):
         for batch in batches:
@@ -152,44 +154,67 @@ def _signed(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, size int, sign binary, keys array<long>, places array<int>")
 
 
-def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the similarity."""
-    spark = docs.sparkSession
+def _overlap(size_a: Column, size_b: Column) -> Column:
+    """Elements that two sets of these sizes must share."""
+    return F.ceil(3 * (size_a + size_b) / 7)
+
+
+def _named_in(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows whose `id` stands in a pair (a, b), and perhaps a few others.
+
+    Ids are reduced to a fixed number of slots, small enough to send to every
+    task, so rows in no pair are left out before anything is shuffled.
+    """
     slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS * 4))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    wanted = np.zeros(SLOTS * 4, bool)
-    # A fixed-size filter, so that texts in no pair are not shuffled; the join decides.
-    wanted[ids.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    shared = spark.sparkContext.broadcast(np.packbits(wanted))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot")).distinct()
+    return rows.withColumn("slot", slot).join(F.broadcast(wanted), "slot", "left_semi").drop("slot")
 
+
+def _promising(signed: DataFrame, pairs: DataFrame, light: int) -> DataFrame:
+    """Leave out pairs (a, b) whose sizes differ too much, and heavy ones that share too few of their first elements.
+
+    Common elements up to the earlier end of the two stored starts are in both;
+    beyond it, at most the rest of that set can be common.
+    """
+    starts = _named_in(pairs, signed.select(F.col("doc_id").alias("id"), "size", "keys"))
+    sides = [starts.select(*[F.col(c).alias(f"{c}_{x}") for c in starts.columns]) for x in "ab"]
+    joined = pairs.join(sides[0], F.col("a") == F.col("id_a")).join(sides[1], F.col("b") == F.col("id_b"))
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    beyond = F.greatest(F.col("size_a") - F.size("keys_a"), F.col("size_b") - F.size("keys_b"))
+    enough = F.size(F.array_intersect("keys_a", "keys_b")) + beyond >= _overlap(F.col("size_a"), F.col("size_b"))
+    return joined.where((4 * small >= 3 * large) & ((small <= light) | enough)).select("a", "b").distinct()
+
+
+def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the similarity."""
     def read(batches):
         for batch in batches:
-            slots = batch.column("slot").to_numpy()
-            hit = np.flatnonzero(np.unpackbits(shared.value)[slots])
-            part = batch.take(pa.array(hit))
-            sets = [shingles(t.as_py()).view(np.int64) for t in part.column("text")]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "codes"])
-
-    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    sets = rows.select("id", "text", slot.alias("slot")).mapInArrow(read, "id long, codes array<long>")
+            sets = [shingles(t.as_py()).view(np.int64) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "codes"])
+
+    near = _named_in(pairs, docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("id"), "text"))
+    sets = _stored(near.mapInArrow(read, "id long, codes array<long>"), "sets")
     left, right = (sets.select(F.col("id").alias(c), F.col("codes").alias(f"{c}_codes")) for c in "ab")
-    shared_size = F.size(F.array_intersect("a_codes", "b_codes"))
-    union = F.size("a_codes") + F.size("b_codes") - shared_size
-    return pairs.join(left, "a").join(right, "b").where(100 * shared_size >= 75 * union).select("a", "b")
+    shared = F.size(F.array_intersect("a_codes", "b_codes"))
+    union = F.size("a_codes") + F.size("b_codes") - shared
+    return pairs.join(left, "a").join(right, "b").where(100 * shared >= 75 * union).select("a", "b")
 
 
 def link(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: doc_id, size of its set (n_shingles) and component_id, the smallest doc_id it is linked to."""
-    signed = _stored(_signed(docs, frequency_sketch(docs)), "signed")
+    sketch = frequency_sketch(docs)
+    light = light_limit(sketch)
+    signed = _stored(_signed(docs, sketch, light), "signed")
     classes = signed.where("size > 0 and doc_id is not null").groupBy("sign").agg(
         F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("keys").alias("keys"), F.first("places").alias("places")
     )
-    postings = classes.select("node", "size", F.explode(F.arrays_zip("keys", "places")).alias("p")).select(
-        F.col("p.keys").alias("key"), "node", "size", F.col("p.places").alias("place")
+    compare = lambda pairs: _similar(docs, _stored(_promising(signed, _stored(pairs, "candidates"), light), "pairs"))
+    postings = classes.select("node", "size", "places", F.posexplode("keys").alias("at", "key")).select(
+        "key", "node", "size", F.coalesce(F.get("places", F.col("at")), F.col("at")).alias("place")
     )
     lists = postings.groupBy("key").agg(F.count("*").alias("n"), F.min("size").alias("least")).where("n > 1")
     # With the smallest partner in the list, this many elements must still follow to reach the overlap.
-    near = F.col("place") <= F.col("size") - F.ceil(3 * (F.col("size") + F.col("least")) / 7)
+    near = F.col("place") <= F.col("size") - _overlap(F.col("size"), F.col("least"))
     live = _stored(postings.join(lists, "key").where(near).select("key", "node", "size", "place", "n"), "postings")
 
     # First every set against the one in its list that shares most.
@@ -197,20 +222,20 @@ def link(docs: DataFrame) -> DataFrame:
     weighed = live.select("key", "node").join(weight, "node")
     centres = weighed.groupBy("key").agg(F.max(F.struct("weight", (-F.col("node")).alias("least"))).alias("top"))
     stars = weighed.join(centres, "key").select(F.col("node").alias("a"), (-F.col("top.least")).alias("b")).where("a <> b").distinct()
-    merged = connected(_similar(docs, _stored(stars, "pairs")))
+    merged = connected(compare(stars))
 
     # Then the sets of one list that are still apart.
     placed = live.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = placed.join(split.select("key"), "key").select("key", "node", "size", "place", "component")
     a, b = (open_.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "place", "component")]) for x in "ab")
-    overlap = F.ceil(3 * (F.col("size_a") + F.col("size_b")) / 7)
+    overlap = _overlap(F.col("size_a"), F.col("size_b"))
     rest = a.join(b, "key").where(
         (F.col("component_a") < F.col("component_b"))
         & (F.col("place_a") <= F.col("size_a") - overlap) & (F.col("place_b") <= F.col("size_b") - overlap)
     ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     tried = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    found = _stored(_similar(docs, _stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")), "bridges")
+    found = _stored(compare(rest.join(tried, ["a", "b"], "left_anti")), "bridges")
     if not found.isEmpty():
         known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))
         merged = connected(known.unionByName(found))
