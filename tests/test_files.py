@@ -59,3 +59,23 @@ def test_activity_script_escapes_without_doubling_ampersands(spark):
     text = "\n".join(r.statement for r in scripts.render_activite_script(pia).orderBy("seq").collect())
     assert "L''atelier R&D" in text and "R&&D" not in text
     assert text.index("LOGICIEL_SOURCE") < text.index("ZFCA_ACTIVITE")
+
+
+def test_action_script_writes_one_merge_per_line_and_a_comment_per_refusal(spark, tmp_path):
+    values = {c: "" for c in schemas.PIA_COLUMNS}
+    values.update(code="L1", libelle_long="An 1", code_periode="2024-2025", debut_periode="2024-09-01", fin_periode="2025-08-31")
+    row = [values[c] for c in schemas.PIA_COLUMNS]
+    refused = [None if c == "code" else values[c] for c in schemas.PIA_COLUMNS]
+    script = scripts.render_action_script(spark.createDataFrame([(1, *row), (2, *refused), (3, *row)], schemas.PIA_CSV))
+    lines = [r.statement for r in script.orderBy("seq").collect()]
+    assert len(lines) == 4 and lines[0] == "-- Actions" and lines[2].startswith("-- line 2 refused")
+    assert lines[1] == lines[3]
+    source, condition, update, insert = lines[1].split("\n")
+    assert source.startswith("MERGE INTO ZFCA_ACTION t USING (SELECT ") and "'An 1' AS LIB_ACN" in source
+    assert "TO_DATE('01-09-2024', 'DD-MM-YYYY') AS DAT_DEB_VAL_ACN" in source
+    assert condition == "ON (t.COD_REF_COM_ACN = s.COD_REF_COM_ACN AND t.COD_REF_COM_ACV = s.COD_REF_COM_ACV)"
+    assert "t.LIB_ACN = s.LIB_ACN" in update and "action_id_seq.NEXTVAL" in insert and insert.endswith(");")
+    path = str(tmp_path / "script")
+    scripts.write_script(script, path)
+    scripts.write_script(script, path, append=True)
+    assert spark.read.text(path).where("value like 'MERGE%'").count() == 4

@@ -8,8 +8,10 @@ every other row as it was.
 
 Objects carry a modification time; placements and formats do not, so they
 are taken to change together with an object they refer to, by id or along
-their path. A unit is reached when it changed, or when one of its paths
-contains a changed object (a new root, ancestor or enrolment point).
+their path. A unit is reached when it changed, when one of its paths contains a
+changed object, or when one contains an object whose own placements changed: the
+first placement of an ancestor under a programme decides whether it is an
+enrolment point, so a new placement of the ancestor reaches every unit below it.
 """
 
 from __future__ import annotations
@@ -35,14 +37,20 @@ def changed_objects(src: Sources, since: datetime) -> DataFrame:
     )
 
 
-def reached_units(src: Sources, changed: DataFrame) -> DataFrame:
-    """Objects that changed, or whose paths pass through a changed object."""
-    via_path = (
+def _passing_through(src: Sources, ids: DataFrame) -> DataFrame:
+    """Objects with a path that contains one of `ids` (a one-column DataFrame)."""
+    return (
         src.contexte.select("id_objet_maquette", F.explode("chemin").alias("_element"))
-        .join(changed, F.col("_element") == F.col("_changed"), "left_semi")
+        .join(ids.toDF("_id"), F.col("_element") == F.col("_id"), "left_semi")
         .select(F.col("id_objet_maquette").alias("id"))
+        .distinct()
     )
-    return changed.select(F.col("_changed").alias("id")).unionByName(via_path).distinct()
+
+
+def reached_units(src: Sources, changed: DataFrame) -> DataFrame:
+    """Objects that changed or have a changed placement, and those whose paths pass through one."""
+    touched = changed.toDF("id").unionByName(_passing_through(src, changed)).distinct()
+    return touched.unionByName(_passing_through(src, touched)).distinct()
 
 
 def refresh_enseignement(previous: DataFrame, src: Sources, as_of: datetime, since: datetime) -> DataFrame:
@@ -50,11 +58,12 @@ def refresh_enseignement(previous: DataFrame, src: Sources, as_of: datetime, sin
     current = periods.current_period(src.espace, as_of)
     changed = changed_objects(src, since)
 
-    reached = extracts.teaching_plan(src, current, only_units=reached_units(src, changed))
+    units = reached_units(src, changed)
+    reached = extracts.teaching_plan(src, current, only_units=units)
     new_groups = reached.hours.select(*GROUP)
-    # Rows whose unit or programme changed, as two equi-joins rather than one
+    # Rows whose unit was reached or whose programme changed, as two equi-joins rather than one
     # join on a disjunction, which could only be planned as a nested loop.
-    old_groups = previous.join(changed, F.col("id_objet") == F.col("_changed"), "left_semi").select(
+    old_groups = previous.join(units, F.col("id_objet") == F.col("id"), "left_semi").select(
         *GROUP
     ).unionByName(
         previous.join(changed, F.col("id_formation") == F.col("_changed"), "left_semi").select(*GROUP)

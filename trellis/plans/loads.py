@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.functions import columns as fc
@@ -42,9 +42,9 @@ def stage_activities(pia: DataFrame, params: LoadParams) -> DataFrame:
     return keep_first(rows, ["cod_ref_com_acv"], "line_no", ["lib_acv", "lic_acv"])
 
 
-def stage_actions(pia: DataFrame, params: LoadParams) -> DataFrame:
-    """One action source row per (action key, activity key); the last row wins."""
-    rows = validation.accepted(pia, validation.action_reject_reason()).select(
+def action_rows(pia: DataFrame, params: LoadParams) -> DataFrame:
+    """Accepted rows as actions, one per line."""
+    return validation.accepted(pia, validation.action_reject_reason()).select(
         fc.action_key(F.col("code"), F.col("code_periode"), params.prefix).alias("cod_ref_com_acn"),
         fc.activity_key(F.col("code"), params.prefix).alias("cod_ref_com_acv"),
         fc.empty_to_null(F.col("libelle_long")).alias("lib_acn"),
@@ -54,16 +54,20 @@ def stage_actions(pia: DataFrame, params: LoadParams) -> DataFrame:
         fc.parse_date_text(F.col("fin_periode")).alias("dat_fin_val_acn"),
         "line_no",
     )
+
+
+def stage_actions(pia: DataFrame, params: LoadParams) -> DataFrame:
+    """One action source row per (action key, activity key); the last row wins."""
     return keep_last(
-        rows, ["cod_ref_com_acn", "cod_ref_com_acv"], "line_no",
+        action_rows(pia, params), ["cod_ref_com_acn", "cod_ref_com_acv"], "line_no",
         ["lib_acn", "lic_acn", "cod_anu_acn", "dat_deb_val_acn", "dat_fin_val_acn"],
         "first_line_no",
     )
 
 
-def stage_teachings(enseignement: DataFrame, params: LoadParams) -> DataFrame:
-    """One teaching source row per teaching key; the last row wins."""
-    rows = validation.accepted(enseignement, validation.teaching_reject_reason()).select(
+def teaching_rows(enseignement: DataFrame, params: LoadParams) -> DataFrame:
+    """Accepted rows as teachings, one per line."""
+    return validation.accepted(enseignement, validation.teaching_reject_reason()).select(
         fc.teaching_key(F.col("code_objet_maquette"), params.teaching_suffix).alias("cod_ref_com_ens"),
         fc.empty_to_null(F.col("libelle_court")).alias("lic_ens"),
         fc.empty_to_null(F.col("libelle_long")).alias("lib_ens"),
@@ -71,8 +75,12 @@ def stage_teachings(enseignement: DataFrame, params: LoadParams) -> DataFrame:
         fc.parse_date_text(F.col("fin_periode")).alias("dat_fin_ens"),
         "line_no",
     )
+
+
+def stage_teachings(enseignement: DataFrame, params: LoadParams) -> DataFrame:
+    """One teaching source row per teaching key; the last row wins."""
     return keep_last(
-        rows, ["cod_ref_com_ens"], "line_no",
+        teaching_rows(enseignement, params), ["cod_ref_com_ens"], "line_no",
         ["lic_ens", "lib_ens", "dat_deb_ens", "dat_fin_ens"], "first_line_no",
     )
 
@@ -95,7 +103,12 @@ def activity_source(pia: DataFrame, params: LoadParams) -> DataFrame:
 
 
 def action_source(pia: DataFrame, params: LoadParams) -> DataFrame:
-    return stage_actions(pia, params).select(
+    return action_values(stage_actions(pia, params), params)
+
+
+def action_values(staged: DataFrame, params: LoadParams) -> DataFrame:
+    """Staged action rows with every column the load sets on a match."""
+    return staged.select(
         "cod_ref_com_acn", "cod_ref_com_acv", "lib_acn", "lic_acn",
         F.lit(params.cod_log_src).alias("cod_log_src"),
         F.lit(params.cod_rol_cre_acv).alias("cod_rol_cre_acn"),
@@ -107,7 +120,12 @@ def action_source(pia: DataFrame, params: LoadParams) -> DataFrame:
 
 
 def teaching_source(enseignement: DataFrame, params: LoadParams) -> DataFrame:
-    return stage_teachings(enseignement, params).select(
+    return teaching_values(stage_teachings(enseignement, params), params)
+
+
+def teaching_values(staged: DataFrame, params: LoadParams) -> DataFrame:
+    """Staged teaching rows with every column the load sets on a match."""
+    return staged.select(
         "cod_ref_com_ens", "lic_ens", "lib_ens",
         F.lit(params.cod_log_src).alias("cod_log_src"),
         F.lit(params.cod_per_cre_acv).alias("cod_per_cre_ens"),
@@ -175,13 +193,17 @@ SOURCE_SYSTEM_SPEC = MergeSpec(
 # ---------------------------------------------------------------- loads
 
 
-def seed_logiciel_source(logiciel_source: DataFrame) -> DataFrame:
-    """The source-system table with the loader's own row added when absent."""
-    seed = logiciel_source.sparkSession.range(1).select(
+def seed_row(spark: SparkSession) -> DataFrame:
+    """The loader's own source system."""
+    return spark.range(1).select(
         *[F.lit(v).cast(t.dataType).alias(k) for (k, v), t in
           zip(SEED_SOURCE_SYSTEM.items(), schemas.LOGICIEL_SOURCE.fields)]
     )
-    return merge(logiciel_source, seed, SOURCE_SYSTEM_SPEC)
+
+
+def seed_logiciel_source(logiciel_source: DataFrame) -> DataFrame:
+    """The source-system table with the loader's own row added when absent."""
+    return merge(logiciel_source, seed_row(logiciel_source.sparkSession), SOURCE_SYSTEM_SPEC)
 
 
 def load_activite(target: DataFrame, pia: DataFrame, params: LoadParams, load_ts: datetime) -> DataFrame:

@@ -44,10 +44,12 @@ class ExtractRefresh:
         self.spark = spark
         self.store = store
         self.as_of = as_utc(as_of)
-        stamp = self.as_of.strftime("%Y%m%dT%H%M%S")
+        stamp = self.as_of.strftime("%Y%m%dT%H%M%S.%f")
         self.version = f"{run_id}-{stamp}"
         self.log = RunLog(spark, f"{store.root}/runs/{self.version}")
-        self.log.start({"as_of": self.as_of.isoformat()})
+        recorded = self.log.start({"as_of": self.as_of.isoformat()})
+        if recorded.get("as_of") != self.as_of.isoformat():
+            raise ValueError(f"run {self.version} was started for {recorded.get('as_of')}")
 
     def _current_period(self, src: Sources) -> DataFrame:
         """Current period rows, read from the written period table."""

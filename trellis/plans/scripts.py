@@ -2,7 +2,7 @@
 
 Some target databases are loaded by running statements in their own client
 rather than by writing tables. These jobs render one statement per row as a
-Spark job (`format_string` over the staged rows), ordered by the extract's
+Spark job, written out from the merge specifications of the loads, ordered by the extract's
 line numbers, and write them as text. Every literal is escaped (quotes
 doubled); teaching labels also double `&`, which some clients treat as a
 substitution marker. Rows a loader refuses become comment lines.
@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 
 from trellis.functions import columns as fc
 from trellis.operators import validation
+from trellis.operators.merge import MergeSpec
 from trellis.plans import loads
-from trellis.settings import LoadParams
+from trellis.settings import DEFAULT_LOAD_TS, LoadParams
 
 SCRIPT_COLUMNS = ("seq", "statement")
 
 
-def _lit(c: Column) -> Column:
-    return fc.sql_string(c)
-
-
 def _seq(line_no: Column, step: int) -> Column:
     """Statement order: by line number, then by step within a line."""
     return (line_no * F.lit(4) + F.lit(step)).cast("bigint")
@@ -34,16 +31,45 @@ def _header(spark, seq: int, text: str) -> DataFrame:
     return spark.range(1).select(F.lit(seq).cast("bigint").alias("seq"), F.lit(text).alias("statement"))
 
 
-SEED_STATEMENT = (
-    "MERGE INTO LOGICIEL_SOURCE t\n"
-    "USING (SELECT {id} AS ID, '{lib}' AS LIB_LOG_SRC, '{cod}' AS COD_LOG_SRC, {tem} AS TEM_REF_PRINCIPAL FROM DUAL) s\n"
-    "ON (t.COD_LOG_SRC = s.COD_LOG_SRC)\n"
-    "WHEN NOT MATCHED THEN INSERT (ID, LIB_LOG_SRC, COD_LOG_SRC, TEM_REF_PRINCIPAL)\n"
-    "VALUES (s.ID, s.LIB_LOG_SRC, s.COD_LOG_SRC, s.TEM_REF_PRINCIPAL);"
-).format(
-    id=loads.SEED_SOURCE_SYSTEM["id"], lib=loads.SEED_SOURCE_SYSTEM["lib_log_src"],
-    cod=loads.SEED_SOURCE_SYSTEM["cod_log_src"], tem=loads.SEED_SOURCE_SYSTEM["tem_ref_principal"],
-)
+#: Sequences that number new rows in the target database.
+ID_SEQUENCES = {
+    "ZFCA_ACTIVITE": "activite_id_seq",
+    "ZFCA_ACTION": "action_id_seq",
+    "ZFCA_ENSEIGNEMENT": "ZFCA_ENSEIGNEMENT_ID_SEQ",
+}
+
+
+def _literal(name: str, kind: str) -> Column:
+    """A column's value as SQL text."""
+    value = F.col(name)
+    if kind == "string":
+        text = F.concat(F.lit("'"), fc.sql_string(value), F.lit("'"))
+    elif kind == "date":
+        text = F.concat(F.lit("TO_DATE('"), fc.dmy_text(value), F.lit("', 'DD-MM-YYYY')"))
+    else:
+        text = value.cast("string")
+    return F.coalesce(text, F.lit("NULL"))
+
+
+def merge_statement(rows: DataFrame, table: str, spec: MergeSpec, values: dict[str, Column] | None = None) -> Column:
+    """The merge of each row into `table`, written out from its merge specification.
+
+    The row's values form the source of the statement; `values` replaces some of
+    them with other SQL text, such as a lookup. New rows also get an id from the
+    table's sequence, the time of the run and the other insert-only columns.
+    """
+    kinds = dict(rows.dtypes)
+    given = [c for c in spec.columns if c in kinds or c in (values or {})]
+    source = [F.concat((values or {}).get(c, _literal(c, kinds.get(c, ""))), F.lit(f" AS {c.upper()}")) for c in given]
+    inserted = {c: f"s.{c.upper()}" for c in given}
+    if spec.id_column:
+        inserted[spec.id_column] = f"{ID_SEQUENCES[table]}.NEXTVAL"
+    inserted |= {c: "SYSDATE" if c.startswith("dat_cre") else "1" for c in spec.insert_only if c.startswith(("dat_cre", "tem_"))}
+    clauses = [" AND ".join(f"t.{k.upper()} = s.{k.upper()}" for k in spec.keys).join(("ON (", ")"))]
+    if spec.updates:
+        clauses.append("WHEN MATCHED THEN UPDATE SET " + ", ".join(f"t.{c.upper()} = s.{c.upper()}" for c in spec.updates))
+    clauses.append(f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(str.upper, inserted))}) VALUES ({', '.join(inserted.values())});")
+    return F.concat(F.lit(f"MERGE INTO {table} t USING (SELECT "), F.concat_ws(", ", *source), F.lit(" FROM DUAL) s\n" + "\n".join(clauses)))
 
 
 def _rejects(rows: DataFrame, reason: Column, what: str) -> DataFrame:
@@ -55,132 +81,59 @@ def _rejects(rows: DataFrame, reason: Column, what: str) -> DataFrame:
 
 def render_activite_script(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """The seed statement, then one activity merge per key (first row of a key wins)."""
-    p = params
-    template = (
-        "MERGE INTO ZFCA_ACTIVITE t\n"
-        "USING (SELECT '%s' AS COD_REF_COM_ACV FROM DUAL) s\n"
-        "ON (t.COD_REF_COM_ACV = s.COD_REF_COM_ACV)\n"
-        "WHEN MATCHED THEN UPDATE SET t.LIB_ACV = '%s', t.LIC_ACV = '%s', "
-        f"t.COD_LOG_SRC = {p.cod_log_src}, t.TEM_EN_SVE_ACV = {p.tem_en_sve_acv}, "
-        f"t.COD_PER_CRE_ACV = {p.cod_per_cre_acv}, t.COD_ROL_CRE_ACV = {p.cod_rol_cre_acv}, "
-        f"t.TEM_STAT_ACV = {p.tem_stat_acv}, t.COD_TYP_ACV = {p.cod_typ_acv}\n"
-        "WHEN NOT MATCHED THEN INSERT (ID, COD_REF_COM_ACV, LIB_ACV, LIC_ACV, COD_LOG_SRC, COD_PER_CRE_ACV, "
-        "TEM_EN_SVE_ACV, COD_ROL_CRE_ACV, TEM_STAT_ACV, DAT_CRE_ACV, COD_TYP_ACV)\n"
-        "VALUES (activite_id_seq.NEXTVAL, s.COD_REF_COM_ACV, '%s', '%s', "
-        f"{p.cod_log_src}, {p.cod_per_cre_acv}, {p.tem_en_sve_acv}, {p.cod_rol_cre_acv}, "
-        f"{p.tem_stat_acv}, SYSDATE, {p.cod_typ_acv});"
-    )
-    staged = loads.stage_activities(pia, params)
-    merges = staged.select(
-        _seq(F.col("line_no"), 1).alias("seq"),
-        F.format_string(
-            template, _lit(F.col("cod_ref_com_acv")), _lit(F.col("lib_acv")), _lit(F.col("lic_acv")),
-            _lit(F.col("lib_acv")), _lit(F.col("lic_acv")),
-        ).alias("statement"),
-    )
     spark = pia.sparkSession
+    seed = loads.seed_row(spark)
+    rows = loads.activity_source(pia, params)
     return (
         _header(spark, -2, "-- Source system")
-        .unionByName(_header(spark, -1, SEED_STATEMENT))
+        .unionByName(seed.select(F.lit(-1).cast("bigint").alias("seq"),
+                                 merge_statement(seed, "LOGICIEL_SOURCE", loads.SOURCE_SYSTEM_SPEC).alias("statement")))
         .unionByName(_header(spark, 0, "-- Activities"))
         .unionByName(_rejects(pia, validation.activity_reject_reason(), "activity"))
-        .unionByName(merges)
+        .unionByName(_merges(rows, "line_no", 1, merge_statement(rows, "ZFCA_ACTIVITE", loads.activity_spec(DEFAULT_LOAD_TS))))
     )
 
 
+def _merges(rows: DataFrame, line_no: str, step: int, statement: Column) -> DataFrame:
+    return rows.select(_seq(F.col(line_no), step).alias("seq"), statement.alias("statement"))
+
+
 def render_action_script(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """One action merge per accepted enrolment-point row, after a comment header."""
-    p = params
-    template = (
-        "MERGE INTO ZFCA_ACTION t\n"
-        "USING (SELECT '%s' AS COD_REF_COM_ACN, '%s' AS COD_REF_COM_ACV FROM DUAL) s\n"
-        "ON (t.COD_REF_COM_ACN = s.COD_REF_COM_ACN AND t.COD_REF_COM_ACV = s.COD_REF_COM_ACV)\n"
-        "WHEN MATCHED THEN UPDATE SET t.LIB_ACN = '%s', t.LIC_ACN = '%s', "
-        f"t.COD_LOG_SRC = {p.cod_log_src}, t.TEM_EN_SVE_ACN = 1, t.COD_ROL_CRE_ACN = {p.cod_rol_cre_acv}, "
-        f"t.COD_PER_CRE_ACN = {p.cod_per_cre_acv}, t.COD_ANU_ACN = '%s', "
-        "t.DAT_DEB_VAL_ACN = TO_DATE('%s', 'YYYY-MM-DD'), t.DAT_FIN_VAL_ACN = TO_DATE('%s', 'YYYY-MM-DD'), "
-        "t.TEM_STAT_ACN = 1, t.TEM_EMA_ACN = 1\n"
-        "WHEN NOT MATCHED THEN INSERT (ID, COD_REF_COM_ACN, COD_REF_COM_ACV, LIB_ACN, LIC_ACN, COD_LOG_SRC, "
-        "TEM_EN_SVE_ACN, COD_ROL_CRE_ACN, COD_PER_CRE_ACN, COD_ANU_ACN, DAT_CRE_ACN, DAT_DEB_VAL_ACN, "
-        "DAT_FIN_VAL_ACN, TEM_STAT_ACN, TEM_EMA_ACN)\n"
-        f"VALUES (action_id_seq.NEXTVAL, s.COD_REF_COM_ACN, s.COD_REF_COM_ACV, '%s', '%s', {p.cod_log_src}, 1, "
-        f"{p.cod_rol_cre_acv}, {p.cod_per_cre_acv}, '%s', SYSDATE, TO_DATE('%s', 'YYYY-MM-DD'), "
-        "TO_DATE('%s', 'YYYY-MM-DD'), 1, 1);"
-    )
-    rows = validation.accepted(pia, validation.action_reject_reason())
-    acn = _lit(fc.action_key(F.col("code"), F.col("code_periode"), p.prefix))
-    acv = _lit(fc.activity_key(F.col("code"), p.prefix))
-    label = _lit(F.col("libelle_long"))
-    year = _lit(fc.academic_year(F.col("code_periode")))
-    start, end = _lit(F.col("debut_periode")), _lit(F.col("fin_periode"))
-    merges = rows.select(
-        _seq(F.col("line_no"), 1).alias("seq"),
-        F.format_string(template, acn, acv, label, label, year, start, end, label, label, year, start, end)
-        .alias("statement"),
-    )
-    spark = pia.sparkSession
+    rows = loads.action_values(loads.action_rows(pia, params).withColumnRenamed("line_no", "first_line_no"), params)
     return (
-        _header(spark, 0, "-- Actions")
+        _header(pia.sparkSession, 0, "-- Actions")
         .unionByName(_rejects(pia, validation.action_reject_reason(), "action"))
-        .unionByName(merges)
+        .unionByName(_merges(rows, "first_line_no", 1, merge_statement(rows, "ZFCA_ACTION", loads.action_spec(DEFAULT_LOAD_TS))))
     )
 
 
 def render_enseignement_script(enseignement: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """Per accepted teaching row: the teaching merge, then the link merge with id lookups."""
-    p = params
-    teaching = (
-        "MERGE INTO ZFCA_ENSEIGNEMENT t\n"
-        "USING (SELECT '%s' AS COD_REF_COM_ENS FROM DUAL) s\n"
-        "ON (t.COD_REF_COM_ENS = s.COD_REF_COM_ENS)\n"
-        "WHEN MATCHED THEN UPDATE SET t.LIC_ENS = '%s', t.LIB_ENS = '%s', "
-        f"t.COD_LOG_SRC = {p.cod_log_src}, t.COD_PER_CRE_ENS = {p.cod_per_cre_acv}, "
-        f"t.COD_ROL_CRE_ENS = {p.cod_rol_cre_acv}, t.COD_TYP_ENS = 8, "
-        "t.DAT_DEB_ENS = TO_DATE('%s', 'DD-MM-YYYY'), t.DAT_FIN_ENS = TO_DATE('%s', 'DD-MM-YYYY'), "
-        "t.TEM_ENS_CONVENTIONNABLE = 1, t.TEM_ENS_FACTURABLE = 1, t.TEM_UTI_GRP = 1, "
-        "t.TYP_EMA_ENS = 'D', t.TEM_EMA_ENS = 1\n"
-        "WHEN NOT MATCHED THEN INSERT (COD_ENS, LIC_ENS, LIB_ENS, COD_LOG_SRC, COD_PER_CRE_ENS, "
-        "COD_ROL_CRE_ENS, COD_TYP_ENS, COD_REF_COM_ENS, DAT_CRE_ENS, DAT_DEB_ENS, DAT_FIN_ENS, "
-        "TEM_EN_SVE_ENS, TEM_ENS_CONVENTIONNABLE, TEM_ENS_FACTURABLE, TEM_UTI_GRP, TYP_EMA_ENS, TEM_EMA_ENS)\n"
-        f"VALUES (ZFCA_ENSEIGNEMENT_ID_SEQ.NEXTVAL, '%s', '%s', {p.cod_log_src}, {p.cod_per_cre_acv}, "
-        f"{p.cod_rol_cre_acv}, 8, s.COD_REF_COM_ENS, SYSDATE, TO_DATE('%s', 'DD-MM-YYYY'), "
-        "TO_DATE('%s', 'DD-MM-YYYY'), 1, 1, 1, 1, 'D', 1);"
-    )
-    link = (
-        "MERGE INTO ZFCA_ACTION_ENSEIGNEMENT t\n"
-        "USING (SELECT (SELECT ID FROM ZFCA_ACTION WHERE COD_REF_COM_ACN = '%s') AS COD_ACN,\n"
-        "              (SELECT COD_ENS FROM ZFCA_ENSEIGNEMENT WHERE COD_REF_COM_ENS = '%s') AS COD_ENS,\n"
-        "              '%s' AS COD_REF_COM_ACN, '%s' AS COD_REF_COM_ENS FROM DUAL) s\n"
-        "ON (t.COD_ACN = s.COD_ACN AND t.COD_ENS = s.COD_ENS)\n"
-        "WHEN MATCHED THEN UPDATE SET t.COD_REF_COM_ACN = s.COD_REF_COM_ACN, t.COD_REF_COM_ENS = s.COD_REF_COM_ENS\n"
-        "WHEN NOT MATCHED THEN INSERT (COD_ACN, COD_ENS, COD_REF_COM_ACN, COD_REF_COM_ENS)\n"
-        "VALUES (s.COD_ACN, s.COD_ENS, s.COD_REF_COM_ACN, s.COD_REF_COM_ENS);"
-    )
     reason = validation.teaching_reject_reason()
-    rows = validation.accepted(enseignement, reason)
-    ens = _lit(fc.teaching_key(F.col("code_objet_maquette"), p.teaching_suffix))
-    acn = _lit(fc.action_key(F.col("code_pia"), F.col("code_periode"), p.prefix))
-    short = fc.double_ampersands(_lit(F.col("libelle_court")))
-    long_ = fc.double_ampersands(_lit(F.col("libelle_long")))
-    start = fc.dmy_text(fc.parse_date_text(F.col("debut_periode")))
-    end = fc.dmy_text(fc.parse_date_text(F.col("fin_periode")))
-    teachings = rows.select(
-        _seq(F.col("line_no"), 1).alias("seq"),
-        F.format_string(teaching, ens, short, long_, start, end, short, long_, start, end).alias("statement"),
+    staged = loads.teaching_rows(enseignement, params).withColumnRenamed("line_no", "first_line_no")
+    labels = {c: fc.double_ampersands(F.col(c)) for c in ("lic_ens", "lib_ens")}
+    rows = loads.teaching_values(staged.withColumns(labels), params)
+    links = validation.accepted(enseignement, reason).select(
+        "line_no",
+        fc.action_key(F.col("code_pia"), F.col("code_periode"), params.prefix).alias("cod_ref_com_acn"),
+        fc.teaching_key(F.col("code_objet_maquette"), params.teaching_suffix).alias("cod_ref_com_ens"),
     )
-    links = rows.select(
-        _seq(F.col("line_no"), 2).alias("seq"),
-        F.format_string(link, acn, ens, acn, ens).alias("statement"),
+    found = lambda id_column, table, key: F.concat(
+        F.lit(f"(SELECT {id_column} FROM {table} WHERE {key.upper()} = "), _literal(key, "string"), F.lit(")")
     )
-    spark = enseignement.sparkSession
+    ids = {
+        "cod_acn": found("ID", "ZFCA_ACTION", "cod_ref_com_acn"),
+        "cod_ens": found("COD_ENS", "ZFCA_ENSEIGNEMENT", "cod_ref_com_ens"),
+    }
     return (
-        _header(spark, 0, "-- Teachings and their links to actions")
+        _header(enseignement.sparkSession, 0, "-- Teachings and their links to actions")
         .unionByName(_rejects(enseignement, reason, "teaching"))
-        .unionByName(teachings)
-        .unionByName(links)
+        .unionByName(_merges(rows, "first_line_no", 1, merge_statement(rows, "ZFCA_ENSEIGNEMENT", loads.teaching_spec(DEFAULT_LOAD_TS))))
+        .unionByName(_merges(links, "line_no", 2, merge_statement(links, "ZFCA_ACTION_ENSEIGNEMENT", loads.LINK_SPEC, ids)))
     )
 
 
-def write_script(script: DataFrame, path: str) -> None:
-    """Write the statements in order as text files (part files in statement order)."""
-    script.orderBy("seq").select("statement").write.mode("overwrite").text(path)
+def write_script(script: DataFrame, path: str, append: bool = False) -> None:
+    """Write the statements in order as text files (part files in statement order), after earlier ones if asked."""
+    script.orderBy("seq").select("statement").write.mode("append" if append else "overwrite").text(path)
