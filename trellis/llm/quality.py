@@ -149,4 +149,6 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with the columns of `docs`."""
     whole = docs.select(F.struct("*").alias("_row"), F.col("text").alias("_judged"))
-    return measure(whole, "_judged", ("_row",)).where(verdict(rules)).select("_row.*")
+    # The row mark keeps the filter above the measures; pushed below them, it would compute each one anew per rule.
+    judged = measure(whole, "_judged", ("_row",)).select("_row", verdict(rules).alias("_kept"), F.monotonically_increasing_id().alias("_mark"))
+    return judged.where(F.col("_kept") & (F.col("_mark") >= 0)).select("_row.*")
