@@ -24,6 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trellis.llm.components import _stored
 from trellis.llm.text import words_of
 from trellis.workspace import new_run_folder
 
@@ -44,15 +45,16 @@ def domain_of(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain")).dropna().groupBy("doc_id").agg(F.max("domain").alias("domain"))
 
 
-def _plain(words: Column) -> Column:
-    return F.transform(words, lambda w: F.lower(F.regexp_replace(w, r"[.,;:!?]+$", "")))
+def _plain_words(text: Column) -> Column:
+    """Words in small letters without closing punctuation."""
+    return words_of(F.lower(F.regexp_replace(text, r"(?<![.,;:!?])[.,;:!?]++(?=\s|$)", "")))
 
 
 def typical_words(labelled: DataFrame) -> dict[str, list[str]]:
     """For each domain, the words whose document share there exceeds that elsewhere the most."""
-    words = labelled.select("domain", F.explode(F.array_distinct(_plain(words_of(F.col("text"))))).alias("word"))
+    words = labelled.select("domain", F.explode(F.array_distinct(_plain_words(F.col("text")))).alias("word"))
     sizes = {r.domain: r["count"] for r in labelled.groupBy("domain").count().collect()}
-    counts = words.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS])
+    counts = _stored(words.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS]), "words")
     found = {}
     for d in DOMAINS[1:]:
         inside, outside = sizes.get(d, 0), sum(n for k, n in sizes.items() if k != d)
@@ -66,19 +68,20 @@ def typical_words(labelled: DataFrame) -> dict[str, list[str]]:
 
 def features(docs: DataFrame, typical: dict[str, list[str]], keep: tuple[str, ...]) -> DataFrame:
     """The `keep` columns, `tokens` (words) and the discrete features of each text."""
-    split = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text")).select(*keep, "_text", words_of(F.col("_text")).alias("_words"))
+    read = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
+    split = read.select(*keep, "_text", F.size(words_of(F.col("_text"))).alias("_size"), _plain_words(F.col("_text")).alias("_words"))
     hits = {
-        f"has_{d}": F.least(F.size(F.array_intersect(_plain(F.col("_words")), F.array(*map(F.lit, words)))), F.lit(2)) if words else F.lit(0)
+        f"has_{d}": F.least(F.size(F.array_intersect("_words", F.array(*map(F.lit, words)))), F.lit(2)) if words else F.lit(0)
         for d, words in typical.items()
     }
     symbols = F.length("_text") - F.length(F.translate("_text", "#*$%&|<>!", ""))
     share = symbols / F.greatest(F.length("_text"), F.lit(1))
     return split.select(
         *keep,
-        F.size("_words").cast("bigint").alias("tokens"),
+        F.col("_size").cast("bigint").alias("tokens"),
         *[h.alias(name) for name, h in hits.items()],
         F.when(share < 0.005, 0).when(share < 0.03, 1).when(share < 0.08, 2).otherwise(3).alias("symbols"),
-        F.least(F.floor(F.log2(F.size("_words") + 1) / 2), F.lit(6)).cast("int").alias("length"),
+        F.least(F.floor(F.log2(F.col("_size") + 1) / 2), F.lit(6)).cast("int").alias("length"),
     )
 
 
@@ -105,13 +108,14 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
     spark = docs.sparkSession
     chosen = domain_of(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCS)
     # At most LEARN_DOCS ids with a short word: small enough to send to every task.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = _stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     typical = typical_words(labelled.select("domain", "text"))
     learned = features(labelled, typical, ("domain",))
     names = [c for c in learned.columns if c not in ("domain", "tokens")]
     logs = _posteriors(names, learned)
 
-    seen = features(docs, typical, keep)
+    # Read twice: for the totals of each combination and for the rates of each document.
+    seen = _stored(features(docs, typical, keep), "features")
     groups = seen.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     scored = groups.select("*", *[e.alias(f"l_{d}") for d, e in logs.items()])
     top = F.greatest(*[F.col(f"l_{d}") for d in DOMAINS])
