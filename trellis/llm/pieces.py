@@ -11,8 +11,8 @@ its lattice, and a fold over them (a higher-order `aggregate`) picks the path:
   path is not their encoding, while this fold gives it exactly.
 
 Characters without a piece become byte pieces, so decoding returns the text
-unchanged. Units are encoded once per chunk of documents, and each chunk then
-looks its units up.
+unchanged. Each distinct unit is encoded once, and chunks of documents then look
+their units up.
 
 NULL texts have NULL ids, empty texts none. Repeated rows and ids are encoded
 row by row.
@@ -114,7 +114,9 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
         F.broadcast(pieces), "piece", "left"
     )
     edge = F.when(F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))
-    lattice = found.groupBy(*keys, "size").agg(F.collect_list(edge).alias("edges"))
+    # Only edges are grouped; the first character stands for units that have none.
+    edges = found.where(F.col("id").isNotNull() | (F.col("end") == 1))
+    lattice = edges.groupBy(*keys).agg(F.collect_list(edge).alias("edges")).withColumn("size", F.length("unit"))
     worst = min((s for s, ok in zip(table.scores, table.normal) if ok), default=0.0)
     path = _merged(F.col("edges"), F.col("size")) if table.kind == "bpe" else _best_path(F.col("edges"), F.col("size"), worst - 10)
     cut = lattice.withColumn("cuts", path)
@@ -139,7 +141,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     read = docs.select(F.struct(*keep).alias("row"), "text").withColumn("chunk", F.pmod(F.xxhash64("row", "text"), F.lit(chunks)).cast("int"))
     marked = F.when(F.length("text") > 0, F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)))
     units = read.select("chunk", F.explode(F.array_distinct(F.regexp_extract_all(marked, F.lit(UNIT), F.lit(0)))).alias("unit")).distinct()
-    encoded = encode_units(units, table).select(F.col("chunk").alias("unit_chunk"), "unit", "ids")
+    encoded = units.join(encode_units(units.select("unit").distinct(), table), "unit").select(F.col("chunk").alias("unit_chunk"), "unit", "ids")
 
     def look_up(texts: pa.Table, own: pa.Table) -> pa.Table:
         import re
