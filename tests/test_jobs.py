@@ -3,12 +3,14 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from trellis.plans import extracts, load_jobs, refresh_jobs
 from trellis.plans.refresh import ExtractRefresh, extract_as_text
 from trellis.plans.sync import CatalogSync, SyncInputs
-from trellis.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TS
+from trellis.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TS, LoadParams
 from trellis.sources import schemas
-from trellis.sources.store import TableStore
+from trellis.sources.store import StopRequested, TableStore
 from trellis.sources.tables import read_sources, read_targets
 from trellis.workspace import new_run_folder
 
@@ -76,3 +78,21 @@ def test_resumed_load_ends_with_the_uninterrupted_row_counts(spark, sf001):
 
 def test_second_load_of_the_same_extracts_differs_in_no_row(spark, sf001):
     assert load_jobs.rerun_sync_unchanged(spark, sf001).count() == 0
+
+
+def test_loads_into_one_folder_build_on_each_other_and_restart(spark, sf001, tmp_path):
+    folder = str(tmp_path / "targets")
+    with pytest.raises(StopRequested):
+        load_jobs.sync_catalog(spark, sf001, folder, "monday", stop_after="cible_activite")
+    assert TableStore(spark, folder).published() == {}
+    first = {r.table_name: r for r in load_jobs.sync_catalog(spark, sf001, folder, "monday").collect()}
+    assert first["cible_action"].inserted > 0
+    assert TableStore(spark, folder).last_commit() == 1
+
+    again = load_jobs.sync_catalog(spark, sf001, folder, "tuesday").collect()
+    assert [r.inserted for r in again] == [0] * 5
+
+    # Another year's suffix gives every teaching a new key.
+    suffixed = LoadParams(teaching_suffix="-2025")
+    later = {r.table_name: r for r in load_jobs.sync_catalog(spark, sf001, folder, "next-year", suffixed).collect()}
+    assert later["cible_enseignement"].inserted > 0 and later["cible_action"].inserted == 0

@@ -45,11 +45,6 @@ def path_root(path: Column) -> Column:
     return F.try_element_at(path, F.lit(1))
 
 
-def hours_from_seconds(seconds: Column) -> Column:
-    """Whole hours, rounded down, from a number of seconds."""
-    return F.floor(seconds.cast("decimal(38,0)") / F.lit(3600)).cast("bigint")
-
-
 def text_or_empty(c: Column) -> Column:
     """NULL read as the empty string, as the loaders read a missing field."""
     return F.coalesce(c, F.lit(""))

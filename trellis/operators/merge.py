@@ -57,12 +57,12 @@ def _id_start_and_order_range(
     return start, (None if lo is None else (int(lo), int(hi)))
 
 
-def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int | None = None) -> DataFrame:
+def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """Upsert `source` into `target`; see the module docstring.
 
     `source` must have the key columns, the updated columns and, when new ids
-    are assigned, the order column. `first_id` defaults to the first id above
-    every existing one (1 for an empty target).
+    are assigned, the order column. It is read three times, so pass a stored
+    table. New ids start above every existing one (at 1 for an empty target).
     """
     src = source.select(
         *spec.keys,
@@ -91,8 +91,6 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, first_id: int |
     new_rows = source.join(keyed.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
     if spec.id_column is not None:
         start, bounds = _id_start_and_order_range(target, new_rows, spec)
-        if first_id is not None:
-            start = first_id
         new_rows = dense_positions(
             new_rows, spec.order_column, "_position", bounds=bounds, known=True
         ).withColumn(spec.id_column, F.col("_position") + F.lit(start - 1))

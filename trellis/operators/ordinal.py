@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +104,3 @@ def sorted_positions(df: DataFrame, order: list, out: str) -> DataFrame:
         .withColumn(out, (F.col("_offset") + F.col("_index") + F.lit(1)).cast("bigint"))
         .drop("_tag", "_part", "_index", "_offset")
     )
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a result that several actions reuse; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,6 +7,7 @@ wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,21 @@ from trellis.operators import validation
 from trellis.plans import loads
 from trellis.plans.sync import STEPS, CatalogSync, SyncInputs
 from trellis.settings import DEFAULT_LOAD_TS, LoadParams
+from trellis.sources import schemas
 from trellis.sources.store import StopRequested, TableStore
-from trellis.sources.tables import Targets, read_extracts, read_named, read_targets
+from trellis.sources.tables import Targets, conform, read_extracts, read_named, read_targets
 from trellis.workspace import new_run_folder
 
 
-def sync_inputs(spark: SparkSession, location: str) -> SyncInputs:
+def sync_inputs(spark: SparkSession, location: str, store: TableStore | None = None) -> SyncInputs:
+    """The extracts of a location, and its targets or those that earlier loads published in `store`."""
     pia, enseignement = read_extracts(spark, location)
-    return SyncInputs(pia=pia, enseignement=enseignement, targets=read_targets(spark, location))
+    targets = read_targets(spark, location)
+    published = store.published() if store else {}
+    current = {
+        name: conform(spark.read.parquet(published[name]), schemas.TARGETS[name]) for name in STEPS if name in published
+    }
+    return SyncInputs(pia=pia, enseignement=enseignement, targets=replace(targets, **current))
 
 
 def _run(spark: SparkSession, location: str, steps: tuple[str, ...], label: str) -> CatalogSync:
@@ -112,11 +120,24 @@ def orphan_targets_after_load(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def sync_catalog(spark: SparkSession, location: str) -> DataFrame:
-    """The whole load; one row per target with its outcome counts."""
-    store = TableStore(spark, new_run_folder(spark, "sync"))
-    sync = CatalogSync(spark, store, run_id="run", load_ts=DEFAULT_LOAD_TS)
-    return sync.run(sync_inputs(spark, location)).report(spark)
+def sync_catalog(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    run_id: str = "run",
+    params: LoadParams = LoadParams(),
+    load_ts: datetime = DEFAULT_LOAD_TS,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """The whole load; one row per target with its outcome counts.
+
+    With an `output` folder, each run starts from the targets the last one
+    published there. Give every load its own `run_id`; calling again with the id
+    of a run that stopped finishes that run.
+    """
+    store = TableStore(spark, output or new_run_folder(spark, "sync"))
+    sync = CatalogSync(spark, store, run_id, params, load_ts)
+    return sync.run(sync_inputs(spark, location, store), stop_after=stop_after).report(spark)
 
 
 def resume_sync_after_stop(spark: SparkSession, location: str, stop_after: str = "cible_action") -> DataFrame:
@@ -142,6 +163,11 @@ def resume_sync_after_stop(spark: SparkSession, location: str, stop_after: str =
     return out
 
 
+def _as_json(rows: DataFrame, table: str, side: str) -> DataFrame:
+    whole = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return rows.select(F.lit(table).alias("table_name"), F.lit(side).alias("side"), whole.alias("row_json"))
+
+
 def rerun_sync_unchanged(spark: SparkSession, location: str) -> DataFrame:
     """Load twice (the second time on the first run's targets); rows that differ."""
     store = TableStore(spark, new_run_folder(spark, "rerun"))
@@ -157,12 +183,8 @@ def rerun_sync_unchanged(spark: SparkSession, location: str) -> DataFrame:
     second.run(again)
     out = None
     for name in STEPS:
-        a = first.target(name).select(F.to_json(F.struct("*")).alias("row_json"))
-        b = second.target(name).select(F.to_json(F.struct("*")).alias("row_json"))
-        diff = a.exceptAll(b).select(F.lit(name).alias("table_name"), F.lit("first").alias("side"), "row_json")
-        diff = diff.unionByName(
-            b.exceptAll(a).select(F.lit(name).alias("table_name"), F.lit("second").alias("side"), "row_json")
-        )
+        a, b = first.target(name), second.target(name)
+        diff = _as_json(a.exceptAll(b), name, "first").unionByName(_as_json(b.exceptAll(a), name, "second"))
         out = diff if out is None else out.unionByName(diff)
     return out
 

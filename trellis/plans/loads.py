@@ -17,7 +17,7 @@ from trellis.functions import columns as fc
 from trellis.operators import validation
 from trellis.operators.merge import MergeSpec, merge
 from trellis.operators.ordinal import keep_first, keep_last
-from trellis.settings import LoadParams
+from trellis.settings import LoadParams, as_utc
 from trellis.sources import schemas
 
 # The loader's own source-system row, added once to the source-system table.
@@ -149,7 +149,7 @@ def activity_spec(load_ts: datetime) -> MergeSpec:
         columns=_names(schemas.CIBLE_ACTIVITE),
         id_column="id",
         order_column="line_no",
-        insert_only={"dat_cre_acv": F.lit(load_ts), "cod_uti_mod": F.lit(None)},
+        insert_only={"dat_cre_acv": F.lit(as_utc(load_ts)), "cod_uti_mod": F.lit(None)},
     )
 
 
@@ -162,7 +162,7 @@ def action_spec(load_ts: datetime) -> MergeSpec:
         columns=_names(schemas.CIBLE_ACTION),
         id_column="id",
         order_column="first_line_no",
-        insert_only={"dat_cre_acn": F.lit(load_ts)},
+        insert_only={"dat_cre_acn": F.lit(as_utc(load_ts))},
     )
 
 
@@ -175,7 +175,7 @@ def teaching_spec(load_ts: datetime) -> MergeSpec:
         columns=_names(schemas.CIBLE_ENSEIGNEMENT),
         id_column="cod_ens",
         order_column="first_line_no",
-        insert_only={"tem_en_sve_ens": F.lit(1), "dat_cre_ens": F.lit(load_ts)},
+        insert_only={"tem_en_sve_ens": F.lit(1), "dat_cre_ens": F.lit(as_utc(load_ts))},
     )
 
 

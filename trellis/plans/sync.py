@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.operators import validation
-from trellis.operators.merge import MERGE_FLAG, outcome_counts
+from trellis.operators.merge import MERGE_FLAG, merge, outcome_counts
 from trellis.plans import loads
 from trellis.settings import DEFAULT_LOAD_TS, LoadParams, as_utc
 from trellis.sources import schemas
@@ -108,6 +108,12 @@ class CatalogSync:
         rejects.observe(obs, *metrics).write.mode("overwrite").parquet(path)
         return {**obs.get, "path": path}
 
+    def _staged(self, name: str, source: DataFrame) -> DataFrame:
+        """Write what a step merges, so the extract is read and staged once however often the merge uses it."""
+        path = f"{self.folder}/staged/{name}"
+        source.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(source.schema).parquet(path)
+
     def _merge_step(self, table: str, merged: DataFrame, rejected: int, extra: dict | None = None) -> dict:
         obs = Observation(f"{table}_{self.run_id}")
         observed = merged.observe(obs, *outcome_counts())
@@ -145,20 +151,23 @@ class CatalogSync:
             return self._merge_step(step, loads.seed_logiciel_source(t.logiciel_source), 0)
         if step == "cible_activite":
             rej = self._pia_rejects(inputs)
-            merged = loads.load_activite(t.cible_activite, inputs.pia, p, self.load_ts)
+            source = self._staged(step, loads.activity_source(inputs.pia, p))
+            merged = merge(t.cible_activite, source, loads.activity_spec(self.load_ts))
             return self._merge_step(step, merged, int(rej["activite"]), {"rejects": rej["path"]})
         if step == "cible_action":
             rej = self._pia_rejects(inputs)
-            merged = loads.load_action(t.cible_action, inputs.pia, p, self.load_ts)
+            source = self._staged(step, loads.action_source(inputs.pia, p))
+            merged = merge(t.cible_action, source, loads.action_spec(self.load_ts))
             return self._merge_step(step, merged, int(rej["action"]), {"rejects": rej["path"]})
         if step == "cible_enseignement":
             rej = self._write_rejects(
                 "enseignement", validation.quarantine_enseignement_rows(inputs.enseignement)
             )
-            merged = loads.load_enseignement(t.cible_enseignement, inputs.enseignement, p, self.load_ts)
+            source = self._staged(step, loads.teaching_source(inputs.enseignement, p))
+            merged = merge(t.cible_enseignement, source, loads.teaching_spec(self.load_ts))
             return self._merge_step(step, merged, int(rej["rows"]), {"rejects": rej["path"]})
         if step == "cible_action_enseignement":
-            resolved = self.resolve_links(inputs)
+            resolved = self._staged(step, self.resolve_links(inputs))
             rej = self._write_rejects("links", resolved.where(F.col("status") != "ok"))
             merged = loads.load_action_enseignement(t.cible_action_enseignement, resolved)
             return self._merge_step(step, merged, int(rej["rows"]), {"rejects": rej["path"]})

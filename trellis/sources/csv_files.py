@@ -49,10 +49,6 @@ def text_columns(df: DataFrame, names) -> list:
     return out
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    return df.select(*text_columns(df, df.columns))
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a DataFrame as CSV files with a header.
 

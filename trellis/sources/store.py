@@ -15,12 +15,16 @@ can write to. It assumes one writer per store at a time.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+Found = TypeVar("Found")
+
 _RECORD = T.StructType([T.StructField("payload", T.StringType(), False)])
 _LOG = T.StructType([
     T.StructField("table_name", T.StringType(), False),
@@ -29,6 +33,16 @@ _LOG = T.StructType([
 ])
 
 
+def _read_if_written(read: Callable[[], Found]) -> Found | None:
+    """What `read` returns, or None when its path does not exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_record(spark: SparkSession, path: str, values: dict) -> None:
     """Write a small JSON record as one file; it appears when the write commits."""
     spark.createDataFrame([(json.dumps(values, default=str),)], _RECORD).coalesce(1).write.mode(
@@ -38,10 +52,7 @@ def write_record(spark: SparkSession, path: str, values: dict) -> None:
 
 def read_record(spark: SparkSession, path: str) -> dict | None:
     """The record at `path`, or None when it was never committed."""
-    try:
-        row = spark.read.schema(_RECORD).json(path).first()
-    except AnalysisException:
-        return None
+    row = _read_if_written(lambda: spark.read.schema(_RECORD).json(path).first())
     return None if row is None else json.loads(row["payload"])
 
 
@@ -65,12 +76,8 @@ class TableStore:
 
     def commit_log(self) -> DataFrame | None:
         """The publication log (table_name, path, run_id, commit); None before the first commit."""
-        try:
-            return self.spark.read.schema(
-                T.StructType(_LOG.fields + [T.StructField("commit", T.LongType(), True)])
-            ).json(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        schema = T.StructType(_LOG.fields + [T.StructField("commit", T.LongType(), True)])
+        return _read_if_written(lambda: self.spark.read.schema(schema).json(f"{self.root}/_commits"))
 
     def last_commit(self) -> int:
         log = self.commit_log()
@@ -114,13 +121,6 @@ class TableStore:
         latest = log.groupBy("table_name").agg(F.max_by("path", "commit").alias("path"))
         return {r["table_name"]: r["path"] for r in latest.collect()}
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        path = self.published().get(table)
-        if path is None:
-            raise KeyError(f"table {table!r} was never published in {self.root}")
-        df = self.spark.read.parquet(path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
 
 class RunLog:
     """Parameters and finished steps of one run, kept beside its snapshots.
@@ -145,15 +145,12 @@ class RunLog:
 
     def _records(self) -> dict[str, dict]:
         if self._steps is None:
-            try:
-                rows = (
-                    self.spark.read.schema(_RECORD).json(f"{self.folder}/_steps/*")
-                    .select("payload", F.col("_metadata.file_path").alias("path"))
-                    .collect()
-                )
-            except AnalysisException:
-                rows = []
-            self._steps = {r["path"].rstrip("/").split("/")[-2]: json.loads(r["payload"]) for r in rows}
+            rows = _read_if_written(
+                lambda: self.spark.read.schema(_RECORD).json(f"{self.folder}/_steps/*")
+                .select("payload", F.col("_metadata.file_path").alias("path"))
+                .collect()
+            )
+            self._steps = {r["path"].rstrip("/").split("/")[-2]: json.loads(r["payload"]) for r in rows or []}
         return self._steps
 
     def finished(self, step: str) -> dict | None:
