@@ -70,3 +70,15 @@ def test_rates_bring_domains_to_their_targets(spark):
     copies = mixing.remix(docs, labels)
     assert copies.columns == docs.columns and copies.where("doc_id % 4 != 0").select("doc_id").distinct().count() == 60
     assert mixing.mix(docs.limit(0), labels).count() == 0
+
+
+def test_toxic_words_of_a_small_language_count(spark):
+    # Made-up insults: each German one stands in a few texts only, far below the share of the English one.
+    german = [f"schimpf{k}" for k in range(10)]
+    toxic = [PROSE + "badword"] * 150 + ["Der Rat traf sich am Montag " + " ".join(german[(i + k) % 10] for k in range(4)) for i in range(15)]
+    clean = [PROSE] * 300 + ["Der Rat traf sich am Montag und sprach lange davon"] * 60
+    docs = frame(spark, list(enumerate(toxic + clean)))
+    # Five German texts with insults carry no label.
+    labels = spark.createDataFrame([(i, 1, int(i < 165)) for i in range(525) if not 160 <= i < 165], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.p_toxic for r in mixing.mix(docs, labels).collect()}
+    assert min(found[i] for i in range(160, 165)) > 0.5 > max(found[i] for i in range(165, 525))

@@ -6,9 +6,10 @@ gets a rate, the expected number of copies in the mixture. The rates solve a
 nonnegative least-squares problem, by projected gradient steps: the expected
 tokens of each domain, summed over all documents, should equal its target.
 
-The classifier is a naive Bayes model over a few discrete features: whether a
-text holds words typical of a domain (learned from the labelled texts), its share
-of symbols and its length. Documents with equal features have equal
+The classifier is a naive Bayes model over a few discrete features: how strongly
+the words of a text tell of a domain (learned from the labelled texts), its share
+of symbols and its length. Every word seen in a few texts of a domain counts, so
+the words of a language with few labelled texts do too. Documents with equal features have equal
 probabilities and so equal rates, so each gradient step aggregates one row per
 feature combination, however many documents there are.
 
@@ -32,8 +33,10 @@ DOMAINS = ("clean", "low", "toxic")
 TARGETS = {"clean": 0.97, "low": 0.02, "toxic": 0.01}
 #: Labelled documents that the classifier learns from, at most.
 LEARN_DOCS = 20_000
-#: Typical words kept per domain.
-TYPICAL_WORDS = 64
+#: A word tells of a domain if it stands in this many labelled texts there, in any language,
+LEAST_TEXTS = 3
+#: and is this much likelier there than elsewhere (log ratio).
+LEAST_GAIN = math.log(8)
 STEPS = 40
 
 
@@ -50,36 +53,53 @@ def _plain_words(text: Column) -> Column:
     return words_of(F.lower(F.regexp_replace(text, r"(?<![.,;:!?])[.,;:!?]++(?=\s|$)", "")))
 
 
-def typical_words(labelled: DataFrame) -> dict[str, list[str]]:
-    """For each domain, the words whose document share there exceeds that elsewhere the most."""
+def telling_words(labelled: DataFrame) -> dict[str, dict[str, dict[int, list[str]]]]:
+    """For each domain, the words several times likelier there than elsewhere, grouped by rounded log ratio.
+
+    `all` serves any text. A labelled text would find its own words again, so
+    `inside` (texts of the domain) and `outside` (other texts) leave one text out of the counts.
+    """
     words = labelled.select("domain", F.explode(F.array_distinct(_plain_words(F.col("text")))).alias("word"))
     sizes = {r.domain: r["count"] for r in labelled.groupBy("domain").count().collect()}
     counts = _stored(words.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS]), "words")
     found = {}
     for d in DOMAINS[1:]:
-        inside, outside = sizes.get(d, 0), sum(n for k, n in sizes.items() if k != d)
+        more = math.log((sum(n for k, n in sizes.items() if k != d) + 1) / (sizes.get(d, 0) + 1))
         rest = sum(F.col(k) for k in DOMAINS if k != d)
-        gain = F.log((F.col(d) + 0.5) / (inside + 1)) - F.log((rest + 0.5) / (outside + 1))
-        # Seen in enough documents of the domain, and several times likelier there.
-        top = counts.where((F.col(d) >= max(5, 0.05 * inside)) & (gain > math.log(8))).orderBy((gain * F.col(d)).desc(), "word")
-        found[d] = [r.word for r in top.limit(TYPICAL_WORDS).collect()]
+        # The ratio is largest with one of the other texts left out.
+        largest = F.log((F.col(d) + 0.5) / (F.greatest(rest - 1, F.lit(0)) + 0.5)) + more
+        rows = counts.where((F.col(d) >= LEAST_TEXTS) & (largest > LEAST_GAIN)).select("word", F.col(d).alias("own"), rest.alias("rest")).collect()
+        found[d] = {"all": {}, "inside": {}, "outside": {}}
+        for r in sorted(rows):
+            for case, own, others in (("all", r.own, r.rest), ("inside", r.own - 1, r.rest), ("outside", r.own, max(r.rest - 1, 0))):
+                gain = math.log((own + 0.5) / (others + 0.5)) + more
+                if own >= LEAST_TEXTS and gain > LEAST_GAIN:
+                    found[d][case].setdefault(round(gain), []).append(r.word)
     return found
 
 
-def features(docs: DataFrame, typical: dict[str, list[str]], keep: tuple[str, ...]) -> DataFrame:
+def _evidence(groups: dict[int, list[str]]) -> Column:
+    """Sum of the log ratios of the distinct telling words in `_words`, in steps of three up to six."""
+    if not groups:
+        return F.lit(0)
+    hits = F.array_distinct(F.filter("_words", lambda w: w.isin([word for words in groups.values() for word in words])))
+
+    def gain(word: Column) -> Column:
+        return F.coalesce(*[F.when(word.isin(words), F.lit(g)) for g, words in groups.items()], F.lit(0))
+
+    return F.least(F.ceil(F.aggregate(hits, F.lit(0), lambda total, w: total + gain(w)) / 3), F.lit(6)).cast("int")
+
+
+def features(docs: DataFrame, evidence: dict[str, Column], keep: tuple[str, ...]) -> DataFrame:
     """The `keep` columns, `tokens` (words) and the discrete features of each text."""
     read = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
     split = read.select(*keep, "_text", F.size(words_of(F.col("_text"))).alias("_size"), _plain_words(F.col("_text")).alias("_words"))
-    hits = {
-        f"has_{d}": F.least(F.size(F.array_intersect("_words", F.array(*map(F.lit, words)))), F.lit(2)) if words else F.lit(0)
-        for d, words in typical.items()
-    }
     symbols = F.length("_text") - F.length(F.translate("_text", "#*$%&|<>!", ""))
     share = symbols / F.greatest(F.length("_text"), F.lit(1))
     return split.select(
         *keep,
         F.col("_size").cast("bigint").alias("tokens"),
-        *[h.alias(name) for name, h in hits.items()],
+        *[e.alias(f"like_{d}") for d, e in evidence.items()],
         F.when(share < 0.005, 0).when(share < 0.03, 1).when(share < 0.08, 2).otherwise(3).alias("symbols"),
         F.least(F.floor(F.log2(F.col("_size") + 1) / 2), F.lit(6)).cast("int").alias("length"),
     )
@@ -109,13 +129,14 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
     chosen = domain_of(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCS)
     # At most LEARN_DOCS ids with a short word: small enough to send to every task.
     labelled = _stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
-    typical = typical_words(labelled.select("domain", "text"))
-    learned = features(labelled, typical, ("domain",))
+    telling = telling_words(labelled.select("domain", "text"))
+    own = {d: F.when(F.col("domain") == d, _evidence(w["inside"])).otherwise(_evidence(w["outside"])) for d, w in telling.items()}
+    learned = features(labelled, own, ("domain",))
     names = [c for c in learned.columns if c not in ("domain", "tokens")]
     logs = _posteriors(names, learned)
 
     # Read twice: for the totals of each combination and for the rates of each document.
-    seen = _stored(features(docs, typical, keep), "features")
+    seen = _stored(features(docs, {d: _evidence(w["all"]) for d, w in telling.items()}, keep), "features")
     groups = seen.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     scored = groups.select("*", *[e.alias(f"l_{d}") for d, e in logs.items()])
     top = F.greatest(*[F.col(f"l_{d}") for d in DOMAINS])
@@ -124,7 +145,7 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
     scored.select(*names, "tokens", *[(F.exp(F.col(f"l_{d}") - top) / spread).alias(f"p_{d}") for d in DOMAINS]).coalesce(1).write.parquet(folder)
     classes = spark.read.parquet(folder)
     rates = fit_rates(classes, targets)
-    # One row per feature combination: a few hundred at most.
+    # One row per feature combination: 1,372 at most.
     return seen.join(F.broadcast(classes.drop("tokens").withColumn("rate", rates)), names).select(
         *keep, "tokens", *[f"p_{d}" for d in DOMAINS], "rate"
     )
