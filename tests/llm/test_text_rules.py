@@ -82,3 +82,16 @@ def test_toxic_words_of_a_small_language_count(spark):
     labels = spark.createDataFrame([(i, 1, int(i < 165)) for i in range(525) if not 160 <= i < 165], "doc_id long, quality int, toxic int")
     found = {r.doc_id: r.p_toxic for r in mixing.mix(docs, labels).collect()}
     assert min(found[i] for i in range(160, 165)) > 0.5 > max(found[i] for i in range(165, 525))
+
+
+def test_rates_meet_the_targets_of_rare_domains(spark, caplog):
+    columns = "tokens long, p_clean double, p_low double, p_toxic double"
+    share = lambda rows, d: rows.agg(F.sum(F.col("tokens") * F.col("rate") * F.col(f"p_{d}")) / F.sum("tokens")).first()[0]
+    rare = spark.createDataFrame([(9850, 1.0, 0.0, 0.0), (100, 0.0, 1.0, 0.0), (50, 0.0, 0.0, 1.0)], columns)
+    mixed = rare.withColumn("rate", mixing.fit_rates(rare, mixing.TARGETS))
+    assert all(abs(share(mixed, d) - target) < 1e-5 for d, target in mixing.TARGETS.items()) and not caplog.records
+    # No text is toxic, so that target is out of reach; the others are still met.
+    none = spark.createDataFrame([(9000, 1.0, 0.0, 0.0), (1000, 0.0, 1.0, 0.0)], columns)
+    mixed = none.withColumn("rate", mixing.fit_rates(none, mixing.TARGETS))
+    assert abs(share(mixed, "clean") - 0.97) < 1e-5 and abs(share(mixed, "low") - 0.02) < 1e-5
+    assert [r.args[0] for r in caplog.records] == ["toxic"]

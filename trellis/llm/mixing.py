@@ -3,15 +3,15 @@
 Domains are soft: a classifier trained on the labelled documents gives each text
 a probability for every domain (clean, low quality, toxic). Every document then
 gets a rate, the expected number of copies in the mixture. The rates solve a
-nonnegative least-squares problem, by projected gradient steps: the expected
-tokens of each domain, summed over all documents, should equal its target.
+nonnegative least-squares problem: the expected tokens of each domain, summed
+over all documents, should equal its target.
 
 The classifier is a naive Bayes model over a few discrete features: how strongly
 the words of a text tell of a domain (learned from the labelled texts), its share
 of symbols and its length. Every word seen in a few texts of a domain counts, so
 the words of a language with few labelled texts do too. Documents with equal features have equal
-probabilities and so equal rates, so each gradient step aggregates one row per
-feature combination, however many documents there are.
+probabilities and so equal rates, so the problem has one row per feature
+combination, however many documents there are.
 
 NULL and empty texts count no tokens and get the rate of their features.
 Repeated ids are mixed row by row. Without labelled rows every domain is
@@ -20,8 +20,10 @@ equally likely and all rates are equal. An empty table gives no rows.
 
 from __future__ import annotations
 
+import logging
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,10 @@ LEARN_DOCS = 20_000
 LEAST_TEXTS = 3
 #: and is this much likelier there than elsewhere (log ratio).
 LEAST_GAIN = math.log(8)
-STEPS = 40
+#: Weight of staying near a rate of one, against that of meeting the targets.
+NEAR_ONE = 1e-8
+
+log = logging.getLogger(__name__)
 
 
 def domain_of(labels: DataFrame) -> DataFrame:
@@ -152,33 +157,47 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
 
 
 def fit_rates(classes: DataFrame, targets: dict[str, float]) -> Column:
-    """Nonnegative rates, as an expression over the probabilities, by projected gradient steps.
+    """Nonnegative rates, as an expression over the probabilities, whose expected shares come closest to the targets.
 
-    Every step aggregates the expected token share of each domain over all
-    classes and moves each rate against the gap to the targets. A rate is the
-    projection of all moves so far, so it is recomputed from the short list of
-    past gaps and never has to be stored per document.
+    Among equally close rates, those nearest to one are taken. They have the form
+    max(0, 1 + pull * p) with one pull per domain, so Newton steps on the
+    pulls find them however few tokens a domain has. Targets that no rates
+    reach are logged as a warning.
     """
-    total = classes.agg(F.sum("tokens").alias("n")).first().n or 1
-    p = [F.col(f"p_{d}") for d in DOMAINS]
-    share = F.col("tokens") / F.lit(float(total))
-    # The largest curvature bounds the step; the trace bounds the largest curvature.
-    trace = classes.agg(F.sum(share * sum(x * x for x in p)).alias("t")).first().t or 1.0
-    moves: list[list[float]] = []
-    rate = F.lit(1.0)
-    for _ in range(STEPS):
-        reached = classes.withColumn("rate", rate).agg(*[F.sum(share * F.col("rate") * x) for x in p]).first()
-        gaps = [(got or 0.0) - targets[d] for got, d in zip(reached, DOMAINS)]
-        if max(map(abs, gaps)) < 1e-4:
-            break
-        moves.append([g / trace for g in gaps])
-        rate = _replayed(moves, p)
-    return rate
-
-
-def _replayed(moves: list[list[float]], p: list[Column]) -> Column:
-    steps = F.from_json(F.lit(str(moves)), "array<array<double>>")
-    return F.aggregate(steps, F.lit(1.0), lambda r, m: F.greatest(F.lit(0.0), r - sum(m[k] * x for k, x in enumerate(p))))
+    rows = classes.where(F.col("tokens") > 0).orderBy(*classes.columns).select("tokens", *[f"p_{d}" for d in DOMAINS]).collect()
+    if not rows:
+        return F.lit(1.0)
+    table = np.array(rows, dtype=float)
+    share, p = table[:, 0] / table[:, 0].sum(), table[:, 1:]
+    wanted = np.array([targets[d] for d in DOMAINS])
+    pull = _pulls(share, p, wanted)
+    reached = (share * np.maximum(0, 1 + p @ pull)) @ p
+    for d, got, target in zip(DOMAINS, reached, wanted):
+        if abs(got - target) > 1e-4:
+            log.warning("The texts cannot give the domain %s its share of %.4f; the closest mixture has %.4f", d, target, got)
+    return F.greatest(F.lit(0.0), F.lit(1.0) + sum(F.lit(float(x)) * F.col(f"p_{d}") for d, x in zip(DOMAINS, pull)))
+
+
+def _pulls(share: np.ndarray, p: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The minimum of a convex function whose gradient is the gap to the targets."""
+
+    def value(pull: np.ndarray) -> float:
+        return share @ np.maximum(0, 1 + p @ pull) ** 2 / 2 - pull @ wanted + NEAR_ONE * pull @ pull / 2
+
+    pull = np.zeros(len(wanted))
+    while True:
+        rate = np.maximum(0, 1 + p @ pull)
+        gradient = (share * rate) @ p - wanted + NEAR_ONE * pull
+        if np.abs(gradient).max() < 1e-9:
+            return pull
+        bend = (p * (share * (rate > 0))[:, None]).T @ p + NEAR_ONE * np.eye(len(wanted))
+        step, size = -np.linalg.solve(bend, gradient), 1.0
+        while value(pull + size * step) > value(pull) + 1e-4 * size * (gradient @ step):
+            size /= 2
+            if size < 1e-12:
+                # No step gets lower: the minimum, as far as rounding allows.
+                return pull
+        pull = pull + size * step
 
 
 def remix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
