@@ -95,3 +95,11 @@ def test_rates_meet_the_targets_of_rare_domains(spark, caplog):
     mixed = none.withColumn("rate", mixing.fit_rates(none, mixing.TARGETS))
     assert abs(share(mixed, "clean") - 0.97) < 1e-5 and abs(share(mixed, "low") - 0.02) < 1e-5
     assert [r.args[0] for r in caplog.records] == ["toxic"]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Sample account numbers from public documentation, not real ones.
+    number = "DE89 3704 0044 0532 0130 00"
+    docs = frame(spark, [(i, f"Pay to {number}{after}") for i, after in enumerate(["", " BIC COBADEFF", " EUR", " 2024", " GB82 WEST 1234 5698 7654 32"])])
+    found = {r.doc_id: r.text for r in pii.redact(docs).collect()}
+    assert found == {0: "Pay to <IBAN>", 1: "Pay to <IBAN> BIC COBADEFF", 2: "Pay to <IBAN> EUR", 3: "Pay to <IBAN> 2024", 4: "Pay to <IBAN> <IBAN>"}
