@@ -103,3 +103,11 @@ def test_account_numbers_end_where_their_country_says(spark):
     docs = frame(spark, [(i, f"Pay to {number}{after}") for i, after in enumerate(["", " BIC COBADEFF", " EUR", " 2024", " GB82 WEST 1234 5698 7654 32"])])
     found = {r.doc_id: r.text for r in pii.redact(docs).collect()}
     assert found == {0: "Pay to <IBAN>", 1: "Pay to <IBAN> BIC COBADEFF", 2: "Pay to <IBAN> EUR", 3: "Pay to <IBAN> 2024", 4: "Pay to <IBAN> <IBAN>"}
+
+
+def test_context_holds_for_every_entry_of_a_list(spark):
+    # All numbers are made up for the test.
+    numbers = [f"{200 + i}-45-6789" for i in range(12)]
+    texts = ["SSN: " + ", ".join(numbers), "SSN 123-45-6789 replaces 219-09-9999", "Parts 123-45-6789, 219-09-9999", "SSN 123-45-6789. " + "Part of another order " * 3 + "219-09-9999"]
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in pii.find_spans(frame(spark, list(enumerate(texts)))).collect()}
+    assert found == {0: numbers, 1: ["123-45-6789", "219-09-9999"], 2: [], 3: ["123-45-6789"]}

@@ -4,7 +4,7 @@ Each kind has a pattern, a check on the matched characters (value ranges, Luhn,
 mod 97, digit counts) and a starting score, which rises when a word that
 usually announces such data stands shortly before it. A span counts when its
 score reaches `LEAST_SCORE`: well-formed addresses and numbers pass on their
-own, ambiguous ones only in context.
+own, ambiguous ones only in context. The entries of a list share its context.
 
 Offsets are code points, end exclusive. NULL and empty texts have no spans.
 Every row of the input gives one row, repeated rows included.
@@ -24,6 +24,8 @@ LEAST_SCORE = 0.5
 CONTEXT_GAIN = 0.4
 #: Characters before a span that are searched for context words.
 CONTEXT_CHARS = 48
+#: What stands between the entries of a list, which share the context of the first.
+LIST_GAP = r"^[\s,;/|&]*(?:(?:and|or|und|oder|et|ou|y|o)\s+)?$"
 
 
 def _digits(match: Column) -> Column:
@@ -95,23 +97,36 @@ def _found(kind: Kind) -> Column:
             lambda x: F.struct(
                 x["m"].alias("m"),
                 F.right(x["before"], F.lit(CONTEXT_CHARS)).alias("before"),
+                x["before"].rlike(LIST_GAP).alias("listed"),
                 (F.length(x["before"]) + F.length(x["m"])).alias("step"),
             ),
         ),
     )
 
 
+def _context(kind: Kind) -> Column:
+    """For each match: 2 if a context word stands before it, 1 if it only continues a list, else 0."""
+
+    def state(hit: Column, i: Column) -> Column:
+        # The text before a match reaches back over earlier matches.
+        earlier = F.when(i > 0, F.get(f"_{kind.name}_tails", i - 1)).otherwise("")
+        window = F.right(F.concat(earlier, hit["before"]), F.lit(CONTEXT_CHARS))
+        return F.when(F.lower(window).rlike(kind.context), 2).when(hit["listed"], 1).otherwise(0)
+
+    return F.transform(f"_{kind.name}", state)
+
+
 def _confirmed(kind: Kind) -> Column:
-    """Confirmed spans of a kind from its matches and their running ends."""
+    """Confirmed spans of a kind from its matches, their running ends and their contexts."""
     spans = F.transform(
-        F.arrays_zip(F.col(f"_{kind.name}").alias("hit"), F.col(f"_{kind.name}_ends").alias("end")),
+        F.arrays_zip(F.col(f"_{kind.name}").alias("hit"), F.col(f"_{kind.name}_ends").alias("end"), F.col(f"_{kind.name}_near").alias("near")),
         lambda x: F.struct(
             F.lit(kind.name).alias("kind"),
             (x["end"] - F.length(x["hit"]["m"])).alias("start"),
             x["end"].alias("end"),
             F.when(
                 kind.confirm(x["hit"]["m"]),
-                F.when(F.lower(x["hit"]["before"]).rlike(kind.context), kind.score + CONTEXT_GAIN).otherwise(kind.score),
+                F.when(x["near"] == 2, kind.score + CONTEXT_GAIN).otherwise(kind.score),
             ).otherwise(0.0).alias("score"),
         ),
     )
@@ -126,8 +141,23 @@ def find_spans(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
     kept = [F.col(c) for c in keep]
     read = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("_text")).withColumn("_digit", F.col("_text").rlike("[0-9]"))
     found = read.select(*kept, *[_found(k).alias(f"_{k.name}") for k in KINDS])
-    steps = found.select("*", *[F.transform(f"_{k.name}", lambda x: x["step"]).alias(f"_{k.name}_steps") for k in KINDS])
-    ends = steps.select("*", *[scanned(F.col(f"_{k.name}_steps")).alias(f"_{k.name}_ends") for k in KINDS])
+    last = lambda text: F.right(text, F.lit(CONTEXT_CHARS))
+    steps = found.select(
+        "*",
+        *[F.transform(f"_{k.name}", lambda x: x["step"]).alias(f"_{k.name}_steps") for k in KINDS],
+        *[F.transform(f"_{k.name}", lambda x: last(F.concat(x["before"], x["m"]))).alias(f"_{k.name}_parts") for k in KINDS],
+    )
+    # Running ends, and the last characters up to each of them.
+    tails = steps.select(
+        "*",
+        *[scanned(F.col(f"_{k.name}_steps")).alias(f"_{k.name}_ends") for k in KINDS],
+        *[scanned(F.col(f"_{k.name}_parts"), lambda part, earlier: last(F.concat(earlier, part))).alias(f"_{k.name}_tails") for k in KINDS],
+    )
+    states = tails.select("*", *[_context(k).alias(f"_{k.name}_states") for k in KINDS])
+    # A match that continues a list takes the state of the one before.
+    ends = states.select(
+        "*", *[scanned(F.col(f"_{k.name}_states"), lambda own, earlier: F.when(own == 1, earlier).otherwise(own)).alias(f"_{k.name}_near") for k in KINDS]
+    )
     return ends.select(*kept, F.concat(*[_confirmed(k) for k in KINDS]).alias("spans"))
 
 
