@@ -192,10 +192,10 @@ def _pulls(share: np.ndarray, p: np.ndarray, wanted: np.ndarray) -> np.ndarray:
             return pull
         bend = (p * (share * (rate > 0))[:, None]).T @ p + NEAR_ONE * np.eye(len(wanted))
         step, size = -np.linalg.solve(bend, gradient), 1.0
-        while value(pull + size * step) > value(pull) + 1e-4 * size * (gradient @ step):
+        # Every step must get lower, so the search ends: where none does is the minimum, as far as rounding allows.
+        while not value(pull + size * step) < min(value(pull), value(pull) + 1e-4 * size * (gradient @ step)):
             size /= 2
             if size < 1e-12:
-                # No step gets lower: the minimum, as far as rounding allows.
                 return pull
         pull = pull + size * step
 
