@@ -107,6 +107,21 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.search(vectors.limit(0), vectors).count() == 0
 
 
+def test_groups_of_copies_do_not_hide_the_neighbours_of_others(spark):
+    random_ = np.random.default_rng(5)
+    copies = np.repeat(random_.standard_normal((250, 48)), 20, axis=0) + 0.01 * random_.standard_normal((5000, 48))
+    x = np.concatenate([random_.standard_normal((3000, 48)), copies])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.search(vectors, vectors.where("vec_id < 3000 and vec_id % 50 = 0")).toPandas()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        score = unit @ unit[query]
+        score[query] = -9
+        hits += len(set(own.vec_id) & set(np.argsort(-score)[:5].tolist()))
+    assert hits >= 0.95 * 5 * 60, hits
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     words = {"en": "the house and with that this which from", "de": "das haus und mit dem nicht eine auch", "fr": "la maison et avec que dans une pour"}
     rnd = random.Random(2)

@@ -9,7 +9,8 @@ any table by their exact cosine.
 
 Several buckets share a group, which is one unit of work, and crowded groups are
 split, so memory is bounded even if a third of all vectors are equal. A query that
-meets fewer than `k` vectors visits all buckets.
+meets fewer than `k` vectors, or whose `k`-th best lies below the typical cosine,
+visits all buckets.
 
 Vectors that are NULL, zero, of another length than most, or hold NULL or
 non-finite components take no part. Ties go to the smaller vec_id. Repeated ids
@@ -59,11 +60,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def typical_cosine(vectors: DataFrame, k: int) -> float:
-    """Median cosine of the k-th neighbour within a sample; lower than among all vectors, so the search is on the safe side."""
+    """Cosine that the k-th neighbour of nine in ten sampled vectors reaches within the sample; lower than among all vectors, so the search is on the safe side."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["vec"]
     x = _unit(np.array(rows.tolist()))
     near = np.sort(x[:256] @ x.T, axis=1)[:, ::-1]
-    return float(np.clip(np.median(near[:, min(k, len(x) - 1)]), 0.0, 0.95))
+    return float(np.clip(np.quantile(near[:, min(k, len(x) - 1)], 0.1), 0.0, 0.95))
 
 
 class Tables:
@@ -169,9 +170,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     queries = vectors.join(queries.select(F.col("vec_id").cast("bigint").alias("vec_id")).distinct(), "vec_id", "left_semi")
     tables = Tables(len(vectors.first().vec), count)
-    found = _stored(_visited(vectors, queries, tables, k, typical_cosine(vectors, k), SUCCESS), "found")
-    met = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n"))
-    short = _stored(queries.join(met.where(F.col("n") >= min(k, count - 1)), F.col("vec_id") == F.col("query_id"), "left_anti"), "short")
+    cosine = typical_cosine(vectors, k)
+    found = _stored(_visited(vectors, queries, tables, k, cosine, SUCCESS), "found")
+    # The buckets visited were chosen for neighbours at least that near; others may lie outside them.
+    near = found.where(F.col("score") >= cosine).groupBy("query_id").agg(F.count_distinct("vec_id").alias("n"))
+    short = _stored(queries.join(near.where(F.col("n") >= min(k, count - 1)), F.col("vec_id") == F.col("query_id"), "left_anti"), "short")
     if not short.isEmpty():
         found = found.unionByName(_visited(vectors, short, tables, k, 0.0, 1.0))
     single = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
