@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.llm import language, licences, mixing, neighbours, ngram_join, pieces, pii, quality, sharding, token_files
+from trellis.llm import decontaminate, filter_audit, language, licences, mixing, neighbours, ngram_join, pieces, pii, quality, sharding, token_files, whitening
 from trellis.workspace import new_run_folder
 
 SHARDS = 8
@@ -88,3 +88,27 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
     )
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What each of five filters removes at every step of every order, per language."""
+    return filter_audit.audit(filter_audit.judge(_table(spark, location, "documents")), _table(spark, location, "labels"))
+
+
+def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
+    """How many words of every document stand in a benchmark passage, and a digest of the items concerned."""
+    found = decontaminate.find(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The 8 leading whitened components of every embedding, one row each."""
+    found = whitening.whiten(_table(spark, location, "embeddings"), 8)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "part")
+    return found.select("vec_id", parts, "n", "deviation", "identity_error").select(
+        "vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
