@@ -74,6 +74,29 @@ def test_pieces_equal_the_library_and_decode(spark):
         assert r.ids == (None if r.text is None else library.encode(r.text)) and r.decoded == r.text
 
 
+def test_very_long_words_are_encoded_like_the_library_does(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table, library, rnd = pieces.PieceTable.load(file), SentencePieceProcessor(model_file=file), random.Random(5)
+    made = lambda letters, n: "".join(rnd.choice(letters) for _ in range(n))
+    texts = [made("abcdefghijklmnopqrstuvwxyz", 50_000), made("etaoinshr", 9_000), made("漢字中文é𝒳的是", 9_000), made("AbZ09+/", 9_000)]
+    texts += ["=" * 20_000, "abc" * 4_000, "hahaha" * 900 + "x", "-=" * 5_000, "1234567" * 900, "x" * 304, "x" * 305, "the" * 101 + "re"]
+    docs = frame(spark, list(enumerate(texts))).withColumn("ids", F.lit("own"))
+    got = {r.doc_id: r for r in pieces.decode(pieces.encode(docs, table), table).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].ids == library.encode(text) and got[i].decoded == text, i
+    assert pieces.encode(docs.limit(0), table).count() == 0
+
+
+def test_patterns_whose_windows_never_agree_are_merged_whole():
+    scores = {"a": 0.0, "b": 0.0, "ab": 9.0, "abab": 8.0}
+    table = pieces.PieceTable(list(scores), list(scores.values()), [True] * 4, 100, "bpe")
+    spell = pieces._Speller(table, {})
+    assert spell.stitched([np.array([3, 3]), np.array([3, 3])], [0, 2]) is None
+    assert spell.merged("ab" * 5 + "c").tolist() == [3, 3, 2, 100 + ord("c")]
+
+
 def test_unigram_units_take_the_best_path(spark):
     scores = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -1.2, "aba": -4.0, "bab": -2.1}
     table = pieces.PieceTable(list(scores), list(scores.values()), [True] * 6, 100, "unigram")

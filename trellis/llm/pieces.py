@@ -11,27 +11,33 @@ its lattice, and a fold over them (a higher-order `aggregate`) picks the path:
   path is not their encoding, while this fold gives it exactly.
 
 Characters without a piece become byte pieces, so decoding returns the text
-unchanged. Each distinct unit is encoded once, and chunks of documents then look
-their units up.
+unchanged. Each distinct unit is encoded once and sent to the chunks of documents that
+hold it. A long unit (text without white space) of a BPE model is encoded in overlapping windows,
+so its cost grows with its length; Viterbi reads it whole and takes time with its square.
 
-NULL texts have NULL ids, empty texts none. Repeated rows and ids are encoded
-row by row.
+NULL texts have NULL ids, empty texts none, and an empty table gives no rows. Repeated
+rows and ids are encoded row by row. Columns that `keep` does not name are dropped.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Text bytes of the documents that look their units up together.
 CHUNK_BYTES = 48 << 20
-UNIT = f"{SPACE}*[^{SPACE}\\n]+|\\n|{SPACE}+"
+UNIT = re.compile(f"{SPACE}*[^{SPACE}\\n]+|\\n|{SPACE}+")
+#: Characters from one window of a long unit to the next, and how far windows overlap.
+#: Repeated patterns start anew in every window; most pattern lengths divide the step, so their pieces still meet.
+STEP, OVERLAP = 240, 64
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,10 @@ class PieceTable:
         scores = [model.get_score(i) for i in ids]
         normal = [not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) for i in ids]
         kind = "bpe" if all(float(s).is_integer() for s in scores) else "unigram"
-        return cls([model.id_to_piece(i) for i in ids], scores, normal, model.piece_to_id("<0x00>"), kind)
+        pieces = [model.id_to_piece(i) for i in ids]
+        if crossing := [p for p, ok in zip(pieces, normal) if ok and not UNIT.fullmatch(p)]:
+            raise ValueError(f"{model_file} joins words or lines, so they cannot be encoded one by one: {crossing[:5]}")
+        return cls(pieces, scores, normal, model.piece_to_id("<0x00>"), kind)
 
     def frame(self, spark: SparkSession) -> DataFrame:
         rows = [(p, i, float(s)) for i, (p, s, ok) in enumerate(zip(self.pieces, self.scores, self.normal)) if ok]
@@ -134,32 +143,143 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
     return cut.select(*keys, F.flatten(steps).alias("ids"))
 
 
+def _cut(text: str | None) -> list[str]:
+    """The units of a text, in order."""
+    return UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def _windows(unit: str) -> list[str]:
+    """Overlapping parts of a long unit, from left to right; any other is its own part."""
+    return [unit[i : i + STEP + OVERLAP] for i in range(0, max(1, len(unit) - OVERLAP), STEP)]
+
+
+class _Speller:
+    """Ids of units, put together from those of their windows."""
+
+    def __init__(self, table: PieceTable, ids: dict[str, np.ndarray]):
+        self.table, self.ids = table, ids
+        self.sizes = np.array([1 if table.bytes_from <= i < table.bytes_from + 256 else len(p.encode()) for i, p in enumerate(table.pieces)])
+
+    def __call__(self, unit: str) -> bytes:
+        windows = _windows(unit)
+        if len(windows) == 1:
+            return self.ids[unit].tobytes()
+        starts = [0, *np.cumsum([len(w[:STEP].encode()) for w in windows])[:-1].tolist()]
+        found = self.stitched([self.ids[w] for w in windows], starts)
+        return (self.merged(unit) if found is None else found).tobytes()
+
+    def stitched(self, parts: list[np.ndarray], starts: list[int]) -> np.ndarray | None:
+        """One sequence of ids from those of overlapping windows; None if two windows hold no common piece.
+
+        Whether two neighbouring pieces stay apart does not depend on the text around
+        them. So where two windows hold the same piece at the same place, the pieces of one up
+        to there and those of the other from there on are the encoding.
+        """
+        done, ids, ends = [], parts[0], np.cumsum(self.sizes[parts[0]])
+        for own, start in zip(parts[1:], starts[1:]):
+            own_ends = start + np.cumsum(self.sizes[own])
+            _, left, right = np.intersect1d(ends << 32 | ids, own_ends << 32 | own, return_indices=True)
+            if not len(left):
+                return None
+            done.append(ids[: left[0]])
+            ids, ends = own[right[0] :], own_ends[right[0] :]
+        return np.concatenate([*done, ids])
+
+    def merged(self, unit: str) -> np.ndarray:
+        """Merge a unit whose windows never agree. It repeats a pattern, so few rounds over it are enough."""
+        known = {p: (s, i) for i, (p, s, ok) in enumerate(zip(self.table.pieces, self.table.scores, self.table.normal)) if ok}
+        parts, nothing = list(unit), (-np.inf, -1)
+        while True:
+            pairs = [known.get(a + b, nothing)[0] for a, b in zip(parts, parts[1:])]
+            best = max(pairs, default=-np.inf)
+            if best == -np.inf:
+                break
+            merged, i = [], 0
+            while i < len(parts):
+                take = i < len(pairs) and pairs[i] == best
+                merged.append(parts[i] + parts[i + 1] if take else parts[i])
+                i += 1 + take
+            parts = merged
+        spelled = [[known[p][1]] if p in known else [self.table.bytes_from + x for x in p.encode()] for p in parts]
+        return np.array([i for ids in spelled for i in ids], np.int32)
+
+
+def _chunked(batches):
+    """(chunk, rows) for the rows of a task, where every chunk holds about `CHUNK_BYTES` of text."""
+    from pyspark import TaskContext
+
+    first, before = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        chunks = (before + np.cumsum(sizes)) // CHUNK_BYTES
+        before += int(sizes.sum())
+        for chunk in np.unique(chunks).tolist():
+            start, end = np.searchsorted(chunks, [chunk, chunk + 1]).tolist()
+            yield first + chunk, batch.slice(start, end - start)
+
+
 def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The `keep` columns, the text and `ids`, the piece ids of each text."""
-    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
-    chunks = size // CHUNK_BYTES + 1
-    read = docs.select(F.struct(*keep).alias("row"), "text").withColumn("chunk", F.pmod(F.xxhash64("row", "text"), F.lit(chunks)).cast("int"))
-    marked = F.when(F.length("text") > 0, F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)))
-    units = read.select("chunk", F.explode(F.array_distinct(F.regexp_extract_all(marked, F.lit(UNIT), F.lit(0)))).alias("unit")).distinct()
-    encoded = units.join(encode_units(units.select("unit").distinct(), table), "unit").select(F.col("chunk").alias("unit_chunk"), "unit", "ids")
-
-    def look_up(texts: pa.Table, own: pa.Table) -> pa.Table:
-        import re
-
-        flat = own.column("ids").combine_chunks()
-        data = flat.flatten().to_numpy(zero_copy_only=False).astype("<i4").tobytes()
-        ends = np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False)).tolist() if len(flat) else []
-        ids = {u: data[4 * a : 4 * b] for u, a, b in zip(own.column("unit").to_pylist(), [0, *ends], ends)}
-        cut = re.compile(UNIT).findall
-        out = []
-        for text in texts.column("text"):
-            text = text.as_py()
-            out.append(None if text is None else np.frombuffer(
-                b"".join(map(ids.__getitem__, cut(SPACE + text.replace(" ", SPACE)))) if text else b"", "<i4"))
-        return pa.table([texts.column("row"), texts.column("text"), pa.array(out, pa.list_(pa.int32()))], ["row", "text", "ids"])
+    """The `keep` columns, the text and `ids`, the piece ids of each text.
 
+    `docs` is read twice and must give its rows in the same order both times, as stored
+    tables do; a difference ends the run with an error.
+    """
+    read = docs.select(F.struct(*keep).alias("row"), "text")
+
+    def list_units(batches):
+        def rows(chunk, units):
+            units = list(units)
+            for i in range(0, len(units), 50_000):
+                part = units[i : i + 50_000]
+                yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(part)), pa.array(part)], ["chunk", "unit"])
+
+        last, seen = None, set()
+        for chunk, own in _chunked(batches):
+            if chunk != last:
+                yield from rows(last, seen)
+                last, seen = chunk, set()
+            for text in own.column("text"):
+                seen.update(_cut(text.as_py()))
+            if table_kind == "bpe":
+                for unit in [u for u in seen if len(u) > STEP + OVERLAP]:
+                    seen.remove(unit)
+                    seen.update(_windows(unit))
+        yield from rows(last, seen)
+
+    def pack(batches):
+        for chunk, own in _chunked(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(own)
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "block"])
+
+    table_kind, shared = table.kind, docs.sparkSession.sparkContext.broadcast(table)
+    # Both uses of `wanted` read the same shuffle: to encode each unit once, and to send it to the chunks that hold it.
+    wanted = read.select("text").mapInArrow(list_units, "chunk long, unit string").repartition("unit")
+    encoded = encode_units(wanted.groupBy("unit").agg(F.min("chunk").alias("chunk")).select("unit"), table)
+    answers = wanted.join(encoded, "unit").select(F.col("chunk").alias("to"), "unit", "ids")
+
+    def look_up(blocks: pa.Table, own: pa.Table) -> pa.Table:
+        ids = own.column("ids").combine_chunks()
+        flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<i4"), np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+        known = {u: flat[a:b] for u, a, b in zip(own.column("unit").to_pylist(), [0, *ends], ends)}
+        spell = _Speller(shared.value, known)
+
+        class Spelled(dict):
+            def __missing__(self, unit):
+                self[unit] = found = spell(unit)
+                return found
+
+        spelled, out = Spelled(), []
+        for block in blocks.column("block"):
+            for batch in pa.ipc.open_stream(block.as_buffer()):
+                found = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _cut(t))), "<i4") for t in batch.column("text").to_pylist()]
+                out.append(pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(found, pa.list_(pa.int32()))], ["row", "text", "ids"]))
+        return pa.Table.from_batches(out)
+
+    blocks = read.mapInArrow(pack, "chunk long, block binary")
     kind = read.schema["row"].dataType.simpleString()
-    rows = read.groupBy("chunk").cogroup(encoded.groupBy("unit_chunk")).applyInArrow(look_up, f"row {kind}, text string, ids array<int>")
+    rows = blocks.groupBy("chunk").cogroup(answers.groupBy("to")).applyInArrow(look_up, f"row {kind}, text string, ids array<int>")
     return rows.select("row.*", "text", "ids")
 
 
