@@ -92,9 +92,8 @@ def test_very_long_words_are_encoded_like_the_library_does(spark):
 def test_patterns_whose_windows_never_agree_are_merged_whole():
     scores = {"a": 0.0, "b": 0.0, "ab": 9.0, "abab": 8.0}
     table = pieces.PieceTable(list(scores), list(scores.values()), [True] * 4, 100, "bpe")
-    spell = pieces._Speller(table, {})
-    assert spell.stitched([np.array([3, 3]), np.array([3, 3])], [0, 2]) is None
-    assert spell.merged("ab" * 5 + "c").tolist() == [3, 3, 2, 100 + ord("c")]
+    assert pieces.stitched([["abab"] * 76, ["b", *["abab"] * 40]]) is None
+    assert pieces._Speller(table).merged("ab" * 5 + "c") == ["abab", "abab", "ab", "c"]
 
 
 def test_unigram_units_take_the_best_path(spark):
@@ -108,8 +107,8 @@ def test_unigram_units_take_the_best_path(spark):
 
     units = ["a", "abab", "babab", "bbaab"]
     for r in pieces.encode_units(spark.createDataFrame([(u,) for u in units], "unit string"), table).collect():
-        assert "".join(table.pieces[i] for i in r.ids) == r.unit
-        assert abs(sum(table.scores[i] for i in r.ids) - best(r.unit)) < 1e-9
+        found = r.pieces.split("\n")
+        assert "".join(found) == r.unit and abs(sum(scores[p] for p in found) - best(r.unit)) < 1e-9
 
 
 def test_neighbours_reach_the_recall(spark):

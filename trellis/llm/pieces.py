@@ -22,7 +22,9 @@ rows and ids are encoded row by row. Columns that `keep` does not name are dropp
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,9 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}\\n]+|\\n|{SPACE}+")
 #: Characters from one window of a long unit to the next, and how far windows overlap.
 #: Repeated patterns start anew in every window; most pattern lengths divide the step, so their pieces still meet.
 STEP, OVERLAP = 240, 64
+#: Units that every task holds, at most, and the number of texts they are picked from.
+FREQUENT = 1 << 18
+FIRST_DOCS = 20_000
 
 
 @dataclass(frozen=True)
@@ -111,36 +116,38 @@ def _best_path(edges: Column, size: Column, unknown: float) -> Column:
 
 
 def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
-    """Adds `ids` to distinct rows with a `unit` column."""
-    keys = units.columns
+    """Adds `pieces`, joined by line breaks, to distinct rows with a `unit` column; other columns are kept.
+
+    A unit without a piece to its characters is cut into single ones.
+    """
+    others = [c for c in units.columns if c != "unit"]
     sized = units.withColumn("size", F.length("unit"))
-    spans = sized.select("*", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("start")).select(
-        "*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("size"), F.col("start") + table.longest))).alias("end")
-    )
-    pieces = table.frame(units.sparkSession)
+    # Merging starts from single characters, so only longer pieces are edges there.
+    least = 2 if table.kind == "bpe" else 1
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - least, F.lit(0)))).alias("start")
+    # The first span of a unit is kept even without a piece, and carries the other columns.
+    first = F.when(F.col("start") == 0, 1).otherwise(F.col("start") + least)
+    spans = sized.select("*", starts).select(
+        "unit", "start", F.when(F.col("start") == 0, F.struct(*others) if others else F.lit(True)).alias("own"),
+        F.explode(F.sequence(first, F.least(F.col("size"), F.col("start") + table.longest))).alias("end"),
+    ).withColumn("own", F.when(F.col("end") == 1, F.col("own")))
     # The piece table has the size of a vocabulary, so every task can hold it.
     found = spans.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))).join(
-        F.broadcast(pieces), "piece", "left"
+        F.broadcast(table.frame(units.sparkSession)), "piece", "left"
+    )
+    is_edge = F.col("id").isNotNull() & (F.col("end") - F.col("start") >= least)
+    edge = F.when(is_edge, F.struct("start", "end", "score"))
+    lattice = found.where(is_edge | F.col("own").isNotNull()).groupBy("unit").agg(
+        F.collect_list(edge).alias("edges"), F.first("own", ignorenulls=True).alias("own")
     )
-    edge = F.when(F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))
-    # Only edges are grouped; the first character stands for units that have none.
-    edges = found.where(F.col("id").isNotNull() | (F.col("end") == 1))
-    lattice = edges.groupBy(*keys).agg(F.collect_list(edge).alias("edges")).withColumn("size", F.length("unit"))
     worst = min((s for s, ok in zip(table.scores, table.normal) if ok), default=0.0)
-    path = _merged(F.col("edges"), F.col("size")) if table.kind == "bpe" else _best_path(F.col("edges"), F.col("size"), worst - 10)
-    cut = lattice.withColumn("cuts", path)
-
-    def spelled(start: Column, end: Column) -> Column:
-        codes = F.hex(F.encode(F.substring(F.col("unit"), start + 1, end - start), "UTF-8"))
-        in_bytes = F.transform(
-            F.sequence(F.lit(0), (F.length(codes) / 2 - 1).cast("int")),
-            lambda k: (F.conv(F.substring(codes, (2 * k + 1).cast("int"), F.lit(2)), 16, 10).cast("int") + table.bytes_from),
-        )
-        known = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end))
-        return F.when(F.size(known) > 0, F.transform(known, lambda e: e["id"])).otherwise(in_bytes)
-
-    steps = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), lambda i: spelled(F.get("cuts", i - 1), F.get("cuts", i)))
-    return cut.select(*keys, F.flatten(steps).alias("ids"))
+    size = F.length("unit")
+    path = _merged(F.col("edges"), size) if table.kind == "bpe" else _best_path(F.col("edges"), size, worst - 10)
+    cuts = lattice.select("unit", "own", path.alias("cuts"))
+    pieces = F.zip_with(
+        F.slice("cuts", 1, F.size("cuts") - 1), F.slice("cuts", 2, F.size("cuts") - 1), lambda a, b: F.substring(F.col("unit"), a + 1, b - a)
+    )
+    return cuts.select("unit", *[F.col("own")[c].alias(c) for c in others], F.array_join(pieces, "\n").alias("pieces"))
 
 
 def _cut(text: str | None) -> list[str]:
@@ -153,55 +160,62 @@ def _windows(unit: str) -> list[str]:
     return [unit[i : i + STEP + OVERLAP] for i in range(0, max(1, len(unit) - OVERLAP), STEP)]
 
 
-class _Speller:
-    """Ids of units, put together from those of their windows."""
-
-    def __init__(self, table: PieceTable, ids: dict[str, np.ndarray]):
-        self.table, self.ids = table, ids
-        self.sizes = np.array([1 if table.bytes_from <= i < table.bytes_from + 256 else len(p.encode()) for i, p in enumerate(table.pieces)])
-
-    def __call__(self, unit: str) -> bytes:
-        windows = _windows(unit)
-        if len(windows) == 1:
-            return self.ids[unit].tobytes()
-        starts = [0, *np.cumsum([len(w[:STEP].encode()) for w in windows])[:-1].tolist()]
-        found = self.stitched([self.ids[w] for w in windows], starts)
-        return (self.merged(unit) if found is None else found).tobytes()
-
-    def stitched(self, parts: list[np.ndarray], starts: list[int]) -> np.ndarray | None:
-        """One sequence of ids from those of overlapping windows; None if two windows hold no common piece.
-
-        Whether two neighbouring pieces stay apart does not depend on the text around
-        them. So where two windows hold the same piece at the same place, the pieces of one up
-        to there and those of the other from there on are the encoding.
-        """
-        done, ids, ends = [], parts[0], np.cumsum(self.sizes[parts[0]])
-        for own, start in zip(parts[1:], starts[1:]):
-            own_ends = start + np.cumsum(self.sizes[own])
-            _, left, right = np.intersect1d(ends << 32 | ids, own_ends << 32 | own, return_indices=True)
-            if not len(left):
-                return None
-            done.append(ids[: left[0]])
-            ids, ends = own[right[0] :], own_ends[right[0] :]
-        return np.concatenate([*done, ids])
+class _Speller(dict):
+    """Ids of units as bytes, made when first asked for from the pieces of the units or their windows."""
+
+    def __init__(self, table: PieceTable, *known: dict[str, str]):
+        super().__init__()
+        self.table, self.known = table, known
+        self.ids = {p: np.array([i], "<i4").tobytes() for i, (p, ok) in enumerate(zip(table.pieces, table.normal)) if ok}
+
+    def __missing__(self, unit: str) -> bytes:
+        windows = _windows(unit) if self.table.kind == "bpe" else [unit]
+        pieces = self.pieces(unit) if len(windows) == 1 else stitched([self.pieces(w) for w in windows]) or self.merged(unit)
+        self[unit] = found = b"".join([self.ids.get(p) or self.in_bytes(p) for p in pieces])
+        return found
 
-    def merged(self, unit: str) -> np.ndarray:
+    def pieces(self, unit: str) -> list[str]:
+        return next(k[unit] for k in self.known if unit in k).split("\n") if unit != "\n" else [unit]
+
+    def in_bytes(self, piece: str) -> bytes:
+        return (np.frombuffer(piece.encode(), np.uint8).astype("<i4") + self.table.bytes_from).tobytes()
+
+    def merged(self, unit: str) -> list[str]:
         """Merge a unit whose windows never agree. It repeats a pattern, so few rounds over it are enough."""
-        known = {p: (s, i) for i, (p, s, ok) in enumerate(zip(self.table.pieces, self.table.scores, self.table.normal)) if ok}
-        parts, nothing = list(unit), (-np.inf, -1)
+        scores = {p: s for p, s, ok in zip(self.table.pieces, self.table.scores, self.table.normal) if ok}
+        parts = list(unit)
         while True:
-            pairs = [known.get(a + b, nothing)[0] for a, b in zip(parts, parts[1:])]
+            pairs = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
             best = max(pairs, default=-np.inf)
             if best == -np.inf:
-                break
+                return parts
             merged, i = [], 0
             while i < len(parts):
                 take = i < len(pairs) and pairs[i] == best
                 merged.append(parts[i] + parts[i + 1] if take else parts[i])
                 i += 1 + take
             parts = merged
-        spelled = [[known[p][1]] if p in known else [self.table.bytes_from + x for x in p.encode()] for p in parts]
-        return np.array([i for ids in spelled for i in ids], np.int32)
+
+
+def stitched(windows: list[list[str]]) -> list[str] | None:
+    """The pieces of a long unit from those of its overlapping windows; None if two of them hold no common piece.
+
+    Whether two neighbouring pieces stay apart does not depend on the text around them. So
+    where two windows hold the same piece at the same place, the pieces of one up to there and
+    those of the other from there on are the encoding.
+    """
+    done, last = [], {}
+    for k, pieces in enumerate(windows):
+        places = [(start, p) for start, p in zip(accumulate(map(len, pieces), initial=k * STEP), pieces)]
+        if k:
+            shared = next((i for i, place in enumerate(places) if place in last), None)
+            if shared is None:
+                return None
+            del done[last[places[shared]] :]
+            places = places[shared:]
+        last = {place: len(done) + i for i, place in enumerate(places)}
+        done += [p for _, p in places]
+    return done
 
 
 def _chunked(batches):
@@ -218,6 +232,26 @@ def _chunked(batches):
             yield first + chunk, batch.slice(start, end - start)
 
 
+def frequent_units(docs: DataFrame, table: PieceTable) -> dict[str, str]:
+    """Pieces of up to `FREQUENT` units that are common in the first `FIRST_DOCS` texts.
+
+    Every task holds them, so that fewer units are sent around. Any choice gives the same ids.
+    """
+
+    def count(batches):
+        total = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                total.update(u for u in _cut(text) if len(u) <= STEP)
+        common = total.most_common(FREQUENT)
+        yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in common], pa.string()), pa.array([n for _, n in common], pa.int64())], ["unit", "n"])
+
+    counts = docs.select("text").limit(FIRST_DOCS).mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
+    common = counts.orderBy(F.desc("n"), "unit").limit(FREQUENT).select("unit")
+    found = encode_units(common.repartition("unit"), table).toPandas()
+    return dict(zip(found["unit"], found["pieces"]))
+
+
 def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The `keep` columns, the text and `ids`, the piece ids of each text.
 
@@ -225,10 +259,16 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     tables do; a difference ends the run with an error.
     """
     read = docs.select(F.struct(*keep).alias("row"), "text")
+    shared = docs.sparkSession.sparkContext.broadcast((table, frequent_units(docs, table)))
 
     def list_units(batches):
-        def rows(chunk, units):
-            units = list(units)
+        table, frequent = shared.value
+
+        def rows(chunk, seen):
+            for unit in [u for u in seen if len(u) > STEP + OVERLAP] if table.kind == "bpe" else []:
+                seen.remove(unit)
+                seen.update(_windows(unit))
+            units = list(seen - frequent.keys())
             for i in range(0, len(units), 50_000):
                 part = units[i : i + 50_000]
                 yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(part)), pa.array(part)], ["chunk", "unit"])
@@ -238,43 +278,31 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
             if chunk != last:
                 yield from rows(last, seen)
                 last, seen = chunk, set()
-            for text in own.column("text"):
-                seen.update(_cut(text.as_py()))
-            if table_kind == "bpe":
-                for unit in [u for u in seen if len(u) > STEP + OVERLAP]:
-                    seen.remove(unit)
-                    seen.update(_windows(unit))
+            for text in own.column("text").to_pylist():
+                seen.update(_cut(text))
         yield from rows(last, seen)
 
     def pack(batches):
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
         for chunk, own in _chunked(batches):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, own.schema, options=options) as out:
                 out.write_batch(own)
             yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "block"])
 
-    table_kind, shared = table.kind, docs.sparkSession.sparkContext.broadcast(table)
-    # Both uses of `wanted` read the same shuffle: to encode each unit once, and to send it to the chunks that hold it.
     wanted = read.select("text").mapInArrow(list_units, "chunk long, unit string").repartition("unit")
-    encoded = encode_units(wanted.groupBy("unit").agg(F.min("chunk").alias("chunk")).select("unit"), table)
-    answers = wanted.join(encoded, "unit").select(F.col("chunk").alias("to"), "unit", "ids")
+    # A unit has one entry per chunk that holds it, however often it stands there.
+    encoded = encode_units(wanted.groupBy("unit").agg(F.collect_list("chunk").alias("chunks")), table)
+    answers = encoded.select(F.explode("chunks").alias("to"), "pieces")
 
     def look_up(blocks: pa.Table, own: pa.Table) -> pa.Table:
-        ids = own.column("ids").combine_chunks()
-        flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<i4"), np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)).tolist()
-        known = {u: flat[a:b] for u, a, b in zip(own.column("unit").to_pylist(), [0, *ends], ends)}
-        spell = _Speller(shared.value, known)
-
-        class Spelled(dict):
-            def __missing__(self, unit):
-                self[unit] = found = spell(unit)
-                return found
-
-        spelled, out = Spelled(), []
+        table, frequent = shared.value
+        spelled = _Speller(table, {p.replace("\n", ""): p for p in own.column("pieces").to_pylist()}, frequent)
+        out = []
         for block in blocks.column("block"):
             for batch in pa.ipc.open_stream(block.as_buffer()):
-                found = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _cut(t))), "<i4") for t in batch.column("text").to_pylist()]
-                out.append(pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(found, pa.list_(pa.int32()))], ["row", "text", "ids"]))
+                ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _cut(t))), "<i4") for t in batch.column("text").to_pylist()]
+                out.append(pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(ids, pa.list_(pa.int32()))], ["row", "text", "ids"]))
         return pa.Table.from_batches(out)
 
     blocks = read.mapInArrow(pack, "chunk long, block binary")
