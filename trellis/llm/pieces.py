@@ -27,7 +27,6 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,12 +35,14 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Text bytes of the documents that look their units up together.
 CHUNK_BYTES = 48 << 20
+#: Documents of a chunk that are sent and encoded at a time.
+BLOCK_ROWS = 1000
 UNIT = re.compile(f"{SPACE}*[^{SPACE}\\n]+|\\n|{SPACE}+")
 #: Characters from one window of a long unit to the next, and how far windows overlap.
 #: Repeated patterns start anew in every window; most pattern lengths divide the step, so their pieces still meet.
 STEP, OVERLAP = 240, 64
 #: Units that every task holds, at most, and the number of texts they are picked from.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 FIRST_DOCS = 20_000
 
 
@@ -285,30 +286,37 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     def pack(batches):
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
         for chunk, own in _chunked(batches):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, own.schema, options=options) as out:
-                out.write_batch(own)
-            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "block"])
+            for i in range(0, own.num_rows, BLOCK_ROWS):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, own.schema, options=options) as out:
+                    out.write_batch(own.slice(i, BLOCK_ROWS))
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "block"])
 
     wanted = read.select("text").mapInArrow(list_units, "chunk long, unit string").repartition("unit")
     # A unit has one entry per chunk that holds it, however often it stands there.
     encoded = encode_units(wanted.groupBy("unit").agg(F.collect_list("chunk").alias("chunks")), table)
-    answers = encoded.select(F.explode("chunks").alias("to"), "pieces")
+    answers = encoded.select(F.explode("chunks").alias("chunk"), "pieces", F.lit(None).cast("binary").alias("block"))
+    blocks = read.mapInArrow(pack, "chunk long, block binary").select("chunk", F.lit(None).cast("string").alias("pieces"), "block")
 
-    def look_up(blocks: pa.Table, own: pa.Table) -> pa.Table:
+    def look_up(batches):
+        """Reads the units of a chunk and then its texts, block by block."""
         table, frequent = shared.value
-        spelled = _Speller(table, {p.replace("\n", ""): p for p in own.column("pieces").to_pylist()}, frequent)
-        out = []
-        for block in blocks.column("block"):
-            for batch in pa.ipc.open_stream(block.as_buffer()):
-                ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _cut(t))), "<i4") for t in batch.column("text").to_pylist()]
-                out.append(pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(ids, pa.list_(pa.int32()))], ["row", "text", "ids"]))
-        return pa.Table.from_batches(out)
-
-    blocks = read.mapInArrow(pack, "chunk long, block binary")
+        last, known, spelled = None, {}, None
+        for batch in batches:
+            for chunk, pieces, block in zip(batch.column("chunk").to_pylist(), batch.column("pieces").to_pylist(), batch.column("block")):
+                if chunk != last:
+                    last, known = chunk, {}
+                    spelled = _Speller(table, known, frequent)
+                if pieces is not None:
+                    known[pieces.replace("\n", "")] = pieces
+                    continue
+                for own in pa.ipc.open_stream(block.as_buffer()):
+                    ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _cut(t))), "<i4") for t in own.column("text").to_pylist()]
+                    yield pa.RecordBatch.from_arrays([own.column("row"), own.column("text"), pa.array(ids, pa.list_(pa.int32()))], ["row", "text", "ids"])
+
     kind = read.schema["row"].dataType.simpleString()
-    rows = blocks.groupBy("chunk").cogroup(answers.groupBy("to")).applyInArrow(look_up, f"row {kind}, text string, ids array<int>")
-    return rows.select("row.*", "text", "ids")
+    together = answers.unionByName(blocks).repartition("chunk").sortWithinPartitions("chunk", F.col("block").isNotNull())
+    return together.mapInArrow(look_up, f"row {kind}, text string, ids array<int>").select("row.*", "text", "ids")
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
@@ -318,9 +326,10 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
         [bytes([i - first]) if first <= i < first + 256 else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
     )
 
-    @F.pandas_udf("string")
-    def text_of(ids: pd.Series) -> pd.Series:
-        known = spelled.value
-        return ids.map(lambda x: None if x is None else b"".join([known[i] for i in x.tolist()])[1:].decode("utf-8", "replace"))
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        known = spelled.value.__getitem__
+        texts = (None if x is None else b"".join(map(known, x.as_py()))[1:].decode("utf-8", "replace") for x in ids)
+        return pa.array(texts, pa.string())
 
     return encoded.withColumn("decoded", text_of("ids"))
