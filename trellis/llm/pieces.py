@@ -41,9 +41,9 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}\\n]+|\\n|{SPACE}+")
 #: Characters from one window of a long unit to the next, and how far windows overlap.
 #: Repeated patterns start anew in every window; most pattern lengths divide the step, so their pieces still meet.
 STEP, OVERLAP = 240, 64
-#: Units that every task holds, at most, and the number of texts they are picked from.
+#: Units that every task holds, at most, and how many each task counts to find them.
 FREQUENT = 1 << 17
-FIRST_DOCS = 20_000
+FIRST_UNITS = 200_000
 
 
 @dataclass(frozen=True)
@@ -176,7 +176,12 @@ class _Speller(dict):
         return found
 
     def pieces(self, unit: str) -> list[str]:
-        return next(k[unit] for k in self.known if unit in k).split("\n") if unit != "\n" else [unit]
+        if unit == "\n":
+            return [unit]
+        for known in self.known:
+            if unit in known:
+                return known[unit].split("\n")
+        raise KeyError(f"The texts changed between two reads; store them first. New word: {unit[:50]!r}")
 
     def in_bytes(self, piece: str) -> bytes:
         return (np.frombuffer(piece.encode(), np.uint8).astype("<i4") + self.table.bytes_from).tobytes()
@@ -221,10 +226,11 @@ def stitched(windows: list[list[str]]) -> list[str] | None:
 
 def _chunked(batches):
     """(chunk, rows) for the rows of a task, where every chunk holds about `CHUNK_BYTES` of text."""
-    from pyspark import TaskContext
-
-    first, before = TaskContext.get().partitionId() << 32, 0
+    before = 0
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        first = batch.column("part")[0].as_py() << 32
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         chunks = (before + np.cumsum(sizes)) // CHUNK_BYTES
         before += int(sizes.sum())
@@ -234,20 +240,26 @@ def _chunked(batches):
 
 
 def frequent_units(docs: DataFrame, table: PieceTable) -> dict[str, str]:
-    """Pieces of up to `FREQUENT` units that are common in the first `FIRST_DOCS` texts.
+    """Pieces of up to `FREQUENT` units that are common in the first texts of every task.
 
-    Every task holds them, so that fewer units are sent around. Any choice gives the same ids.
+    Every task of the encoding holds them, so that fewer units are sent around. Any choice gives the same ids.
     """
 
     def count(batches):
-        total = Counter()
+        total, size = Counter(), 0
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                total.update(u for u in _cut(text) if len(u) <= STEP)
-        common = total.most_common(FREQUENT)
+            for text in batch.column("text"):
+                units = _cut(text.as_py())
+                total.update(u for u in units if len(u) <= STEP)
+                size += len(units)
+                if size > FIRST_UNITS:
+                    break
+            if size > FIRST_UNITS:
+                break
+        common = total.most_common(FREQUENT // 4)
         yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in common], pa.string()), pa.array([n for _, n in common], pa.int64())], ["unit", "n"])
 
-    counts = docs.select("text").limit(FIRST_DOCS).mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
     common = counts.orderBy(F.desc("n"), "unit").limit(FREQUENT).select("unit")
     found = encode_units(common.repartition("unit"), table).toPandas()
     return dict(zip(found["unit"], found["pieces"]))
@@ -259,7 +271,8 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     `docs` is read twice and must give its rows in the same order both times, as stored
     tables do; a difference ends the run with an error.
     """
-    read = docs.select(F.struct(*keep).alias("row"), "text")
+    # The number of a row's partition in `docs`, whatever the plan around it.
+    read = docs.select(F.spark_partition_id().alias("part"), F.struct(*keep).alias("row"), "text")
     shared = docs.sparkSession.sparkContext.broadcast((table, frequent_units(docs, table)))
 
     def list_units(batches):
@@ -292,7 +305,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
                     out.write_batch(own.slice(i, BLOCK_ROWS))
                 yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "block"])
 
-    wanted = read.select("text").mapInArrow(list_units, "chunk long, unit string").repartition("unit")
+    wanted = read.select("part", "text").mapInArrow(list_units, "chunk long, unit string").repartition("unit")
     # A unit has one entry per chunk that holds it, however often it stands there.
     encoded = encode_units(wanted.groupBy("unit").agg(F.collect_list("chunk").alias("chunks")), table)
     answers = encoded.select(F.explode("chunks").alias("chunk"), "pieces", F.lit(None).cast("binary").alias("block"))
@@ -329,7 +342,7 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
         known = spelled.value.__getitem__
-        texts = (None if x is None else b"".join(map(known, x.as_py()))[1:].decode("utf-8", "replace") for x in ids)
+        texts = (b"".join(map(known, x.as_py()))[1:].decode("utf-8", "replace") if x.is_valid else None for x in ids)
         return pa.array(texts, pa.string())
 
     return encoded.withColumn("decoded", text_of("ids"))
