@@ -17,7 +17,7 @@ from trellis.operators import validation
 from trellis.plans import loads
 from trellis.plans.sync import STEPS, CatalogSync, SyncInputs
 from trellis.settings import DEFAULT_LOAD_TS, LoadParams
-from trellis.sources import schemas
+from trellis.sources import csv_files, schemas
 from trellis.sources.store import StopRequested, TableStore
 from trellis.sources.tables import Targets, conform, read_extracts, read_named, read_targets
 from trellis.workspace import new_run_folder
@@ -26,12 +26,16 @@ from trellis.workspace import new_run_folder
 def sync_inputs(spark: SparkSession, location: str, store: TableStore | None = None) -> SyncInputs:
     """The extracts of a location, and its targets or those that earlier loads published in `store`."""
     pia, enseignement = read_extracts(spark, location)
-    targets = read_targets(spark, location)
+    return SyncInputs(pia=pia, enseignement=enseignement, targets=current_targets(spark, location, store))
+
+
+def current_targets(spark: SparkSession, location: str, store: TableStore | None = None) -> Targets:
+    """The targets of a location, or those that earlier loads published in `store`."""
     published = store.published() if store else {}
     current = {
         name: conform(spark.read.parquet(published[name]), schemas.TARGETS[name]) for name in STEPS if name in published
     }
-    return SyncInputs(pia=pia, enseignement=enseignement, targets=replace(targets, **current))
+    return replace(read_targets(spark, location), **current)
 
 
 def _run(spark: SparkSession, location: str, steps: tuple[str, ...], label: str) -> CatalogSync:
@@ -120,11 +124,27 @@ def orphan_targets_after_load(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _load_store(spark: SparkSession, output: str | None, run_id: str | None) -> tuple[TableStore, str]:
+    """Where a load writes, and its run id.
+
+    Calling again with the id of a finished run would return its old report and load
+    nothing, so that is refused.
+    """
+    if output is None:
+        return TableStore(spark, new_run_folder(spark, "sync")), run_id or "run"
+    if run_id is None:
+        raise ValueError("a load into a lasting folder needs a run_id of its own")
+    store = TableStore(spark, output)
+    if store.commit_of(run_id) is not None:
+        raise ValueError(f"run {run_id!r} is already published in {output}; give the next load its own run_id")
+    return store, run_id
+
+
 def sync_catalog(
     spark: SparkSession,
     location: str,
     output: str | None = None,
-    run_id: str = "run",
+    run_id: str | None = None,
     params: LoadParams = LoadParams(),
     load_ts: datetime = DEFAULT_LOAD_TS,
     stop_after: str | None = None,
@@ -135,11 +155,62 @@ def sync_catalog(
     published there. Give every load its own `run_id`; calling again with the id
     of a run that stopped finishes that run.
     """
-    store = TableStore(spark, output or new_run_folder(spark, "sync"))
+    store, run_id = _load_store(spark, output, run_id)
     sync = CatalogSync(spark, store, run_id, params, load_ts)
     return sync.run(sync_inputs(spark, location, store), stop_after=stop_after).report(spark)
 
 
+def sync_csv_files(
+    spark: SparkSession,
+    pia_files: str,
+    enseignement_files: str,
+    targets: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    params: LoadParams = LoadParams(),
+    load_ts: datetime = DEFAULT_LOAD_TS,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """The whole load from the two delivered CSV extracts; one row per target with its outcome counts.
+
+    `targets` is the location of the five target tables; `output` and `run_id` work as in
+    `sync_catalog`. The files are parsed once per run. A record that ends before a required
+    field is set aside as 'missing_field'.
+    """
+    store, run_id = _load_store(spark, output, run_id)
+    sync = CatalogSync(spark, store, run_id, params, load_ts)
+    received = {}
+    for table, files in (("pia_csv", pia_files), ("enseignement_csv", enseignement_files)):
+        schema = schemas.EXTRACTS[table]
+        done = sync.log.finished(f"_{table}")
+        if done is None:
+            records = csv_files.read_records(spark, files, [c for c in schema.names if c != "line_no"])
+            done = {"path": f"{sync.folder}/received/{table}"}
+            records.withColumnRenamed("ordinal", "line_no").write.mode("overwrite").parquet(done["path"])
+            sync.log.finish(f"_{table}", done)
+        received[table] = conform(spark.read.parquet(done["path"]), schema)
+    inputs = SyncInputs(received["pia_csv"], received["enseignement_csv"], current_targets(spark, targets, store))
+    return sync.run(inputs, stop_after=stop_after).report(spark)
+
+
+def repair_target_links(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The action-teaching bridge with missing ids found again and repeated links merged.
+
+    The new bridge is published in `output`; links that cannot be repaired are written beside it.
+    """
+    store = TableStore(spark, output or new_run_folder(spark, "repair-links"))
+    targets = current_targets(spark, location, store)
+    version = f"repair-{store.last_commit() + 1}"
+    found = store.write_snapshot(
+        loads.find_link_ends(targets.cible_action_enseignement, targets.cible_action, targets.cible_enseignement), "link_ends", version
+    )
+    found = spark.read.parquet(found)
+    store.write_snapshot(loads.broken_links(found), "unrepaired_links", version)
+    path = store.write_snapshot(loads.repaired_links(found), "cible_action_enseignement", version)
+    store.publish({"cible_action_enseignement": path}, version)
+    return conform(spark.read.parquet(path), schemas.CIBLE_ACTION_ENSEIGNEMENT)
+
+
 def resume_sync_after_stop(spark: SparkSession, location: str, stop_after: str = "cible_action") -> DataFrame:
     """Stop a load after one step, restart it, and count the rows of each final target."""
     store = TableStore(spark, new_run_folder(spark, "resume-sync"))

@@ -305,6 +305,40 @@ def load_action_enseignement(target: DataFrame, resolved: DataFrame) -> DataFram
     return merge(target, ok, LINK_SPEC)
 
 
+def _found_ends(links: DataFrame, rows: DataFrame, id_column: str, key: str, link_id: str, end: str) -> DataFrame:
+    """Adds `<end>_id` and `<end>_key` of the target row a link means: the one with its id, else the only one with its key."""
+    by_id = rows.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias(link_id)).agg(
+        F.struct(F.first(id_column).alias("id"), F.min(key).alias("key")).alias("_by_id")
+    )
+    by_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.struct(F.min(id_column).alias("id"), F.min(key).alias("key")).alias("_by_key")
+    ).where("_n = 1").drop("_n")
+    end_row = F.coalesce("_by_id", "_by_key")
+    return links.join(by_id, link_id, "left").join(by_key, key, "left").select(
+        *links.columns, end_row["id"].alias(f"{end}_id"), end_row["key"].alias(f"{end}_key")
+    )
+
+
+def find_link_ends(links: DataFrame, actions: DataFrame, teachings: DataFrame) -> DataFrame:
+    """Bridge rows with the id and the present key of the action and the teaching they mean, NULL if not found."""
+    found = _found_ends(links, actions, "id", "cod_ref_com_acn", "cod_acn", "acn")
+    return _found_ends(found, teachings, "cod_ens", "cod_ref_com_ens", "cod_ens", "ens")
+
+
+def broken_links(found: DataFrame) -> DataFrame:
+    """The bridge rows whose action or teaching was not found, as they are."""
+    return found.where(F.col("acn_id").isNull() | F.col("ens_id").isNull()).select(*LINK_SPEC.columns)
+
+
+def repaired_links(found: DataFrame) -> DataFrame:
+    """One row per pair of an action and a teaching that were found, with their present keys, and the broken links."""
+    whole = found.where(F.col("acn_id").isNotNull() & F.col("ens_id").isNotNull()).select(
+        F.col("acn_id").alias("cod_acn"), F.col("ens_id").alias("cod_ens"),
+        F.col("acn_key").alias("cod_ref_com_acn"), F.col("ens_key").alias("cod_ref_com_ens"),
+    )
+    return whole.distinct().unionByName(broken_links(found))
+
+
 # ---------------------------------------------------------------- previews and reports
 
 

@@ -91,6 +91,8 @@ class CatalogSync:
         recorded = self.log.start({"load_ts": as_utc(load_ts).isoformat(), "params": asdict(params)})
         self.load_ts = datetime.fromisoformat(recorded["load_ts"])
         self.params = LoadParams(**recorded["params"])
+        if self.params != params:
+            raise ValueError(f"run {run_id!r} was started with {self.params}; give a load with other parameters its own run id")
 
     def _snapshot(self, table: str) -> DataFrame:
         return conform(self.spark.read.parquet(self.store.snapshot_path(table, self.run_id)),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -82,6 +83,33 @@ def read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: boo
     return with_file_ordinal(tagged, columns)
 
 
+def read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read CSV files like `read_csv`, but keep a record's missing end apart from empty fields.
+
+    A field beyond the end of a short record is NULL, an empty one is ''. Spark gives
+    NULL for both; it also hands over the text of every record that is shorter than the
+    header, and the number of its fields tells them apart.
+    """
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    missing = [c for c in columns if c not in header]
+    if missing:
+        raise ValueError(f"CSV header lacks required columns: {missing}")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_short"]])
+    # Every field must be parsed for a short record to be noticed.
+    raw = spark.read.schema(schema).options(
+        **READ_OPTIONS, columnNameOfCorruptRecord="_short", columnPruning="false", enforceSchema="false"
+    ).csv(path)
+    # Commas outside quotes part the fields.
+    bare = F.regexp_replace("_short", r'"(?:[^"]|"")*+"', "")
+    fields = F.coalesce(F.length(bare) - F.length(F.translate(bare, ",", "")) + 1, F.lit(len(header)))
+    tagged = raw.withColumn("_fields", fields).select(
+        *[F.when(F.col("_fields") > header.index(c), F.coalesce(F.col(c), F.lit(""))).alias(c) for c in columns],
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_tag"),
+    )
+    return with_file_ordinal(tagged, columns)
+
+
 def with_file_ordinal(tagged: DataFrame, columns: list[str]) -> DataFrame:
     """Turn (file path, split start, increasing tag) into a global 1-based record position.
 

@@ -113,6 +113,11 @@ class TableStore:
             top = 0 if row["top"] is None else int(row["top"])
         return self.publish(paths, run_id, commit=top + 1)
 
+    def commit_of(self, run_id: str) -> int | None:
+        """The commit that published a run; None if it has not been published."""
+        log = self.commit_log()
+        return None if log is None else log.where(F.col("run_id") == run_id).agg(F.max("commit").alias("c")).first()["c"]
+
     def published(self) -> dict[str, str]:
         """Current snapshot path of every published table."""
         log = self.commit_log()
