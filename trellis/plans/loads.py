@@ -229,6 +229,16 @@ def _link_rows(enseignement: DataFrame, params: LoadParams) -> DataFrame:
     )
 
 
+def unit_links(enseignement: DataFrame, params: LoadParams) -> DataFrame:
+    """id_objet and link keys of every teaching row; the keys are NULL if the loader refuses the row."""
+    usable = validation.teaching_reject_reason().isNull()
+    return enseignement.select(
+        "id_objet",
+        F.when(usable, fc.action_key(F.col("code_pia"), F.col("code_periode"), params.prefix)).alias("cod_ref_com_acn"),
+        F.when(usable, fc.teaching_key(F.col("code_objet_maquette"), params.teaching_suffix)).alias("cod_ref_com_ens"),
+    )
+
+
 def link_keys(enseignement: DataFrame, params: LoadParams) -> DataFrame:
     """Each distinct (action key, teaching key) of the accepted teaching rows."""
     return _link_rows(enseignement, params).select("cod_ref_com_acn", "cod_ref_com_ens").distinct()

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.operators import periods
-from trellis.plans import extracts
-from trellis.plans.load_jobs import sync_inputs
+from trellis.operators import hierarchy, periods
+from trellis.plans import extracts, loads, reports
 from trellis.plans.refresh import ExtractRefresh, export_csv, extract_as_text, row_counts
-from trellis.plans.sync import CatalogSync, SyncInputs
-from trellis.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TS
+from trellis.plans.sync import STEPS, CatalogSync, SyncInputs
+from trellis.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TS, LoadParams
 from trellis.sources import schemas
-from trellis.sources.store import StopRequested, TableStore
-from trellis.sources.tables import read_sources, read_targets
+from trellis.sources.store import RunLog, StopRequested, TableStore
+from trellis.sources.tables import Targets, read_sources, read_targets
 from trellis.workspace import new_run_folder
 
 
@@ -77,7 +77,77 @@ def refresh_and_sync(
     return sync.run(inputs).report(spark)
 
 
-__all__ = [
-    "refresh_extracts", "resume_extract_refresh", "export_extract_csv", "enseignement_all_periods",
-    "refresh_and_sync", "sync_inputs", "F",
-]
+def trace_unit_loading(
+    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF, params: LoadParams = LoadParams()
+) -> DataFrame:
+    """Where each current teaching unit gets lost between the catalogue and the downstream links.
+
+    The extracts are rebuilt and merged in a folder of their own; nothing is published.
+    """
+    store = TableStore(spark, new_run_folder(spark, "trace"))
+    src = read_sources(spark, location)
+    refresh = ExtractRefresh(spark, store, "refresh", as_of)
+    refresh.run(src)
+    pia = extract_as_text(refresh.table("pia"), "code", schemas.PIA_COLUMNS, schemas.PIA_CSV)
+    ens = extract_as_text(
+        refresh.table("enseignement"), "code_objet_maquette", schemas.ENSEIGNEMENT_COLUMNS, schemas.ENSEIGNEMENT_CSV
+    )
+    inputs = SyncInputs(pia=pia, enseignement=ens, targets=read_targets(spark, location))
+    sync = CatalogSync(spark, store, "trace", params)
+    sync.run(inputs, steps=("cible_action", "cible_enseignement"), publish=False)
+    keys = ["cod_ref_com_acn", "cod_ref_com_ens"]
+    links = loads.unit_links(ens, params).join(sync.resolve_links(inputs).select(*keys, "status"), keys, "left")
+    units = periods.scope_current_period(src.objet_maquette, src.espace, as_of).where(
+        F.col("code_type_objet_formation").isin(*hierarchy.UNIT_TYPES)
+    ).select("id", "code")
+    hours = extracts.current_teaching_plan(src, as_of).hours.select("id_objet")
+    return reports.trace_units(units, src.contexte, hours, links)
+
+
+def sync_all_periods(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    params: LoadParams = LoadParams(),
+    load_ts: datetime = DEFAULT_LOAD_TS,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """Load every active period in turn, each on the targets the one before published; one row per period and target.
+
+    Teaching keys of a period end in its year. The extracts of all periods are computed together and written once.
+    Called again with the `output` folder of a chain that stopped, it goes on with the first period that is not published.
+    `stop_after` names a period to stop after.
+    """
+    store = TableStore(spark, output or new_run_folder(spark, "periods"))
+    src = read_sources(spark, location)
+    log = RunLog(spark, f"{store.root}/runs/extracts")
+    all_periods = periods.periods_by_code(src.espace)
+    tables = {
+        "pia": extracts.build_pia_for(src, all_periods),
+        "enseignement": extracts.build_enseignement(extracts.teaching_plan(src, all_periods)),
+    }
+    tables = {name: df.withColumn("_period", F.col("code_periode")) for name, df in tables.items()}
+    if (written := log.finished("extracts")) is None:
+        codes = [r.code for r in all_periods.select("code").distinct().orderBy("code").collect()]
+        written = {"codes": codes} | {
+            name: store.write_snapshot(df, name, "all", partition_by=["_period"]) for name, df in tables.items()
+        }
+        log.finish("extracts", written)
+    targets, report = read_targets(spark, location), None
+    stored = {name: spark.read.schema(df.schema).parquet(written[name]) for name, df in tables.items()}
+    own = lambda name, code, *text: extract_as_text(stored[name].where(F.col("_period") == code), *text)
+    for code in written["codes"]:
+        sync = CatalogSync(spark, store, f"period-{code}", replace(params, teaching_suffix=f"-{code[:4]}"), load_ts)
+        if store.commit_of(sync.run_id) is None:
+            inputs = SyncInputs(
+                pia=own("pia", code, "code", schemas.PIA_COLUMNS, schemas.PIA_CSV),
+                enseignement=own("enseignement", code, "code_objet_maquette", schemas.ENSEIGNEMENT_COLUMNS, schemas.ENSEIGNEMENT_CSV),
+                targets=targets,
+            )
+            sync.run(inputs)
+        rows = sync.recorded().report(spark).select(F.lit(code).alias("code_periode"), "*")
+        report = rows if report is None else report.unionByName(rows)
+        targets = Targets(**{name: sync.target(name) for name in STEPS})
+        if stop_after == code:
+            raise StopRequested(f"stopped after {code}")
+    return report

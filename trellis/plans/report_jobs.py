@@ -93,3 +93,11 @@ def broken_target_links(spark: SparkSession, location: str) -> DataFrame:
         read_named(spark, location, "cible_enseignement"),
         read_named(spark, location, "cible_action_enseignement"),
     )
+
+
+def units_per_enrolment_point(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reports.units_per_enrolment_point(extracts.current_teaching_plan(read_sources(spark, location), as_of))
+
+
+def programme_credit_totals(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reports.programme_credit_totals(read_sources(spark, location), as_of)

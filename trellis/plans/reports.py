@@ -305,6 +305,42 @@ def programme_catalogue_summary(src: Sources, as_of: datetime, plan: extracts.Te
     )
 
 
+def units_per_enrolment_point(plan: extracts.TeachingPlan) -> DataFrame:
+    """Distinct units and total hours of each enrolment point and programme.
+
+    Hours count once per unit and programme, however often the walk finds the enrolment point.
+    """
+    per_unit = _teaching_counts(plan).groupBy("code_pia", "code_formation", "id_objet", "id_formation").agg(
+        F.min("code_objet_maquette").alias("code"), F.max("nb_heure").alias("nb_heure")
+    )
+    return per_unit.groupBy("code_pia", "code_formation").agg(
+        F.count_distinct("code").alias("units"), F.sum("nb_heure").cast("bigint").alias("total_hours")
+    )
+
+
+def programme_credit_totals(src: Sources, as_of: datetime) -> DataFrame:
+    """Credits of each programme's placements per path depth, beside the credits it promises.
+
+    A placement written several times (same object, same path) counts once, with its largest credits.
+    """
+    programmes = periods.scope_current_period(src.objet_maquette, src.espace, as_of).where(
+        F.col("code_type_objet_formation") == hierarchy.PROGRAMME_TYPE
+    ).select(F.col("id").alias("id_formation"), F.col("code").alias("code_formation"))
+    below = src.contexte.where(F.size("chemin") > 0).select(
+        path_root(F.col("chemin")).alias("id_formation"), "id_objet_maquette", "chemin", "credit_ects"
+    ).join(programmes.select("id_formation").distinct(), "id_formation", "left_semi")
+    placements = below.groupBy("id_formation", "id_objet_maquette", "chemin").agg(F.max("credit_ects").alias("credits"))
+    levels = placements.groupBy("id_formation", F.size("chemin").alias("depth")).agg(
+        F.count(F.lit(1)).alias("placements"), F.sum("credits").cast("decimal(20,2)").alias("credits")
+    )
+    promised = src.contexte.groupBy(F.col("id_objet_maquette").alias("id_formation")).agg(
+        F.max("credit_ects").cast("decimal(10,2)").alias("promised_credits")
+    )
+    return levels.join(programmes, "id_formation").join(promised, "id_formation", "left").select(
+        "id_formation", "code_formation", "depth", "placements", "credits", "promised_credits"
+    )
+
+
 # ---------------------------------------------------------------- extracts and targets
 
 
@@ -346,3 +382,30 @@ def broken_target_links(actions: DataFrame, teachings: DataFrame, links: DataFra
     return joined.select(
         "cod_acn", "cod_ens", "cod_ref_com_acn", "cod_ref_com_ens", problem.alias("problem")
     ).where(F.col("problem").isNotNull())
+
+
+def trace_units(units: DataFrame, contexte: DataFrame, hours: DataFrame, links: DataFrame) -> DataFrame:
+    """How far each unit (id, code) gets on its way to the links: id, code, outcome, links, links_ok.
+
+    `hours` has an id_objet per unit with a programme; `links` has one row per extract row of a unit (id_objet) with its
+    link keys and their status, all NULL if the loader refuses the row. Every stage is first reduced to one row
+    per unit, so a unit that is placed very often costs no more than others.
+    """
+    stage = lambda df, column, name: df.select(F.col(column).alias("id")).distinct().withColumn(name, F.lit(True))
+    key = F.when(F.col("status").isNotNull(), F.struct("cod_ref_com_acn", "cod_ref_com_ens"))
+    counted = links.groupBy(F.col("id_objet").alias("id")).agg(
+        F.count_distinct(key).alias("links"), F.count_distinct(F.when(F.col("status") == "ok", key)).alias("links_ok")
+    )
+    outcome = (
+        F.when(F.col("_placed").isNull(), "no_placement")
+        .when(F.col("_taught").isNull(), "no_programme")
+        .when(F.col("links").isNull(), "no_enrolment_point")
+        .when(F.col("links") == 0, "rejected")
+        .when(F.col("links_ok") == 0, "unlinked")
+        .when(F.col("links_ok") < F.col("links"), "partly_linked")
+        .otherwise("linked")
+    )
+    found = units.join(stage(contexte, "id_objet_maquette", "_placed"), "id", "left").join(stage(hours, "id_objet", "_taught"), "id", "left")
+    return found.join(counted, "id", "left").select(
+        "id", "code", outcome.alias("outcome"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("links", "links_ok")]
+    )

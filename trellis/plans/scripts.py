@@ -10,6 +10,8 @@ substitution marker. Rows a loader refuses become comment lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from trellis.plans import loads
 from trellis.settings import DEFAULT_LOAD_TS, LoadParams
 
 SCRIPT_COLUMNS = ("seq", "statement")
+#: What a merge statement loads: the target table and the business keys of its row.
+TARGET_COLUMNS = ("target", "business_key", "second_key")
 
 
 def _seq(line_no: Column, step: int) -> Column:
@@ -79,36 +83,56 @@ def _rejects(rows: DataFrame, reason: Column, what: str) -> DataFrame:
     )
 
 
-def render_activite_script(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+def activity_statements(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """The seed statement, then one activity merge per key (first row of a key wins)."""
     spark = pia.sparkSession
     seed = loads.seed_row(spark)
     rows = loads.activity_source(pia, params)
-    return (
-        _header(spark, -2, "-- Source system")
-        .unionByName(seed.select(F.lit(-1).cast("bigint").alias("seq"),
-                                 merge_statement(seed, "LOGICIEL_SOURCE", loads.SOURCE_SYSTEM_SPEC).alias("statement")))
-        .unionByName(_header(spark, 0, "-- Activities"))
-        .unionByName(_rejects(pia, validation.activity_reject_reason(), "activity"))
-        .unionByName(_merges(rows, "line_no", 1, merge_statement(rows, "ZFCA_ACTIVITE", loads.activity_spec(DEFAULT_LOAD_TS))))
+    return _script(
+        seed.select(F.lit(-1).cast("bigint").alias("seq"), merge_statement(seed, "LOGICIEL_SOURCE", loads.SOURCE_SYSTEM_SPEC).alias("statement"),
+                    *_loaded("logiciel_source", "cod_log_src")),
+        _header(spark, -2, "-- Source system"),
+        _header(spark, 0, "-- Activities"),
+        _rejects(pia, validation.activity_reject_reason(), "activity"),
+        _merges(rows, "line_no", 1, merge_statement(rows, "ZFCA_ACTIVITE", loads.activity_spec(DEFAULT_LOAD_TS)), "cible_activite", "cod_ref_com_acv"),
     )
 
 
-def _merges(rows: DataFrame, line_no: str, step: int, statement: Column) -> DataFrame:
-    return rows.select(_seq(F.col(line_no), step).alias("seq"), statement.alias("statement"))
+def render_activite_script(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+    return activity_statements(pia, params).select(*SCRIPT_COLUMNS)
 
 
-def render_action_script(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+def _merges(rows: DataFrame, line_no: str, step: int, statement: Column, target: str, *keys: str) -> DataFrame:
+    """One merge statement per row, with what it loads."""
+    return rows.select(_seq(F.col(line_no), step).alias("seq"), statement.alias("statement"), *_loaded(target, *keys))
+
+
+def _loaded(target: str, key: str, second: str | None = None) -> list[Column]:
+    values = (F.lit(target), F.col(key), F.col(second) if second else F.lit(None).cast("string"))
+    return [v.alias(name) for name, v in zip(TARGET_COLUMNS, values)]
+
+
+def _script(*parts: DataFrame) -> DataFrame:
+    """Merge statements, and comments that load nothing."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def action_statements(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """One action merge per accepted enrolment-point row, after a comment header."""
     rows = loads.action_values(loads.action_rows(pia, params).withColumnRenamed("line_no", "first_line_no"), params)
-    return (
-        _header(pia.sparkSession, 0, "-- Actions")
-        .unionByName(_rejects(pia, validation.action_reject_reason(), "action"))
-        .unionByName(_merges(rows, "first_line_no", 1, merge_statement(rows, "ZFCA_ACTION", loads.action_spec(DEFAULT_LOAD_TS))))
+    merges = merge_statement(rows, "ZFCA_ACTION", loads.action_spec(DEFAULT_LOAD_TS))
+    return _script(
+        _merges(rows, "first_line_no", 1, merges, "cible_action", "cod_ref_com_acn", "cod_ref_com_acv"),
+        _header(pia.sparkSession, 0, "-- Actions"),
+        _rejects(pia, validation.action_reject_reason(), "action"),
     )
 
 
-def render_enseignement_script(enseignement: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+def render_action_script(pia: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+    return action_statements(pia, params).select(*SCRIPT_COLUMNS)
+
+
+def teaching_statements(enseignement: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """Per accepted teaching row: the teaching merge, then the link merge with id lookups."""
     reason = validation.teaching_reject_reason()
     staged = loads.teaching_rows(enseignement, params).withColumnRenamed("line_no", "first_line_no")
@@ -126,14 +150,20 @@ def render_enseignement_script(enseignement: DataFrame, params: LoadParams = Loa
         "cod_acn": found("ID", "ZFCA_ACTION", "cod_ref_com_acn"),
         "cod_ens": found("COD_ENS", "ZFCA_ENSEIGNEMENT", "cod_ref_com_ens"),
     }
-    return (
-        _header(enseignement.sparkSession, 0, "-- Teachings and their links to actions")
-        .unionByName(_rejects(enseignement, reason, "teaching"))
-        .unionByName(_merges(rows, "first_line_no", 1, merge_statement(rows, "ZFCA_ENSEIGNEMENT", loads.teaching_spec(DEFAULT_LOAD_TS))))
-        .unionByName(_merges(links, "line_no", 2, merge_statement(links, "ZFCA_ACTION_ENSEIGNEMENT", loads.LINK_SPEC, ids)))
+    teachings = merge_statement(rows, "ZFCA_ENSEIGNEMENT", loads.teaching_spec(DEFAULT_LOAD_TS))
+    return _script(
+        _merges(rows, "first_line_no", 1, teachings, "cible_enseignement", "cod_ref_com_ens"),
+        _merges(links, "line_no", 2, merge_statement(links, "ZFCA_ACTION_ENSEIGNEMENT", loads.LINK_SPEC, ids),
+                "cible_action_enseignement", "cod_ref_com_acn", "cod_ref_com_ens"),
+        _header(enseignement.sparkSession, 0, "-- Teachings and their links to actions"),
+        _rejects(enseignement, reason, "teaching"),
     )
 
 
+def render_enseignement_script(enseignement: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+    return teaching_statements(enseignement, params).select(*SCRIPT_COLUMNS)
+
+
 def write_script(script: DataFrame, path: str, append: bool = False) -> None:
     """Write the statements in order as text files (part files in statement order), after earlier ones if asked."""
     script.orderBy("seq").select("statement").write.mode("append" if append else "overwrite").text(path)

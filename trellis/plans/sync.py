@@ -148,6 +148,12 @@ class CatalogSync:
         commit = self.store.publish_once(paths, self.run_id) if publish else None
         return SyncResult(paths=paths, counts=counts, rejects=rejects, commit=commit)
 
+    def recorded(self) -> SyncResult:
+        """What this run has finished so far, from its log."""
+        counts = {s: done for s in STEPS if (done := self.log.finished(s))}
+        rejects = {s: c["rejects"] for s, c in counts.items() if "rejects" in c}
+        return SyncResult({s: c["path"] for s, c in counts.items()}, counts, rejects, self.store.commit_of(self.run_id))
+
     def _run_step(self, step: str, inputs: SyncInputs, t: Targets, p: LoadParams) -> dict:
         if step == "logiciel_source":
             return self._merge_step(step, loads.seed_logiciel_source(t.logiciel_source), 0)
