@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+from trellis.operators import hierarchy
 from trellis.plans import extract_jobs, extracts, incremental, load_jobs, report_jobs
 from trellis.settings import DEFAULT_AS_OF
 from trellis.sources.tables import read_sources
@@ -53,3 +54,15 @@ def test_incremental_refresh_plan_has_no_nested_loops(spark, sf001):
     since = datetime(2025, 6, 30, tzinfo=timezone.utc)
     plan = _plan(incremental.refresh_enseignement(previous, src, DEFAULT_AS_OF, since))
     assert not [b for b in BAD_OPERATORS if b in plan]
+
+
+def test_only_placements_of_current_units_are_exploded(spark, sf001):
+    plan = extracts.current_teaching_plan(read_sources(spark, sf001), DEFAULT_AS_OF)
+    optimized = plan.elements._jdf.queryExecution().optimizedPlan().toString()
+    above, below = optimized.split("Generate explode(chemin", 1)
+    assert "LeftSemi" not in above and "LeftSemi" in below
+
+
+def test_repeated_rows_read_their_input_once(spark):
+    out = hierarchy.repeat_rows(spark.range(5).selectExpr("id", "id as n"), "n")
+    assert _plan(out).count("Range (") == 1

@@ -175,8 +175,7 @@ def enrolment_point_counts(
     )
 
 
-# Rows with more copies than this are expanded in chunks of this size, spread
-# over the cluster's tasks, so no task generates a hot row's copies alone.
+# Copies that one task makes of a row at a time.
 REPEAT_CHUNK = 1 << 16
 
 
@@ -188,27 +187,23 @@ def repeat_rows(
     `copy_column`, when given, keeps each copy's index (1 to the count), which
     tells identical copies apart by their data.
 
-    A row with at most `chunk` (default REPEAT_CHUNK) copies is expanded
-    where it is. A row with more is first cut into chunks of at most `chunk`
-    copies; the chunk rows (one per chunk, not per copy) are hash-partitioned
-    over the session's shuffle partitions, and each task expands its chunks.
-    A filter on the count pushes down to where the counts are computed, so
-    only the few hot rows take the extra shuffle.
+    Every row is cut into numbered chunks of at most `chunk` (default REPEAT_CHUNK) copies.
+    The chunk rows, mostly one per row, are spread over the session's shuffle
+    partitions and expanded there, so no task makes all copies of a hot row.
     """
     chunk = REPEAT_CHUNK if chunk is None else chunk
     n = F.col(count_col).cast("long")
     columns = [c for c in df.columns if c != count_col]
-    cold = df.where(n <= F.lit(chunk)).withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
-    chunks = df.where(n > F.lit(chunk)).withColumn(
+    chunks = df.where(n > 0).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - F.lit(1)) / F.lit(chunk))))
     )
+    # A fixed number of partitions: merging small ones would bring the chunks of a hot row together again.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = chunks.repartition(tasks, "_chunk", *columns).withColumn(
+    copies = chunks.repartition(tasks, "_chunk", *columns).withColumn(
         "_copy",
         F.explode(F.sequence(
             F.col("_chunk") * F.lit(chunk) + F.lit(1),
             F.least(n, (F.col("_chunk") + F.lit(1)) * F.lit(chunk)),
         )),
     )
-    kept = [*columns, F.col("_copy").alias(copy_column)] if copy_column else columns
-    return cold.select(*kept).unionByName(hot.select(*kept))
+    return copies.select(*columns, *([F.col("_copy").alias(copy_column)] if copy_column else []))

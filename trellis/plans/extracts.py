@@ -113,25 +113,22 @@ class TeachingPlan:
 def teaching_plan(src: Sources, period_rows: DataFrame, only_units: DataFrame | None = None) -> TeachingPlan:
     """Plan the teaching extract for the units of the given period rows.
 
-    `only_units` (a one-column DataFrame of object ids) restricts the plan to
-    those units: their placements are the only paths walked, and the
-    enrolment-point lookup is built only for the elements of those paths.
+    Only the placements of those units are walked, and the enrolment-point lookup
+    is built only for the elements of their paths; other periods' placements are
+    dropped before any path is exploded. `only_units` (a one-column DataFrame of object
+    ids) restricts the plan further.
     """
     units = periods.scope_objects(src.objet_maquette, period_rows).where(
         F.col("code_type_objet_formation").isin(*hierarchy.UNIT_TYPES)
     )
-    contexte = src.contexte
-    lookup_contexte = src.contexte
     if only_units is not None:
         ids = only_units.select(F.col(only_units.columns[0]).alias("id")).distinct()
         units = units.join(ids, "id", "left_semi")
-        contexte = contexte.join(
-            ids.select(F.col("id").alias("id_objet_maquette")), "id_objet_maquette", "left_semi"
-        )
+    placed = units.select(F.col("id").alias("id_objet_maquette"))
+    contexte = src.contexte.join(placed, "id_objet_maquette", "left_semi")
     elements = hierarchy.path_elements(contexte)
-    if only_units is not None:
-        wanted = elements.select(F.col("element").alias("id_objet_maquette")).distinct()
-        lookup_contexte = lookup_contexte.join(wanted, "id_objet_maquette", "left_semi")
+    wanted = elements.select(F.col("element").alias("id_objet_maquette")).distinct()
+    lookup_contexte = src.contexte.join(wanted, "id_objet_maquette", "left_semi")
     placements = hierarchy.root_placement_counts(contexte)
     hours = hierarchy.teaching_hours(units, src.objet_maquette, placements, src.formats_enseignement)
     flagged = hierarchy.flagged_first_contexts(lookup_contexte, src.objet_maquette)
