@@ -54,9 +54,32 @@ def test_personal_data_is_found_and_replaced(spark):
 
 
 def test_licence_notices_are_told_from_other_sentences(spark):
-    rows = [(1, "Intro.\nReleased under the MIT License.\n" + PROSE), (2, "Licensed under CC BY-NC 4.0."), (3, "A driving licence costs money in the city."), (4, PROSE)]
-    found = licences.scan(frame(spark, ODD + rows)).collect()
-    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 1, "mit"), (2, 0, "cc-by-nc")]
+    mit = """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.'
+    found_in = [
+        ("mit", "Intro.\nReleased under the MIT License.\n" + PROSE), ("cc-by-nc", "Licensed under CC BY-NC 4.0."), ("mit", mit), ("apache", apache),
+        ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."), ("agpl", "Licensed under the GNU Affero General Public License v3."),
+        ("gpl", "This work is licensed under the GNU General Public License, version 3."), ("isc", "Released under the ISC License."),
+    ]
+    none_in = [
+        "A driving licence costs money in the city.", PROSE, "This project is not licensed under the terms of the MIT license.",
+        "The library is no longer licensed under the Apache License, Version 2.0.", "It was never released under the MIT License.",
+    ]
+    rows = list(enumerate([t for _, t in found_in] + none_in, 1))
+    docs = frame(spark, ODD + rows).withColumn("family", F.lit("own"))
+    found = [(r.doc_id, r.family) for r in licences.scan(docs).collect()]
+    assert sorted(found) == [(i, family) for i, (family, _) in enumerate(found_in, 1)]
+    assert licences.scan(docs.limit(0)).count() == 0
 
 
 def test_rates_bring_domains_to_their_targets(spark):

@@ -1,27 +1,31 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by comparison with templates.
 
 A multinomial logistic regression over sparse word n-grams tells the families
-apart. It learns from the notices below, from parts of them, and from ordinary
-paragraphs (a bounded sample of the corpus and sentences that use the same words
-without granting anything), which form the unknown class. The least probability
-for a verdict is set on held-back training rows. A verdict stands only if the
-paragraph also shares most of its word pairs with a template of that family.
-
-Only paragraphs that hold one of `ANCHORS` are classified. Every template holds one,
-so a paragraph without any is not a notice. NULL and empty texts have no
-notices; a notice that stands several times is reported each time.
+apart. It learns from the notices below, from parts of them, and from other
+paragraphs, which form the unknown class: a bounded sample of the corpus, sentences that use
+the same words without granting anything, and notices turned into their opposite. The least
+probability for a verdict is set on held-back training rows. A verdict stands only if the
+paragraph shares most of its word pairs with a template of that family, and no less than with any other.
+
+Every paragraph is classified. A paragraph ends at a blank line or at a line that ends a
+sentence, so lines wrapped within a sentence are read as one. Notices of one family
+in paragraphs that follow each other are one notice, reported at the first of them.
+
+NULL and empty texts have no notices, and an empty table gives no rows. A notice that stands at several
+places is reported each time, for each row of a repeated doc_id. Other columns than doc_id and text are ignored.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-ANCHORS = r"(?i)licen[cs]|copyright|copyleft|creative commons|public domain|redistribut|free software|all rights reserved|\bCC[- ]BY"
 FEATURES = 1 << 12
 #: Ordinary paragraphs of the corpus in the training set, at most.
 ORDINARY = 500
@@ -34,12 +38,16 @@ TEMPLATES = (
     ("mit", "Licensed under the MIT License."),
     ("mit", "This project is licensed under the terms of the MIT license."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("apache", "Released under the Apache 2.0 license."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "Released under the GNU GPL license, version 2 or later."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "Released under the GNU AGPL license, version 3 or later."),
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("lgpl", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("bsd", "Released under the BSD 3-Clause License."),
@@ -52,6 +60,10 @@ TEMPLATES = (
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("isc", "Released under the ISC License."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("epl", "Licensed under the Eclipse Public License, version 2.0."),
     ("public-domain", "This is free and unencumbered software released into the public domain."),
     ("public-domain", "This work has been dedicated to the public domain under the CC0 license."),
     ("reserved", "Copyright. All rights reserved."),
@@ -70,6 +82,8 @@ OTHER = (
     "Students at MIT released a new study under the guidance of their teacher.",
     "He works in the public domain of politics and law.",
 )
+#: What turns a notice into its opposite: words of a notice and what replaces them.
+OPPOSITES = (("icensed under", "icensed neither under"), ("eleased under", "eleased neither under"), (" is ", " is not "), ("icensed under", "icensed no longer under"))
 
 
 def _grams(text: Column) -> Column:
@@ -90,11 +104,19 @@ def training_rows(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
     `held` rows are kept back for setting the least probability.
     """
     rows = []
+    plain = lambda text: f" {' '.join(re.findall('[a-z0-9.]+', text.lower()))} "
     for family, text in TEMPLATES + tuple((UNKNOWN, t) for t in OTHER):
+        # Parts that notices of other families hold too say nothing about the family.
+        others = [plain(t) for f, t in TEMPLATES if f != family]
         words = text.split()
         for size in {len(words), 8, 12, 20}:
-            if size <= len(words):
-                rows += [(family, " ".join(words[i : i + size]), i % 4 == 3) for i in range(len(words) - size + 1)]
+            parts = [(i, " ".join(words[i : i + size])) for i in range(len(words) - size + 1)]
+            rows += [(family, part, i % 4 == 3) for i, part in parts if not any(plain(part) in o for o in others)]
+    # The turned word must stay in the part for it to mean the opposite.
+    for _, text in TEMPLATES:
+        turned = [text.replace(old, new) for old, new in OPPOSITES if old in text]
+        for opposite in [*turned, *(f"{start} {text[0].lower()}{text[1:]}" for start in ("It is not true that", "This was never"))]:
+            rows += [(UNKNOWN, opposite, False), (UNKNOWN, " ".join(opposite.split()[:14]), False)]
     made = spark.createDataFrame(rows, "family string, text string, held boolean")
     return made.unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), "text", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held")))
 
@@ -132,29 +154,35 @@ class Classifier:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, number and text of the paragraphs (lines) that hold an anchor."""
-    near = docs.select("doc_id", "text").where(F.col("text").rlike(ANCHORS))
-    lines = near.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    return lines.where(F.col("text").rlike(ANCHORS))
+    """doc_id, row (a number for each row of `docs`), paragraph (its number) and text of all paragraphs with a word."""
+    # A line break within a sentence is white space.
+    joined = F.regexp_replace("text", r"(?<![.!?:\s])[ \t\r]*\n(?=[ \t]*\S)", " ")
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), joined.alias("text"))
+    split = rows.select("doc_id", "row", F.posexplode(F.split("text", r"\s*\n\s*")).alias("paragraph", "text"))
+    return split.where(F.col("text") != "")
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph, family, probability, similarity and notice text of every licence notice."""
     spark = docs.sparkSession
-    ordinary = docs.select(F.explode(F.slice(F.split("text", "\n"), 1, 1)).alias("text")).where(~F.col("text").rlike(ANCHORS) & (F.length("text") > 0))
-    classifier = Classifier.fit(training_rows(spark, ordinary.limit(ORDINARY)))
+    # Picked by hash, so that every run learns the same.
+    first = docs.select(F.substring_index("text", "\n", 1).alias("text")).where(F.length("text") > 0)
+    known = F.array(*[F.struct(F.lit(f).alias("family"), _pairs(_grams(F.lit(t))).alias("pairs")) for f, t in TEMPLATES])
+    common = lambda t, pairs: F.size(F.array_intersect(t["pairs"], pairs)) / F.greatest(F.least(F.size(t["pairs"]), F.size(pairs)), F.lit(1))
+    ordinary = first.orderBy(F.xxhash64("text"), "text").limit(ORDINARY)
+    own = _pairs(_grams(F.col("text")))
+    # Notices among them must not be learned as unknown.
+    ordinary = ordinary.where(~F.exists(known, lambda t: common(t, own) >= LEAST_COMMON))
+    classifier = Classifier.fit(training_rows(spark, ordinary))
     rows = Classifier.vectors(paragraphs(docs).withColumn("grams", _grams(F.col("text"))))
     found = classifier.model.transform(rows).select(
-        "doc_id", "paragraph", "text", _pairs(F.col("grams")).alias("pairs"), F.array_max(vector_to_array("probability")).alias("probability"),
+        "doc_id", "row", "paragraph", "text", _pairs(F.col("grams")).alias("pairs"), F.array_max(vector_to_array("probability")).alias("probability"),
         F.get(F.array(*map(F.lit, classifier.families)), F.col("prediction").cast("int")).alias("family"),
     ).where((F.col("family") != UNKNOWN) & (F.col("probability") >= classifier.least))
-    known = F.array(*[F.struct(F.lit(f).alias("family"), _pairs(_grams(F.lit(t))).alias("pairs")) for f, t in TEMPLATES])
-    common = F.array_max(
-        F.transform(
-            F.filter(known, lambda t: t["family"] == F.col("family")),
-            lambda t: F.size(F.array_intersect(t["pairs"], F.col("pairs"))) / F.greatest(F.least(F.size(t["pairs"]), F.size("pairs")), F.lit(1)),
-        )
-    )
-    return found.withColumn("similarity", common).where(F.col("similarity") >= LEAST_COMMON).select(
-        "doc_id", "paragraph", "family", "probability", "similarity", F.col("text").alias("notice")
+    scores = F.transform(known, lambda t: F.struct(common(t, F.col("pairs")).alias("score"), (t["family"] == F.col("family")).alias("own")))
+    closest = found.withColumn("closest", F.array_max(scores)).where((F.col("closest.score") >= LEAST_COMMON) & F.col("closest.own"))
+    before = Window.partitionBy("row").orderBy("paragraph")
+    goes_on = (F.lag("family").over(before) == F.col("family")) & (F.lag("paragraph").over(before) == F.col("paragraph") - 1)
+    return closest.withColumn("goes_on", F.coalesce(goes_on, F.lit(False))).where(~F.col("goes_on")).select(
+        "doc_id", "paragraph", "family", "probability", F.col("closest.score").alias("similarity"), F.col("text").alias("notice")
     )
