@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+WORD = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+"
 FEATURES = 1 << 12
 #: Ordinary paragraphs of the corpus in the training set, at most.
 ORDINARY = 500
@@ -86,9 +87,13 @@ OTHER = (
 OPPOSITES = (("icensed under", "icensed neither under"), ("eleased under", "eleased neither under"), (" is ", " is not "), ("icensed under", "icensed no longer under"))
 
 
-def _grams(text: Column) -> Column:
-    """Words and word pairs, in small letters, each once."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
+def _grams(text: Column, words: Column | None = None) -> Column:
+    """Words and word pairs, in small letters, each once. `words` are those of the text, if at hand."""
+    words = _words(text) if words is None else words
     after = F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1)))
     pairs = F.filter(F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
     return F.array_distinct(F.concat(words, pairs))
@@ -98,6 +103,14 @@ def _pairs(grams: Column) -> Column:
     return F.filter(grams, lambda g: g.contains(" "))
 
 
+OTHER_ROWS = tuple((UNKNOWN, t) for t in OTHER) + tuple((UNKNOWN, t.replace(old, new)) for _, t in TEMPLATES for old, new in OPPOSITES if old in t)
+
+
+def _template_pairs(text: str) -> list[str]:
+    words = re.findall(WORD, text.lower())
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+
+
 def training_rows(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
     """(family, text, held): templates, word windows of them, other sentences and ordinary paragraphs.
 
@@ -129,6 +142,9 @@ class Classifier:
 
     @staticmethod
     def vectors(rows: DataFrame) -> DataFrame:
+        """Features of the `grams` that notices hold; no others tell a notice from other text."""
+        known = F.lit(sorted({g for _, t in TEMPLATES + OTHER_ROWS for g in [*re.findall(WORD, t.lower()), *_template_pairs(t)]}))
+        rows = rows.withColumn("grams", F.array_intersect("grams", known))
         return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows)
 
     @classmethod
@@ -167,18 +183,22 @@ def scan(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     # Picked by hash, so that every run learns the same.
     first = docs.select(F.substring_index("text", "\n", 1).alias("text")).where(F.length("text") > 0)
-    known = F.array(*[F.struct(F.lit(f).alias("family"), _pairs(_grams(F.lit(t))).alias("pairs")) for f, t in TEMPLATES])
+    # As literals; an expression over the templates would be worked out again for every row.
+    known = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(_template_pairs(t)).alias("pairs")) for f, t in TEMPLATES])
     common = lambda t, pairs: F.size(F.array_intersect(t["pairs"], pairs)) / F.greatest(F.least(F.size(t["pairs"]), F.size(pairs)), F.lit(1))
     ordinary = first.orderBy(F.xxhash64("text"), "text").limit(ORDINARY)
     own = _pairs(_grams(F.col("text")))
     # Notices among them must not be learned as unknown.
     ordinary = ordinary.where(~F.exists(known, lambda t: common(t, own) >= LEAST_COMMON))
     classifier = Classifier.fit(training_rows(spark, ordinary))
-    rows = Classifier.vectors(paragraphs(docs).withColumn("grams", _grams(F.col("text"))))
+    split = paragraphs(docs).withColumn("words", _words(F.col("text")))
+    rows = Classifier.vectors(split.withColumn("grams", _grams(F.col("text"), F.col("words"))).drop("words"))
     found = classifier.model.transform(rows).select(
         "doc_id", "row", "paragraph", "text", _pairs(F.col("grams")).alias("pairs"), F.array_max(vector_to_array("probability")).alias("probability"),
         F.get(F.array(*map(F.lit, classifier.families)), F.col("prediction").cast("int")).alias("family"),
-    ).where((F.col("family") != UNKNOWN) & (F.col("probability") >= classifier.least))
+        # Keeps the filter above the model; pushed below, it would compute everything anew for each condition.
+        F.monotonically_increasing_id().alias("mark"),
+    ).where((F.col("mark") >= 0) & (F.col("family") != UNKNOWN) & (F.col("probability") >= classifier.least))
     scores = F.transform(known, lambda t: F.struct(common(t, F.col("pairs")).alias("score"), (t["family"] == F.col("family")).alias("own")))
     closest = found.withColumn("closest", F.array_max(scores)).where((F.col("closest.score") >= LEAST_COMMON) & F.col("closest.own"))
     before = Window.partitionBy("row").orderBy("paragraph")
