@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
-A text is cut into units that no piece crosses (a word with the white space
-before it). For each distinct unit, every substring up to the longest piece is
+A text is cut into units wherever no piece holds the two characters side by side.
+For each distinct unit, every substring up to the longest piece with its first characters is
 exploded and joined to the piece table; the matches of a unit are the edges of
 its lattice, and a fold over them (a higher-order `aggregate`) picks the path:
 
@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -34,16 +35,17 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Text bytes of the documents that look their units up together.
-CHUNK_BYTES = 48 << 20
+CHUNK_BYTES = 16 << 20
 #: Documents of a chunk that are sent and encoded at a time.
 BLOCK_ROWS = 1000
-UNIT = re.compile(f"{SPACE}*[^{SPACE}\\n]+|\\n|{SPACE}+")
+#: First characters of a substring that tell how long a piece can start there.
+FIRST = 3
 #: Characters from one window of a long unit to the next, and how far windows overlap.
 #: Repeated patterns start anew in every window; most pattern lengths divide the step, so their pieces still meet.
 STEP, OVERLAP = 240, 64
-#: Units that every task holds, at most, and how many each task counts to find them.
+#: Units that every task holds, at most, and how many words each task counts to find them.
 FREQUENT = 1 << 17
-FIRST_UNITS = 200_000
+FIRST_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -67,30 +69,44 @@ class PieceTable:
         normal = [not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) for i in ids]
         kind = "bpe" if all(float(s).is_integer() for s in scores) else "unigram"
         pieces = [model.id_to_piece(i) for i in ids]
-        if crossing := [p for p, ok in zip(pieces, normal) if ok and not UNIT.fullmatch(p)]:
-            raise ValueError(f"{model_file} joins words or lines, so they cannot be encoded one by one: {crossing[:5]}")
+        if crossing := [p for p, ok in zip(pieces, normal) if ok and re.search(f"[^{SPACE}]{SPACE}", p)]:
+            raise ValueError(f"{model_file} joins words, so they cannot be encoded one by one: {crossing[:5]}")
         return cls(pieces, scores, normal, model.piece_to_id("<0x00>"), kind)
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(p, i, float(s)) for i, (p, s, ok) in enumerate(zip(self.pieces, self.scores, self.normal)) if ok]
-        return spark.createDataFrame(rows, "piece string, id int, score double")
+    @cached_property
+    def ranks(self) -> dict[float, int]:
+        """Position of each score, from the highest down."""
+        return {s: i for i, s in enumerate(sorted({s for s, ok in zip(self.scores, self.normal) if ok}, reverse=True))}
+
+    @cached_property
+    def pairs(self) -> set[str]:
+        """Every two characters that stand side by side in a piece."""
+        return {p[i : i + 2] for p, ok in zip(self.pieces, self.normal) if ok for i in range(len(p) - 1)}
+
+    def units(self, word: str) -> list[str]:
+        """A word and the space before it, cut wherever no piece can cross."""
+        text, pairs = SPACE + word.replace(" ", SPACE), self.pairs
+        cuts = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in pairs]
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+
+    def windows(self, unit: str) -> list[str]:
+        """Overlapping parts of a long unit, from left to right; any other is its own part."""
+        if len(unit) <= STEP + OVERLAP or self.kind != "bpe":
+            return [unit]
+        return [unit[i : i + STEP + OVERLAP] for i in range(0, len(unit) - OVERLAP, STEP)]
 
-    @property
-    def longest(self) -> int:
-        return max(len(p) for p, ok in zip(self.pieces, self.normal) if ok)
+    def lookups(self, word: str) -> list[str]:
+        """What has to be encoded for a word; single characters are left out, as nothing can be merged there."""
+        return [w for unit in self.units(word) if len(unit) > 1 for w in self.windows(unit)]
 
 
 def _merged(edges: Column, size: Column) -> Column:
-    """Boundaries left by taking edges in merge order."""
-    order = F.sort_array(
-        F.transform(F.filter(edges, lambda e: e["end"] - e["start"] > 1),
-                    lambda e: F.struct((-e["score"]).alias("rank"), e["start"].alias("start"), e["end"].alias("end")))
-    )
+    """Boundaries left by taking edges in their order, which is that of merges."""
     take = lambda cuts, e: F.when(
         F.array_contains(cuts, e["start"]) & F.array_contains(cuts, e["end"]),
         F.filter(cuts, lambda c: (c <= e["start"]) | (c >= e["end"])),
     ).otherwise(cuts)
-    return F.aggregate(order, F.sequence(F.lit(0), size), take)
+    return F.aggregate(edges, F.sequence(F.lit(0), size), take)
 
 
 def _best_path(edges: Column, size: Column, unknown: float) -> Column:
@@ -121,29 +137,40 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
 
     A unit without a piece to its characters is cut into single ones.
     """
+    spark, size = units.sparkSession, F.length("unit")
     others = [c for c in units.columns if c != "unit"]
-    sized = units.withColumn("size", F.length("unit"))
     # Merging starts from single characters, so only longer pieces are edges there.
     least = 2 if table.kind == "bpe" else 1
-    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - least, F.lit(0)))).alias("start")
-    # The first span of a unit is kept even without a piece, and carries the other columns.
-    first = F.when(F.col("start") == 0, 1).otherwise(F.col("start") + least)
-    spans = sized.select("*", starts).select(
-        "unit", "start", F.when(F.col("start") == 0, F.struct(*others) if others else F.lit(True)).alias("own"),
-        F.explode(F.sequence(first, F.least(F.col("size"), F.col("start") + table.longest))).alias("end"),
-    ).withColumn("own", F.when(F.col("end") == 1, F.col("own")))
-    # The piece table has the size of a vocabulary, so every task can hold it.
-    found = spans.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))).join(
-        F.broadcast(table.frame(units.sparkSession)), "piece", "left"
-    )
-    is_edge = F.col("id").isNotNull() & (F.col("end") - F.col("start") >= least)
-    edge = F.when(is_edge, F.struct("start", "end", "score"))
-    lattice = found.where(is_edge | F.col("own").isNotNull()).groupBy("unit").agg(
-        F.collect_list(edge).alias("edges"), F.first("own", ignorenulls=True).alias("own")
-    )
-    worst = min((s for s, ok in zip(table.scores, table.normal) if ok), default=0.0)
-    size = F.length("unit")
-    path = _merged(F.col("edges"), size) if table.kind == "bpe" else _best_path(F.col("edges"), size, worst - 10)
+    known = [(p, s) for p, s, ok in zip(table.pieces, table.scores, table.normal) if ok and len(p) >= least]
+    # An edge is one number, as those group and sort fastest: rank (from bit 42), start (from bit 10), length.
+    codes = spark.createDataFrame([(p, (table.ranks[s] << 42) + len(p)) for p, s in known], "piece string, code long")
+    reach: dict[str, int] = {}
+    for p, _ in known:
+        if len(p) >= FIRST:
+            reach[p[:FIRST]] = max(len(p), reach.get(p[:FIRST], 0))
+    reaches = spark.createDataFrame(list(reach.items()), "first string, reach int")
+
+    # Both tables have the size of a vocabulary, so every task can hold them.
+    starts = units.select("*", F.explode(F.sequence(F.lit(0), F.greatest(size - least, F.lit(0)))).alias("start"))
+    bounded = starts.withColumn("first", F.substr("unit", F.col("start") + 1, F.lit(FIRST))).join(F.broadcast(reaches), "first", "left")
+    # The first character of a unit is kept even without a piece, and carries the other columns.
+    shortest = F.when(F.col("start") == 0, 1).otherwise(least)
+    longest = F.greatest(shortest, F.least(F.coalesce("reach", F.lit(FIRST - 1)), size - F.col("start")))
+    own = F.when(F.col("start") == 0, F.struct(*others) if others else F.struct(F.lit(True)))
+    spans = bounded.select("unit", "start", own.alias("own"), F.explode(F.sequence(shortest, longest)).alias("length"))
+    spans = spans.withColumn("own", F.when(F.col("length") == 1, F.col("own"))).withColumn("piece", F.substr("unit", F.col("start") + 1, "length"))
+    found = spans.join(F.broadcast(codes), "piece", "left").where(F.col("code").isNotNull() | F.col("own").isNotNull())
+    edge = F.col("code") + F.col("start").cast("bigint") * 1024
+    lattice = found.groupBy("unit").agg(F.collect_list(edge).alias("edges"), F.first("own", ignorenulls=True).alias("own"))
+
+    def opened(e: Column) -> Column:
+        start = F.shiftright(e, 10).bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        place = [start.alias("start"), (start + e.bitwiseAND(F.lit(1023)).cast("int")).alias("end")]
+        return F.struct(*place) if table.kind == "bpe" else F.struct(*place, F.get(scores, F.shiftright(e, 42).cast("int")).alias("score"))
+
+    scores = F.split(F.lit(",".join(map(repr, table.ranks))), ",").cast("array<double>")
+    edges = F.transform(F.sort_array("edges"), opened)
+    path = _merged(edges, size) if table.kind == "bpe" else _best_path(edges, size, min(table.ranks, default=0.0) - 10)
     cuts = lattice.select("unit", "own", path.alias("cuts"))
     pieces = F.zip_with(
         F.slice("cuts", 1, F.size("cuts") - 1), F.slice("cuts", 2, F.size("cuts") - 1), lambda a, b: F.substring(F.col("unit"), a + 1, b - a)
@@ -151,33 +178,36 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
     return cuts.select("unit", *[F.col("own")[c].alias(c) for c in others], F.array_join(pieces, "\n").alias("pieces"))
 
 
-def _cut(text: str | None) -> list[str]:
-    """The units of a text, in order."""
-    return UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
-def _windows(unit: str) -> list[str]:
-    """Overlapping parts of a long unit, from left to right; any other is its own part."""
-    return [unit[i : i + STEP + OVERLAP] for i in range(0, max(1, len(unit) - OVERLAP), STEP)]
+def _words(text: str | None) -> list[str]:
+    """A text cut at the first space after each word. Further spaces stay before the next word."""
+    if not text:
+        return []
+    text = text.replace(SPACE, " ")
+    return re.split("(?<=[^ ]) ", text) if "  " in text or text[0] == " " else text.split(" ")
 
 
 class _Speller(dict):
-    """Ids of units as bytes, made when first asked for from the pieces of the units or their windows."""
+    """Ids of words as bytes, made when first asked for from the pieces of their units."""
 
     def __init__(self, table: PieceTable, *known: dict[str, str]):
         super().__init__()
         self.table, self.known = table, known
         self.ids = {p: np.array([i], "<i4").tobytes() for i, (p, ok) in enumerate(zip(table.pieces, table.normal)) if ok}
 
-    def __missing__(self, unit: str) -> bytes:
-        windows = _windows(unit) if self.table.kind == "bpe" else [unit]
-        pieces = self.pieces(unit) if len(windows) == 1 else stitched([self.pieces(w) for w in windows]) or self.merged(unit)
-        self[unit] = found = b"".join([self.ids.get(p) or self.in_bytes(p) for p in pieces])
+    def __missing__(self, word: str) -> bytes:
+        pieces = [p for unit in self.table.units(word) for p in self.pieces(unit)]
+        self[word] = found = b"".join([self.ids.get(p) or self.in_bytes(p) for p in pieces])
         return found
 
     def pieces(self, unit: str) -> list[str]:
-        if unit == "\n":
+        if len(unit) == 1:
             return [unit]
+        windows = self.table.windows(unit)
+        if len(windows) > 1:
+            return stitched([self.looked_up(w) for w in windows]) or self.merged(unit)
+        return self.looked_up(unit)
+
+    def looked_up(self, unit: str) -> list[str]:
         for known in self.known:
             if unit in known:
                 return known[unit].split("\n")
@@ -246,16 +276,16 @@ def frequent_units(docs: DataFrame, table: PieceTable) -> dict[str, str]:
     """
 
     def count(batches):
-        total, size = Counter(), 0
-        for batch in batches:
-            for text in batch.column("text"):
-                units = _cut(text.as_py())
-                total.update(u for u in units if len(u) <= STEP)
-                size += len(units)
-                if size > FIRST_UNITS:
-                    break
-            if size > FIRST_UNITS:
+        words, size = Counter(), 0
+        for text in (text for batch in batches for text in batch.column("text")):
+            found = _words(text.as_py())
+            words.update(found)
+            size += len(found)
+            if size > FIRST_WORDS:
                 break
+        total = Counter()
+        for word, n in words.items():
+            total.update({u: n for u in table.lookups(word) if len(u) <= STEP})
         common = total.most_common(FREQUENT // 4)
         yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in common], pa.string()), pa.array([n for _, n in common], pa.int64())], ["unit", "n"])
 
@@ -278,11 +308,8 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     def list_units(batches):
         table, frequent = shared.value
 
-        def rows(chunk, seen):
-            for unit in [u for u in seen if len(u) > STEP + OVERLAP] if table.kind == "bpe" else []:
-                seen.remove(unit)
-                seen.update(_windows(unit))
-            units = list(seen - frequent.keys())
+        def rows(chunk, words):
+            units = list({u for word in words for u in table.lookups(word)} - frequent.keys())
             for i in range(0, len(units), 50_000):
                 part = units[i : i + 50_000]
                 yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(part)), pa.array(part)], ["chunk", "unit"])
@@ -293,7 +320,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
                 yield from rows(last, seen)
                 last, seen = chunk, set()
             for text in own.column("text").to_pylist():
-                seen.update(_cut(text))
+                seen.update(_words(text))
         yield from rows(last, seen)
 
     def pack(batches):
@@ -324,7 +351,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
                     known[pieces.replace("\n", "")] = pieces
                     continue
                 for own in pa.ipc.open_stream(block.as_buffer()):
-                    ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _cut(t))), "<i4") for t in own.column("text").to_pylist()]
+                    ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _words(t))), "<i4") for t in own.column("text").to_pylist()]
                     yield pa.RecordBatch.from_arrays([own.column("row"), own.column("text"), pa.array(ids, pa.list_(pa.int32()))], ["row", "text", "ids"])
 
     kind = read.schema["row"].dataType.simpleString()
@@ -333,16 +360,11 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
-    """Adds `decoded`, the text that `ids` spell."""
-    first, pieces = table.bytes_from, table.pieces
-    spelled = encoded.sparkSession.sparkContext.broadcast(
-        [bytes([i - first]) if first <= i < first + 256 else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-    )
-
-    @F.arrow_udf("string")
-    def text_of(ids: pa.Array) -> pa.Array:
-        known = spelled.value.__getitem__
-        texts = (b"".join(map(known, x.as_py()))[1:].decode("utf-8", "replace") if x.is_valid else None for x in ids)
-        return pa.array(texts, pa.string())
-
-    return encoded.withColumn("decoded", text_of("ids"))
+    """Adds `decoded`, the text that `ids` spell. Bytes that are no UTF-8 become replacement characters."""
+    first = table.bytes_from
+    spelled = [bytes([i - first]) if first <= i < first + 256 else p.replace(SPACE, " ").encode() for i, p in enumerate(table.pieces)]
+    # One literal for all pieces, in hexadecimal digits, since single bytes are no text.
+    digits = F.split(F.lit(",".join(b.hex() for b in spelled)), ",")
+    data = F.unhex(F.array_join(F.transform("ids", lambda i: F.get(digits, i)), ""))
+    # The first piece starts with a space that the text does not have.
+    return encoded.withColumn("decoded", F.make_valid_utf8(F.substring(data, 2, (1 << 31) - 1).cast("string")))
