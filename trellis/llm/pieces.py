@@ -21,8 +21,8 @@ rows and ids are encoded row by row. Columns that `keep` does not name are dropp
 
 from __future__ import annotations
 
-import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -40,12 +40,14 @@ CHUNK_BYTES = 16 << 20
 BLOCK_ROWS = 1000
 #: First characters of a substring that tell how long a piece can start there.
 FIRST = 3
+#: Size of the table of character pairs.
+SLOTS = np.uint32(1 << 20)
 #: Characters from one window of a long unit to the next, and how far windows overlap.
 #: Repeated patterns start anew in every window; most pattern lengths divide the step, so their pieces still meet.
 STEP, OVERLAP = 240, 64
-#: Units that every task holds, at most, and how many words each task counts to find them.
+#: Units that every task holds, at most, and how many each task counts to find them.
 FREQUENT = 1 << 17
-FIRST_WORDS = 200_000
+FIRST_UNITS = 300_000
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,6 @@ class PieceTable:
         normal = [not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) for i in ids]
         kind = "bpe" if all(float(s).is_integer() for s in scores) else "unigram"
         pieces = [model.id_to_piece(i) for i in ids]
-        if crossing := [p for p, ok in zip(pieces, normal) if ok and re.search(f"[^{SPACE}]{SPACE}", p)]:
-            raise ValueError(f"{model_file} joins words, so they cannot be encoded one by one: {crossing[:5]}")
         return cls(pieces, scores, normal, model.piece_to_id("<0x00>"), kind)
 
     @cached_property
@@ -79,14 +79,21 @@ class PieceTable:
         return {s: i for i, s in enumerate(sorted({s for s, ok in zip(self.scores, self.normal) if ok}, reverse=True))}
 
     @cached_property
-    def pairs(self) -> set[str]:
-        """Every two characters that stand side by side in a piece."""
-        return {p[i : i + 2] for p, ok in zip(self.pieces, self.normal) if ok for i in range(len(p) - 1)}
-
-    def units(self, word: str) -> list[str]:
-        """A word and the space before it, cut wherever no piece can cross."""
-        text, pairs = SPACE + word.replace(" ", SPACE), self.pairs
-        cuts = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in pairs]
+    def pairs(self) -> np.ndarray:
+        """Marks at the slots of all two characters that stand side by side in a piece."""
+        found = np.zeros(SLOTS, bool)
+        for piece, ok in zip(self.pieces, self.normal):
+            if ok:
+                found[_pair_slots(piece)] = True
+        return found
+
+    def units(self, text: str | None) -> list[str]:
+        """A text, cut wherever no piece can cross."""
+        if not text:
+            return []
+        text = SPACE + text.replace(" ", SPACE)
+        # Pairs that share a slot with one of a piece stay together, which only makes a unit longer.
+        cuts = (np.flatnonzero(~self.pairs[_pair_slots(text)]) + 1).tolist()
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
     def windows(self, unit: str) -> list[str]:
@@ -95,9 +102,15 @@ class PieceTable:
             return [unit]
         return [unit[i : i + STEP + OVERLAP] for i in range(0, len(unit) - OVERLAP, STEP)]
 
-    def lookups(self, word: str) -> list[str]:
-        """What has to be encoded for a word; single characters are left out, as nothing can be merged there."""
-        return [w for unit in self.units(word) if len(unit) > 1 for w in self.windows(unit)]
+    def lookups(self, units: Iterable[str]) -> set[str]:
+        """What has to be encoded for some units; single characters are left out, as nothing can be merged there."""
+        return {w for unit in units if len(unit) > 1 for w in self.windows(unit)}
+
+
+def _pair_slots(text: str) -> np.ndarray:
+    """A slot for each two neighbouring characters."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (codes[:-1] * np.uint32(40503) + codes[1:]) % SLOTS
 
 
 def _merged(edges: Column, size: Column) -> Column:
@@ -178,43 +191,40 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
     return cuts.select("unit", *[F.col("own")[c].alias(c) for c in others], F.array_join(pieces, "\n").alias("pieces"))
 
 
-def _words(text: str | None) -> list[str]:
-    """A text cut at the first space after each word. Further spaces stay before the next word."""
-    if not text:
-        return []
-    text = text.replace(SPACE, " ")
-    return re.split("(?<=[^ ]) ", text) if "  " in text or text[0] == " " else text.split(" ")
+class _PieceIds(dict):
+    """Ids of pieces as bytes. Text without a piece is spelled byte by byte."""
+
+    def __init__(self, table: PieceTable):
+        super().__init__({p: np.array([i], "<i4").tobytes() for i, (p, ok) in enumerate(zip(table.pieces, table.normal)) if ok})
+        self.bytes_from = table.bytes_from
+
+    def __missing__(self, piece: str) -> bytes:
+        return (np.frombuffer(piece.encode(), np.uint8).astype("<i4") + self.bytes_from).tobytes()
 
 
 class _Speller(dict):
-    """Ids of words as bytes, made when first asked for from the pieces of their units."""
+    """Ids of units as bytes, made from their pieces when first asked for."""
 
     def __init__(self, table: PieceTable, *known: dict[str, str]):
         super().__init__()
-        self.table, self.known = table, known
-        self.ids = {p: np.array([i], "<i4").tobytes() for i, (p, ok) in enumerate(zip(table.pieces, table.normal)) if ok}
-
-    def __missing__(self, word: str) -> bytes:
-        pieces = [p for unit in self.table.units(word) for p in self.pieces(unit)]
-        self[word] = found = b"".join([self.ids.get(p) or self.in_bytes(p) for p in pieces])
-        return found
-
-    def pieces(self, unit: str) -> list[str]:
-        if len(unit) == 1:
-            return [unit]
-        windows = self.table.windows(unit)
-        if len(windows) > 1:
-            return stitched([self.looked_up(w) for w in windows]) or self.merged(unit)
-        return self.looked_up(unit)
+        self.table, self.known, self.ids = table, known, _PieceIds(table)
 
-    def looked_up(self, unit: str) -> list[str]:
+    def __missing__(self, unit: str) -> bytes:
         for known in self.known:
             if unit in known:
-                return known[unit].split("\n")
-        raise KeyError(f"The texts changed between two reads; store them first. New word: {unit[:50]!r}")
+                pieces = known[unit].split("\n")
+                break
+        else:
+            pieces = [unit] if len(unit) == 1 else self.long(unit)
+        self[unit] = found = b"".join(map(self.ids.__getitem__, pieces))
+        return found
 
-    def in_bytes(self, piece: str) -> bytes:
-        return (np.frombuffer(piece.encode(), np.uint8).astype("<i4") + self.table.bytes_from).tobytes()
+    def long(self, unit: str) -> list[str]:
+        windows = self.table.windows(unit)
+        found = [known[w].split("\n") for w in windows for known in self.known if w in known]
+        if len(windows) == 1 or len(found) < len(windows):
+            raise KeyError(f"The texts changed between two reads; store them first. New word: {unit[:50]!r}")
+        return stitched(found) or self.merged(unit)
 
     def merged(self, unit: str) -> list[str]:
         """Merge a unit whose windows never agree. It repeats a pattern, so few rounds over it are enough."""
@@ -276,16 +286,14 @@ def frequent_units(docs: DataFrame, table: PieceTable) -> dict[str, str]:
     """
 
     def count(batches):
-        words, size = Counter(), 0
+        counts, size = Counter(), 0
         for text in (text for batch in batches for text in batch.column("text")):
-            found = _words(text.as_py())
-            words.update(found)
+            found = table.units(text.as_py())
+            counts.update(found)
             size += len(found)
-            if size > FIRST_WORDS:
+            if size > FIRST_UNITS:
                 break
-        total = Counter()
-        for word, n in words.items():
-            total.update({u: n for u in table.lookups(word) if len(u) <= STEP})
+        total = Counter({u: n for u, n in counts.items() if 1 < len(u) <= STEP})
         common = total.most_common(FREQUENT // 4)
         yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in common], pa.string()), pa.array([n for _, n in common], pa.int64())], ["unit", "n"])
 
@@ -308,8 +316,8 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     def list_units(batches):
         table, frequent = shared.value
 
-        def rows(chunk, words):
-            units = list({u for word in words for u in table.lookups(word)} - frequent.keys())
+        def rows(chunk, seen):
+            units = list(table.lookups(seen) - frequent.keys())
             for i in range(0, len(units), 50_000):
                 part = units[i : i + 50_000]
                 yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(part)), pa.array(part)], ["chunk", "unit"])
@@ -320,7 +328,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
                 yield from rows(last, seen)
                 last, seen = chunk, set()
             for text in own.column("text").to_pylist():
-                seen.update(_words(text))
+                seen.update(table.units(text))
         yield from rows(last, seen)
 
     def pack(batches):
@@ -351,7 +359,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
                     known[pieces.replace("\n", "")] = pieces
                     continue
                 for own in pa.ipc.open_stream(block.as_buffer()):
-                    ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, _words(t))), "<i4") for t in own.column("text").to_pylist()]
+                    ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, table.units(t))), "<i4") for t in own.column("text").to_pylist()]
                     yield pa.RecordBatch.from_arrays([own.column("row"), own.column("text"), pa.array(ids, pa.list_(pa.int32()))], ["row", "text", "ids"])
 
     kind = read.schema["row"].dataType.simpleString()
