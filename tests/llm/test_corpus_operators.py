@@ -70,6 +70,8 @@ def test_pieces_equal_the_library_and_decode(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     table, library = pieces.PieceTable.load(file), SentencePieceProcessor(model_file=file)
     rows = [(1, "  Hello  world\nfoo  "), (2, "def f(x):\n        return x\r\n"), (2, "漢字 éè 𝒳 " + "z" * 90), (3, ""), (None, None)]
+    # Every letter after a line break and other marks, as some of these pairs stay in one unit.
+    rows += [(4, "".join(f"{mark}{letter}equdé" for mark in "\n\t,.|7" for letter in "abcdefghijklmnopqrstuvwxyzéü漢"))]
     for r in pieces.decode(pieces.encode(frame(spark, rows), table), table).collect():
         assert r.ids == (None if r.text is None else library.encode(r.text)) and r.decoded == r.text
 
@@ -107,7 +109,7 @@ def test_unigram_units_take_the_best_path(spark):
 
     units = ["a", "abab", "babab", "bbaab"]
     for r in pieces.encode_units(spark.createDataFrame([(u,) for u in units], "unit string"), table).collect():
-        found = r.pieces.split("\n")
+        found = r.pieces.split(" ")
         assert "".join(found) == r.unit and abs(sum(scores[p] for p in found) - best(r.unit)) < 1e-9
 
 

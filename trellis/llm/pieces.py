@@ -146,7 +146,7 @@ def _best_path(edges: Column, size: Column, unknown: float) -> Column:
 
 
 def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
-    """Adds `pieces`, joined by line breaks, to distinct rows with a `unit` column; other columns are kept.
+    """Adds `pieces`, joined by spaces (which no unit holds), to distinct rows with a `unit` column; other columns are kept.
 
     A unit without a piece to its characters is cut into single ones.
     """
@@ -188,7 +188,7 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
     pieces = F.zip_with(
         F.slice("cuts", 1, F.size("cuts") - 1), F.slice("cuts", 2, F.size("cuts") - 1), lambda a, b: F.substring(F.col("unit"), a + 1, b - a)
     )
-    return cuts.select("unit", *[F.col("own")[c].alias(c) for c in others], F.array_join(pieces, "\n").alias("pieces"))
+    return cuts.select("unit", *[F.col("own")[c].alias(c) for c in others], F.array_join(pieces, " ").alias("pieces"))
 
 
 class _PieceIds(dict):
@@ -212,7 +212,7 @@ class _Speller(dict):
     def __missing__(self, unit: str) -> bytes:
         for known in self.known:
             if unit in known:
-                pieces = known[unit].split("\n")
+                pieces = known[unit].split(" ")
                 break
         else:
             pieces = [unit] if len(unit) == 1 else self.long(unit)
@@ -221,7 +221,7 @@ class _Speller(dict):
 
     def long(self, unit: str) -> list[str]:
         windows = self.table.windows(unit)
-        found = [known[w].split("\n") for w in windows for known in self.known if w in known]
+        found = [known[w].split(" ") for w in windows for known in self.known if w in known]
         if len(windows) == 1 or len(found) < len(windows):
             raise KeyError(f"The texts changed between two reads; store them first. New word: {unit[:50]!r}")
         return stitched(found) or self.merged(unit)
@@ -356,7 +356,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
                     last, known = chunk, {}
                     spelled = _Speller(table, known, frequent)
                 if pieces is not None:
-                    known[pieces.replace("\n", "")] = pieces
+                    known[pieces.replace(" ", "")] = pieces
                     continue
                 for own in pa.ipc.open_stream(block.as_buffer()):
                     ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, table.units(t))), "<i4") for t in own.column("text").to_pylist()]
