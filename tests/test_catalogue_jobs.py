@@ -59,6 +59,17 @@ def test_scripts_go_on_where_the_last_run_ended(spark, tmp_path):
     assert "L''atelier" in text and "R&&D" in text
 
 
+def test_scripts_take_little_more_room_than_their_values(spark, tmp_path):
+    row = lambda n: (n, f"P{n}", "F", "2024-2025", "Short", "Long", "2024-09-01", "2025-08-31", *[""] * 10)
+    spark.createDataFrame(map(row, range(2000)), schemas.PIA_CSV).write.parquet(f"{tmp_path}/pia_csv.parquet")
+    spark.createDataFrame([], schemas.ENSEIGNEMENT_CSV).write.parquet(f"{tmp_path}/enseignement_csv.parquet")
+    script_jobs.write_load_scripts(spark, str(tmp_path), f"{tmp_path}/out")
+    folder = tmp_path / "out/scripts/run-000001/output_actions.sql"
+    text = "\n".join(r.value for r in spark.read.text(str(folder)).collect())
+    assert text.count("MERGE INTO ZFCA_ACTION ") == 2000
+    assert sum(f.stat().st_size for f in folder.glob("part-*")) < len(text) / 10
+
+
 def test_every_outcome_of_a_unit(spark):
     names = ("no_placement", "no_programme", "no_enrolment_point", "rejected", "unlinked", "partly_linked", "linked")
     units = spark.createDataFrame([(n, "same code") for n in names], "id string, code string")

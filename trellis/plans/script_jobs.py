@@ -42,8 +42,8 @@ def write_load_scripts(spark: SparkSession, location: str, output: str, params:
 
     The activity script is made anew, the other two go on with the statements of earlier runs.
     Each run writes its own folder `scripts/<run>` with all three, and publishes them together, so a
-    run that fails leaves the earlier scripts as they are. Statements keep their
-    position: numbers go on where the last run ended.
+    run that fails leaves the earlier scripts as they are. A script is a folder of gzip text files,
+    in statement order by name. Statements keep their position: numbers go on where the last run ended.
     """
     store = TableStore(spark, output)
     pia, enseignement = read_extracts(spark, location)
@@ -57,7 +57,7 @@ def write_load_scripts(spark: SparkSession, location: str, output: str, params:
         rows = merges.unionByName(statements.where(F.col("target").isNull()), allowMissingColumns=True).withColumn("run", F.lit(number))
         paths[name] = store.write_snapshot(rows if earlier is None else earlier.unionByName(rows), name, run)
         whole = spark.read.parquet(paths[name]).orderBy("run", "seq")
-        whole.select("statement").write.text(f"{store.root}/scripts/{run}/{name}")
+        whole.select("statement").write.text(f"{store.root}/scripts/{run}/{name}", compression=scripts.COMPRESSION)
     store.publish(paths, run)
     parts = [spark.read.parquet(path).select(F.lit(name).alias("file_name"), "position", *scripts.TARGET_COLUMNS) for name, path in paths.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("target").isNotNull())

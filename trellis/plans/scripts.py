@@ -22,6 +22,8 @@ from trellis.plans import loads
 from trellis.settings import DEFAULT_LOAD_TS, LoadParams
 
 SCRIPT_COLUMNS = ("seq", "statement")
+#: Every statement repeats its table's column lists, so script text takes about a thirtieth of its size when compressed.
+COMPRESSION = "gzip"
 #: What a merge statement loads: the target table and the business keys of its row.
 TARGET_COLUMNS = ("target", "business_key", "second_key")
 
@@ -166,4 +168,4 @@ def render_enseignement_script(enseignement: DataFrame, params: LoadParams = Loa
 
 def write_script(script: DataFrame, path: str, append: bool = False) -> None:
     """Write the statements in order as text files (part files in statement order), after earlier ones if asked."""
-    script.orderBy("seq").select("statement").write.mode("append" if append else "overwrite").text(path)
+    script.orderBy("seq").select("statement").write.mode("append" if append else "overwrite").text(path, compression=COMPRESSION)
