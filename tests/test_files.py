@@ -34,6 +34,23 @@ def test_split_read_of_one_large_file_keeps_file_order(spark):
     assert sorted(got) == [(i + 1, str(i)) for i in range(20000)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_tasks_share_a_large_file_with_line_breaks_in_fields(spark, tmp_path, monkeypatch, line_end):
+    # Made-up records with every kind of line break, quote and blank line; the last ones end early.
+    records = [f'{i},"a ""quoted"" {i}{line_end}{line_end}"", second",x"y' if i % 3 else f'{i}," , ",' for i in range(400)]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes((line_end * 2).join(["n,v,w", *records, '7,"z"', "8"]).encode() + line_end.encode())
+    read = (lambda: csv_files.read_csv(spark, str(tmp_path), ["w", "n", "v"]), lambda: csv_files.read_records(spark, str(tmp_path), ["w", "n", "v"]))
+    want = [sorted(map(tuple, r().collect())) for r in read]
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = [sorted(map(tuple, r().collect())) for r in read]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == want and len(got[0]) == 804 and got[1][-1] == (804, None, "8", None)
+
+
 def test_missing_header_fails(spark):
     df = spark.createDataFrame([("a",)], "code string")
     path = f"{new_run_folder(spark, 'test-csv-missing')}/file"

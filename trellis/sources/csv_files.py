@@ -7,7 +7,7 @@ Read back by header name with every value as text, in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,9 @@ READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+#: Files up to this size are each read by one task; the records of larger ones are put together from lines.
+WHOLE_FILE_BYTES = 128 << 20
+
 
 def text_columns(df: DataFrame, names) -> list:
     """The columns as the text the CSV writer puts in the file (NULL as '')."""
@@ -64,16 +67,18 @@ def read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: boo
     """Read CSV files by header name, every value as text, with a file-order ordinal.
 
     Fails when a required header is missing; extra columns are ignored and an
-    empty field reads as ''. Multi-line quoted fields make a file unsplittable,
-    so each file is read by one task; many files are read in parallel. Files
-    known to hold no line break inside a field can be read with
-    `multi_line=False`, which lets several tasks share one large file.
+    empty field reads as ''. Large files are shared by several tasks, also when
+    quoted fields hold line breaks. Files known to hold none inside a field can be
+    read with `multi_line=False`, which saves putting records together.
     `ordinal` is the 1-based record position, files taken in path order.
     """
     raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks required columns: {missing}")
+    if multi_line and _has_large_file(spark, path):
+        rows = _parsed_records(spark, path, raw.columns)
+        return rows.select("ordinal", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
     tagged = raw.select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
         F.col("_metadata.file_path").alias("_file"),
@@ -94,22 +99,108 @@ def read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     missing = [c for c in columns if c not in header]
     if missing:
         raise ValueError(f"CSV header lacks required columns: {missing}")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_short"]])
-    # Every field must be parsed for a short record to be noticed.
-    raw = spark.read.schema(schema).options(
-        **READ_OPTIONS, columnNameOfCorruptRecord="_short", columnPruning="false", enforceSchema="false"
-    ).csv(path)
+    large = _has_large_file(spark, path)
+    if large:
+        raw = _parsed_records(spark, path, header, short="_short")
+    else:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_short"]])
+        # Every field must be parsed for a short record to be noticed.
+        raw = spark.read.schema(schema).options(
+            **READ_OPTIONS, columnNameOfCorruptRecord="_short", columnPruning="false", enforceSchema="false"
+        ).csv(path)
     # Commas outside quotes part the fields.
     bare = F.regexp_replace("_short", r'"(?:[^"]|"")*+"', "")
     fields = F.coalesce(F.length(bare) - F.length(F.translate(bare, ",", "")) + 1, F.lit(len(header)))
-    tagged = raw.withColumn("_fields", fields).select(
-        *[F.when(F.col("_fields") > header.index(c), F.coalesce(F.col(c), F.lit(""))).alias(c) for c in columns],
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+    counted = raw.withColumn("_fields", fields)
+    values = [F.when(F.col("_fields") > header.index(c), F.coalesce(F.col(c), F.lit(""))).alias(c) for c in columns]
+    if large:
+        return counted.select("ordinal", *values)
+    tagged = counted.select(
+        *values, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_tag"),
     )
     return with_file_ordinal(tagged, columns)
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    return not sizes.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty()
+
+
+def _left_open(text: Column) -> Column:
+    """Whether a text that starts outside quotes ends inside a quoted field."""
+    quoted = r'"[^"]*+(?:""[^"]*+)*+'
+    return text.rlike(rf'\A(?:{quoted}"[^,]*+,|[^",][^,]*+,|,)*+{quoted}\z')
+
+
+def _quotes_before(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Adds `_out` and `_in`: whether a row starts inside quotes if its group starts outside or inside them.
+
+    `_a` and `_b` say the same of the end of a row, by how the row itself starts. A row either
+    settles the state (`_a` = `_b`), turns it round or leaves it, so the last settled
+    state and the turns since then give it.
+    """
+    upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turn = (F.col("_a") & ~F.col("_b")).cast("int")
+    turned = rows.withColumn("_turns", F.sum(turn).over(upto))
+    settled = F.when(F.col("_a") == F.col("_b"), F.struct(F.col("_a").alias("open"), F.col("_turns").alias("turns")))
+    known = turned.withColumn("_last", F.last(settled, ignorenulls=True).over(before))
+    odd = (F.col("_turns") - turn - F.coalesce("_last.turns", F.lit(0))) % 2 == 1
+    return known.withColumns({
+        "_out": F.coalesce("_last.open", F.lit(False)) != odd, "_in": F.coalesce("_last.open", F.lit(True)) != odd,
+    }).drop("_turns", "_last")
+
+
+def _parsed_records(spark: SparkSession, path: str, header: list[str], short: str | None = None) -> DataFrame:
+    """`ordinal` and the `header` columns of every record, read line by line so that tasks can share a file.
+
+    A line alone does not tell whether it starts inside a quoted field. Each part of a file is
+    therefore read for both cases; the ends of the parts before it then tell which one holds. With `short`,
+    that column gets the text of records with another number of fields, and files with another header fail.
+    """
+    first = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if first and first.value.endswith("\r") else "\n"
+    lines = spark.read.text(path, lineSep=line_end).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_tag"),
+        _left_open(F.col("value")).alias("_a"), _left_open(F.concat(F.lit('"'), "value")).alias("_b"),
+    )
+    part = ["_file", "_block"]
+    upto = Window.partitionBy(*part).orderBy("_tag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Blank lines between records are none.
+    starts = lambda inside: F.sum((~F.col(inside) & (F.col("value") != "")).cast("long")).over(upto)
+    placed = _quotes_before(lines, part, "_tag").withColumns({"_n_out": starts("_out"), "_n_in": starts("_in")})
+    after = lambda inside: F.when(F.col(inside), F.col("_b")).otherwise(F.col("_a"))
+    ends = F.max_by(F.struct(after("_out").alias("_a"), after("_in").alias("_b"), "_n_out", "_n_in"), "_tag").alias("_end")
+    parts = _quotes_before(placed.groupBy(*part).agg(ends).select(*part, "_end.*"), ["_file"], "_block")
+    records = F.when(F.col("_out"), F.col("_n_in")).otherwise(F.col("_n_out"))
+    # One row per part of a file, so one task can add them up.
+    earlier = lambda window: F.coalesce(F.sum(records).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select(
+        *part, F.col("_out").alias("_inside"), earlier(Window.partitionBy("_file").orderBy("_block")).alias("_in_file"),
+        (earlier(Window.orderBy(*part)) - F.dense_rank().over(Window.orderBy("_file"))).alias("_before"),
+    )
+    own = lambda name: F.when(F.col("_inside"), F.col(f"{name}in")).otherwise(F.col(f"{name}out"))
+    numbered = placed.join(parts, part).where(own("_") | (F.col("value") != "")).select(
+        "_file", (F.col("_in_file") + own("_n_")).alias("_number"), (F.col("_before") + own("_n_")).alias("ordinal"),
+        F.struct("_block", "_tag", "value").alias("_line"),
+    )
+    whole = numbered.groupBy("_file", "_number", "ordinal").agg(F.sort_array(F.collect_list("_line")).alias("_lines"))
+    # Spark's own reader also gives line breaks inside fields as \n.
+    text = F.array_join(F.transform("_lines", lambda line: line["value"]), "\n")
+    fields = ", ".join(f"`{c.replace('`', '``')}` string" for c in [*header, *([short] if short else [])])
+    options = {k: v for k, v in READ_OPTIONS.items() if k != "header"} | {"lineSep": "\n"}
+    if short:
+        options["columnNameOfCorruptRecord"] = short
+    parsed = whole.select("_number", "ordinal", F.from_csv(text, fields, options).alias("_record")).select("_number", "ordinal", "_record.*")
+    is_record = F.col("_number") > 1
+    if short:
+        same = F.array(*header).eqNullSafe(F.array(*map(F.lit, header)))
+        is_record = F.when(is_record, True).when(same, False).otherwise(F.raise_error(F.lit("CSV files have different headers")).cast("boolean"))
+    return parsed.where(is_record).drop("_number")
+
+
 def with_file_ordinal(tagged: DataFrame, columns: list[str]) -> DataFrame:
     """Turn (file path, split start, increasing tag) into a global 1-based record position.
 
