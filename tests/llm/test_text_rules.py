@@ -134,3 +134,15 @@ def test_context_holds_for_every_entry_of_a_list(spark):
     texts = ["SSN: " + ", ".join(numbers), "SSN 123-45-6789 replaces 219-09-9999", "Parts 123-45-6789, 219-09-9999", "SSN 123-45-6789. " + "Part of another order " * 3 + "219-09-9999"]
     found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in pii.find_spans(frame(spark, list(enumerate(texts)))).collect()}
     assert found == {0: numbers, 1: ["123-45-6789", "219-09-9999"], 2: [], 3: ["123-45-6789"]}
+
+
+def test_many_telling_words_make_one_expression(spark, monkeypatch):
+    # Made-up words with every character that SQL text treats apart.
+    groups = {3: ["it's", "back\\slash", "${name}", '"'], 5: [f"word{i}" for i in range(3000)]}
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    evidence = mixing._evidence(groups).alias("evidence")
+    assert len(calls) < 100
+    rows = [(["it's", "it's", "none"],), (["back\\slash", "${name}"],), (['"', "word7"],), ([],)]
+    assert [r.evidence for r in spark.createDataFrame(rows, "_words array<string>").select(evidence).collect()] == [1, 2, 3, 0]

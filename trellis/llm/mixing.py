@@ -83,16 +83,24 @@ def telling_words(labelled: DataFrame) -> dict[str, dict[str, dict[int, list[str
     return found
 
 
+def _listed(words: list[str]) -> str:
+    """Words as the values of an SQL list."""
+    # Spark would put the value of a setting in place of `${name}`, even inside quotes.
+    escapes = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+    return ", ".join(f"'{w.translate(escapes)}'" for w in words)
+
+
 def _evidence(groups: dict[int, list[str]]) -> Column:
-    """Sum of the log ratios of the distinct telling words in `_words`, in steps of three up to six."""
+    """Sum of the log ratios of the distinct telling words in `_words`, in steps of three up to six.
+
+    Written as one SQL text, as there can be tens of thousands of words and a column object for each takes minutes.
+    """
     if not groups:
         return F.lit(0)
-    hits = F.array_distinct(F.filter("_words", lambda w: w.isin([word for words in groups.values() for word in words])))
-
-    def gain(word: Column) -> Column:
-        return F.coalesce(*[F.when(word.isin(words), F.lit(g)) for g, words in groups.items()], F.lit(0))
-
-    return F.least(F.ceil(F.aggregate(hits, F.lit(0), lambda total, w: total + gain(w)) / 3), F.lit(6)).cast("int")
+    every = _listed([word for words in groups.values() for word in words])
+    gain = " ".join(f"WHEN w IN ({_listed(words)}) THEN {g}" for g, words in groups.items())
+    hits = f"array_distinct(filter(_words, w -> w IN ({every})))"
+    return F.expr(f"CAST(least(ceil(aggregate({hits}, 0, (total, w) -> total + CASE {gain} ELSE 0 END) / 3), 6) AS INT)")
 
 
 def features(docs: DataFrame, evidence: dict[str, Column], keep: tuple[str, ...]) -> DataFrame:
