@@ -76,6 +76,18 @@ def test_pieces_equal_the_library_and_decode(spark):
         assert r.ids == (None if r.text is None else library.encode(r.text)) and r.decoded == r.text
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    setting, table = "spark.sql.execution.arrow.maxRecordsPerBatch", pieces.PieceTable(["a", "b", "ab"], [0.0, -1.0, -2.0], [True] * 3, 100, "bpe")
+    before = spark.conf.get(setting)
+    try:
+        for given, used in (("10000", "1000"), ("0", "1000"), ("50", "50")):
+            spark.conf.set(setting, given)
+            pieces.encode(frame(spark, [(1, "ab")]), table)
+            assert spark.conf.get(setting) == used
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_very_long_words_are_encoded_like_the_library_does(spark):
     from sentencepiece import SentencePieceProcessor
 

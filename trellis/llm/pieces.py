@@ -38,6 +38,8 @@ SPACE = "▁"
 CHUNK_BYTES = 16 << 20
 #: Documents of a chunk that are sent and encoded at a time.
 BLOCK_ROWS = 1000
+#: Rows that Spark hands to Python at a time; its default of 10,000 long texts fills both sides' memory.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: First characters of a substring that tell how long a piece can start there.
 FIRST = 3
 #: Size of the table of character pairs.
@@ -307,8 +309,12 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     """The `keep` columns, the text and `ids`, the piece ids of each text.
 
     `docs` is read twice and must give its rows in the same order both times, as stored
-    tables do; a difference ends the run with an error.
+    tables do; a difference ends the run with an error. The session's Arrow batches are
+    lowered to `BLOCK_ROWS` rows if they are larger, which changes no result.
     """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BLOCK_ROWS:
+        conf.set(BATCH_SETTING, BLOCK_ROWS)
     # The number of a row's partition in `docs`, whatever the plan around it.
     read = docs.select(F.spark_partition_id().alias("part"), F.struct(*keep).alias("row"), "text")
     shared = docs.sparkSession.sparkContext.broadcast((table, frequent_units(docs, table)))
