@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from trellis.operators import hierarchy
-from trellis.operators.ordinal import sorted_positions
+from trellis.operators.ordinal import sorted_positions, stored_positions
 from trellis.plans import extracts
 
 
@@ -37,3 +37,15 @@ def test_identical_rows_are_sorted_and_positioned_across_ranges(spark):
     got = sorted((r["pos"], r["code"]) for r in positioned.collect())
     assert [p for p, _ in got] == list(range(1, 403))
     assert got[0][1] == "a" and got[-1][1] == "z"
+
+
+def test_a_table_stored_sorted_is_numbered_without_sorting_it_again(spark, tmp_path):
+    path = str(tmp_path / "sorted")
+    rows = [((i * 7919) % 3000 // 3,) for i in range(3000)]
+    spark.createDataFrame(rows, "v int").repartition(5).repartitionByRange(6, "v").sortWithinPartitions("v").write.parquet(path)
+    numbered = stored_positions(spark.read.parquet(path), "pos")
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().toString()
+    assert [r.v for r in numbered.orderBy("pos").collect()] == sorted(v for v, in rows)
+    assert sorted(r.pos for r in numbered.collect()) == list(range(1, 3001))
+    # Numbers count the whole table, whatever is asked of it afterwards.
+    assert sorted(r.pos for r in numbered.where("v = 500").collect()) == [1501, 1502, 1503]

@@ -77,6 +77,25 @@ def dense_positions(
     )
 
 
+def stored_positions(table: DataFrame, out: str) -> DataFrame:
+    """Add `out` = 1-based position of each row of a Parquet table that was written sorted.
+
+    A sorted write puts its ranges into part files in name order, so a row's place is
+    its index in the file after the rows of the files before it. Nothing is sorted or
+    moved. `table` must be the table as read, before any filter. The offsets have one row per file.
+    """
+    file = F.col("_metadata.file_path")
+    sizes = table.groupBy(file.alias("_file")).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    indexed = table.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    return (
+        indexed.join(F.broadcast(offsets), "_file")
+        .withColumn(out, (F.col("_offset") + F.col("_index") + F.lit(1)).cast("bigint"))
+        .drop("_file", "_index", "_offset")
+    )
+
+
 def sorted_positions(df: DataFrame, order: list, out: str) -> DataFrame:
     """Add `out` = 1-based position of each row in a total order over any columns.
 

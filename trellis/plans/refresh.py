@@ -127,4 +127,9 @@ def extract_as_text(table: DataFrame, first: str, columns: tuple[str, ...], sche
     positioned = sorted_positions(stored, [*order, F.col("_file"), F.col("_row")], "line_no").drop(
         "_file", "_row"
     )
-    return conform(positioned.select("line_no", *csv_files.text_columns(positioned, columns)), schema)
+    return lines_as_text(positioned, columns, schema)
+
+
+def lines_as_text(numbered: DataFrame, columns: tuple[str, ...], schema) -> DataFrame:
+    """Rows with a line_no as the loaders receive them, every value text."""
+    return conform(numbered.select("line_no", *csv_files.text_columns(numbered, columns)), schema)

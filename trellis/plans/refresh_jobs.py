@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.operators import hierarchy, periods
+from trellis.operators.ordinal import stored_positions
 from trellis.plans import extracts, loads, reports
-from trellis.plans.refresh import ExtractRefresh, export_csv, extract_as_text, row_counts
+from trellis.plans.refresh import ExtractRefresh, export_csv, extract_as_text, lines_as_text, row_counts
 from trellis.plans.sync import STEPS, CatalogSync, SyncInputs
 from trellis.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TS, LoadParams
 from trellis.sources import schemas
@@ -69,8 +70,7 @@ def refresh_and_sync(
     refresh.run(read_sources(spark, location))
     pia = extract_as_text(refresh.table("pia"), "code", schemas.PIA_COLUMNS, schemas.PIA_CSV)
     ens = extract_as_text(
-        refresh.table("enseignement"), "code_objet_maquette", schemas.ENSEIGNEMENT_COLUMNS,
-        schemas.ENSEIGNEMENT_CSV,
+        refresh.table("enseignement"), "code_objet_maquette", schemas.ENSEIGNEMENT_COLUMNS, schemas.ENSEIGNEMENT_CSV
     )
     inputs = SyncInputs(pia=pia, enseignement=ens, targets=read_targets(spark, location))
     sync = CatalogSync(spark, store, run_id="sync", load_ts=load_ts)
@@ -123,25 +123,39 @@ def sync_all_periods(
     log = RunLog(spark, f"{store.root}/runs/extracts")
     all_periods = periods.periods_by_code(src.espace)
     tables = {
-        "pia": extracts.build_pia_for(src, all_periods),
-        "enseignement": extracts.build_enseignement(extracts.teaching_plan(src, all_periods)),
+        "pia": (extracts.build_pia_for(src, all_periods, placement_column="_tie"), "code", schemas.PIA_COLUMNS),
+        "enseignement": (
+            extracts.build_enseignement(extracts.teaching_plan(src, all_periods), copy_column="_tie"),
+            "code_objet_maquette", schemas.ENSEIGNEMENT_COLUMNS,
+        ),
     }
-    tables = {name: df.withColumn("_period", F.col("code_periode")) for name, df in tables.items()}
     if (written := log.finished("extracts")) is None:
         codes = [r.code for r in all_periods.select("code").distinct().orderBy("code").collect()]
-        written = {"codes": codes} | {
-            name: store.write_snapshot(df, name, "all", partition_by=["_period"]) for name, df in tables.items()
-        }
+        written = {"codes": codes}
+        for name, (df, first, columns) in tables.items():
+            # By period, then in the order of a single period's extract.
+            rows = df.select(F.col("code_periode").alias("_period"), first, *[c for c in columns if c != first], "_tie")
+            written[name] = store.write_snapshot(extracts.sort_for_export(rows, "_period", tie=["_tie"]), name, "all")
         log.finish("extracts", written)
     targets, report = read_targets(spark, location), None
-    stored = {name: spark.read.schema(df.schema).parquet(written[name]) for name, df in tables.items()}
-    own = lambda name, code, *text: extract_as_text(stored[name].where(F.col("_period") == code), *text)
+    lines, earlier = {}, {}
+    for name in tables:
+        stored = spark.read.parquet(written[name])
+        lines[name] = stored_positions(stored, "line_no")
+        counts = {r["_period"]: r["count"] for r in stored.groupBy("_period").count().collect()}
+        earlier[name] = {code: sum(counts.get(c, 0) for c in written["codes"][:i]) for i, code in enumerate(written["codes"])}
+
+    def own(name: str, code: str, schema) -> DataFrame:
+        """One period's extract as text, its lines counted from 1."""
+        rows = lines[name].where(F.col("_period") == code).withColumn("line_no", F.col("line_no") - earlier[name][code])
+        return lines_as_text(rows, tables[name][2], schema)
+
     for code in written["codes"]:
         sync = CatalogSync(spark, store, f"period-{code}", replace(params, teaching_suffix=f"-{code[:4]}"), load_ts)
         if store.commit_of(sync.run_id) is None:
             inputs = SyncInputs(
-                pia=own("pia", code, "code", schemas.PIA_COLUMNS, schemas.PIA_CSV),
-                enseignement=own("enseignement", code, "code_objet_maquette", schemas.ENSEIGNEMENT_COLUMNS, schemas.ENSEIGNEMENT_CSV),
+                pia=own("pia", code, schemas.PIA_CSV),
+                enseignement=own("enseignement", code, schemas.ENSEIGNEMENT_CSV),
                 targets=targets,
             )
             sync.run(inputs)
