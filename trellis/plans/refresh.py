@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.operators import periods
-from trellis.operators.ordinal import sorted_positions
+from trellis.operators.ordinal import stored_positions
 from trellis.plans import extracts
 from trellis.settings import DEFAULT_AS_OF, as_utc
 from trellis.sources import csv_files
@@ -113,21 +113,12 @@ def export_csv(spark: SparkSession, refresh: ExtractRefresh, folder: str) -> Dat
 
 
 def extract_as_text(table: DataFrame, first: str, columns: tuple[str, ...], schema) -> DataFrame:
-    """An extract as the loaders receive it: text values, and line_no in sort order.
+    """A written extract as the loaders receive it: text values, and line_no in sort order.
 
-    The sort order is the written extract's: `first`, then the other columns,
-    ascending with NULLs last. Identical rows are told apart by where they
-    are stored (file and row index), so the order is total and the same on
-    every recomputation.
+    The extract must be stored sorted on `first`, then the other columns, as
+    `extracts.sort_for_export` leaves it; its lines are numbered as they are stored.
     """
-    order = [F.col(c).asc_nulls_last() for c in [first, *[c for c in columns if c != first]]]
-    stored = table.select(
-        *columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    positioned = sorted_positions(stored, [*order, F.col("_file"), F.col("_row")], "line_no").drop(
-        "_file", "_row"
-    )
-    return lines_as_text(positioned, columns, schema)
+    return lines_as_text(stored_positions(table, "line_no"), columns, schema)
 
 
 def lines_as_text(numbered: DataFrame, columns: tuple[str, ...], schema) -> DataFrame:
