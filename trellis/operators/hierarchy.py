@@ -41,13 +41,18 @@ def resolve_path_roots(contexte: DataFrame, objets: DataFrame) -> DataFrame:
     )
 
 
+def _with_path(contexte: DataFrame) -> DataFrame:
+    """Placements whose path has elements; one condition for all, so that Spark moves the paths once for several uses."""
+    return contexte.where(F.col("chemin").isNotNull() & (F.size("chemin") > 0))
+
+
 def path_elements(contexte: DataFrame) -> DataFrame:
     """Every element of every non-NULL path, counted per (object, path root, element).
 
     Columns: id_objet, path_root, element, occurrences (how many times the
     element occurs in the object's paths with that root).
     """
-    exploded = contexte.where(F.col("chemin").isNotNull()).select(
+    exploded = _with_path(contexte).select(
         F.col("id_objet_maquette").alias("id_objet"),
         path_root(F.col("chemin")).alias("path_root"),
         F.explode("chemin").alias("element"),
@@ -64,7 +69,7 @@ def root_placement_counts(contexte: DataFrame) -> DataFrame:
     NULL and empty paths have no root and are not counted.
     """
     return (
-        contexte.where(F.size("chemin") > 0)
+        _with_path(contexte)
         .groupBy(
             F.col("id_objet_maquette").alias("id_objet"), path_root(F.col("chemin")).alias("path_root")
         )
