@@ -26,6 +26,7 @@ from trellis.plans import extracts
 from trellis.settings import as_utc
 from trellis.sources import schemas
 from trellis.sources.tables import Sources
+from trellis.workspace import new_run_folder
 
 GROUP = ["code_objet_maquette", "code_formation"]
 
@@ -38,9 +39,10 @@ def changed_objects(src: Sources, since: datetime) -> DataFrame:
 
 
 def _passing_through(src: Sources, ids: DataFrame) -> DataFrame:
-    """Objects with a path that contains one of `ids` (a one-column DataFrame)."""
+    """Objects with a path that contains one of `ids` (a one-column DataFrame) besides the object itself."""
     return (
         src.contexte.select("id_objet_maquette", F.explode("chemin").alias("_element"))
+        .where(F.col("_element") != F.col("id_objet_maquette"))
         .join(ids.toDF("_id"), F.col("_element") == F.col("_id"), "left_semi")
         .select(F.col("id_objet_maquette").alias("id"))
         .distinct()
@@ -53,12 +55,23 @@ def reached_units(src: Sources, changed: DataFrame) -> DataFrame:
     return touched.unionByName(_passing_through(src, touched)).distinct()
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """`df` written to the shared folder and read back, so that a plan using it often computes it once."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def refresh_enseignement(previous: DataFrame, src: Sources, as_of: datetime, since: datetime) -> DataFrame:
-    """The teaching extract at `as_of`, from a previous result and the changes since `since`."""
+    """The teaching extract at `as_of`, from a previous result and the changes since `since`.
+
+    The reached units and code groups, a few ids and codes each, are stored on the way: the paths
+    are searched for changes once, and not again for every part of the plan that asks for them.
+    """
     current = periods.current_period(src.espace, as_of)
     changed = changed_objects(src, since)
 
-    units = reached_units(src, changed)
+    units = _stored(reached_units(src, changed), "reached-units")
     reached = extracts.teaching_plan(src, current, only_units=units)
     new_groups = reached.hours.select(*GROUP)
     # Rows whose unit was reached or whose programme changed, as two equi-joins rather than one
@@ -68,14 +81,16 @@ def refresh_enseignement(previous: DataFrame, src: Sources, as_of: datetime, sin
     ).unionByName(
         previous.join(changed, F.col("id_formation") == F.col("_changed"), "left_semi").select(*GROUP)
     )
-    groups = new_groups.unionByName(old_groups).distinct()
+    groups = _stored(new_groups.unionByName(old_groups).distinct(), "reached-groups")
 
     # Every unit bearing a reached code takes part in the recomputed groups.
     scoped_units = periods.scope_objects(src.objet_maquette, current).select(
         "id", F.col("code").alias("code_objet_maquette")
     )
-    group_units = scoped_units.join(groups.select("code_objet_maquette").distinct(),
-                                    "code_objet_maquette", "left_semi").select("id")
+    group_units = _stored(
+        scoped_units.join(groups.select("code_objet_maquette").distinct(), "code_objet_maquette", "left_semi").select("id"),
+        "group-units",
+    )
     plan = extracts.teaching_plan(src, current, only_units=group_units)
     recomputed = extracts.build_enseignement(plan).join(groups, GROUP, "left_semi")
 
