@@ -1,5 +1,7 @@
 """CSV interchange files and rendered load scripts."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,7 @@ def test_tasks_share_a_large_file_with_line_breaks_in_fields(spark, tmp_path, mo
     read = (lambda: csv_files.read_csv(spark, str(tmp_path), ["w", "n", "v"]), lambda: csv_files.read_records(spark, str(tmp_path), ["w", "n", "v"]))
     want = [sorted(map(tuple, r().collect())) for r in read]
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "RUN_BITS", 2)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
         got = [sorted(map(tuple, r().collect())) for r in read]
@@ -51,6 +54,27 @@ def test_tasks_share_a_large_file_with_line_breaks_in_fields(spark, tmp_path, mo
     assert got == want and len(got[0]) == 804 and got[1][-1] == (804, None, "8", None)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1 << 30, 1000])
+def test_no_task_gets_a_whole_file_in_a_shuffle(spark, tmp_path, monkeypatch, whole_file_bytes):
+    (tmp_path / "one.csv").write_text("n,v\n" + "".join(f"{i},x\n" for i in range(40_000)))
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        read = csv_files.read_records(spark, str(tmp_path), ["n", "v"])
+        rows = read.select("ordinal", "n", F.spark_partition_id().alias("task")).collect()
+        keys = re.findall(r"hashpartitioning\(([^)]*)\)", read._jdf.queryExecution().executedPlan().toString())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.ordinal, r.n) for r in rows) == [(i + 1, str(i)) for i in range(40_000)]
+    assert len({r.task for r in rows}) > 1
+    # Lines are dealt out by more than the part of the file that they stand in.
+    assert keys and not [k for k in keys if "_block" in k and "_run" not in k]
+
+
 def test_missing_header_fails(spark):
     df = spark.createDataFrame([("a",)], "code string")
     path = f"{new_run_folder(spark, 'test-csv-missing')}/file"

@@ -40,6 +40,8 @@ READ_OPTIONS = {
 
 #: Files up to this size are each read by one task; the records of larger ones are put together from lines.
 WHOLE_FILE_BYTES = 128 << 20
+#: Neighbouring rows of a file travel in runs of 2 to this power, so that no task gets a whole file in a shuffle.
+RUN_BITS = 13
 
 
 def text_columns(df: DataFrame, names) -> list:
@@ -133,15 +135,15 @@ def _left_open(text: Column) -> Column:
     return text.rlike(rf'\A(?:{quoted}"[^,]*+,|[^",][^,]*+,|,)*+{quoted}\z')
 
 
-def _quotes_before(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+def _quotes_before(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """Adds `_out` and `_in`: whether a row starts inside quotes if its group starts outside or inside them.
 
     `_a` and `_b` say the same of the end of a row, by how the row itself starts. A row either
     settles the state (`_a` = `_b`), turns it round or leaves it, so the last settled
     state and the turns since then give it.
     """
-    upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     turn = (F.col("_a") & ~F.col("_b")).cast("int")
     turned = rows.withColumn("_turns", F.sum(turn).over(upto))
     settled = F.when(F.col("_a") == F.col("_b"), F.struct(F.col("_a").alias("open"), F.col("_turns").alias("turns")))
@@ -155,8 +157,8 @@ def _quotes_before(rows: DataFrame, group: list[str], order: str) -> DataFrame:
 def _parsed_records(spark: SparkSession, path: str, header: list[str], short: str | None = None) -> DataFrame:
     """`ordinal` and the `header` columns of every record, read line by line so that tasks can share a file.
 
-    A line alone does not tell whether it starts inside a quoted field. Each part of a file is
-    therefore read for both cases; the ends of the parts before it then tell which one holds. With `short`,
+    A line alone does not tell whether it starts inside a quoted field. Each run of lines is
+    therefore read for both cases; the ends of the runs before it then tell which one holds. With `short`,
     that column gets the text of records with another number of fields, and files with another header fail.
     """
     first = spark.read.text(path, lineSep="\n").first()
@@ -165,20 +167,20 @@ def _parsed_records(spark: SparkSession, path: str, header: list[str], short: st
         "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_tag"),
         _left_open(F.col("value")).alias("_a"), _left_open(F.concat(F.lit('"'), "value")).alias("_b"),
-    )
-    part = ["_file", "_block"]
+    ).withColumn("_run", F.shiftright("_tag", RUN_BITS))
+    part = ["_file", "_block", "_run"]
     upto = Window.partitionBy(*part).orderBy("_tag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Blank lines between records are none.
     starts = lambda inside: F.sum((~F.col(inside) & (F.col("value") != "")).cast("long")).over(upto)
-    placed = _quotes_before(lines, part, "_tag").withColumns({"_n_out": starts("_out"), "_n_in": starts("_in")})
+    placed = _quotes_before(lines, part, ["_tag"]).withColumns({"_n_out": starts("_out"), "_n_in": starts("_in")})
     after = lambda inside: F.when(F.col(inside), F.col("_b")).otherwise(F.col("_a"))
     ends = F.max_by(F.struct(after("_out").alias("_a"), after("_in").alias("_b"), "_n_out", "_n_in"), "_tag").alias("_end")
-    parts = _quotes_before(placed.groupBy(*part).agg(ends).select(*part, "_end.*"), ["_file"], "_block")
+    parts = _quotes_before(placed.groupBy(*part).agg(ends).select(*part, "_end.*"), ["_file"], ["_block", "_run"])
     records = F.when(F.col("_out"), F.col("_n_in")).otherwise(F.col("_n_out"))
-    # One row per part of a file, so one task can add them up.
+    # One row per run, so one task can add them up.
     earlier = lambda window: F.coalesce(F.sum(records).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = parts.select(
-        *part, F.col("_out").alias("_inside"), earlier(Window.partitionBy("_file").orderBy("_block")).alias("_in_file"),
+        *part, F.col("_out").alias("_inside"), earlier(Window.partitionBy("_file").orderBy("_block", "_run")).alias("_in_file"),
         (earlier(Window.orderBy(*part)) - F.dense_rank().over(Window.orderBy("_file"))).alias("_before"),
     )
     own = lambda name: F.when(F.col("_inside"), F.col(f"{name}in")).otherwise(F.col(f"{name}out"))
@@ -205,20 +207,19 @@ def with_file_ordinal(tagged: DataFrame, columns: list[str]) -> DataFrame:
     """Turn (file path, split start, increasing tag) into a global 1-based record position.
 
     Rows of one split of a file are read by one task, so they are contiguous
-    and increasing in tag. Per-split sizes and first tags form a table with
-    one row per split; a cumulative sum over it, in file then split order,
-    gives each split's offset. That table grows with the number of splits, so
+    and increasing in tag. Each split is cut into runs of neighbouring rows, which
+    keep the tasks of a join even however large the files are. Sizes and first
+    tags form a table with one row per run; a cumulative sum over it, in file then
+    split order, gives each run's offset. That table grows with the rows, so
     it carries no broadcast hint: adaptive execution broadcasts it when its
     measured size allows, and joins it by sort-merge otherwise.
     """
-    splits = tagged.groupBy("_file", "_block").agg(
-        F.count(F.lit(1)).alias("_size"), F.min("_tag").alias("_first")
-    )
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
-    return tagged.join(offsets, ["_file", "_block"]).select(
+    run = ["_file", "_block", "_run"]
+    rows = tagged.withColumn("_run", F.shiftright("_tag", RUN_BITS))
+    runs = rows.groupBy(*run).agg(F.count(F.lit(1)).alias("_size"), F.min("_tag").alias("_first"))
+    before = Window.orderBy(*run).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(*run, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return rows.join(offsets, run).select(
         (F.col("_offset") + F.col("_tag") - F.col("_first") + F.lit(1)).cast("bigint").alias("ordinal"),
         *columns,
     )
