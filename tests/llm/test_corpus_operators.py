@@ -110,6 +110,16 @@ def test_patterns_whose_windows_never_agree_are_merged_whole():
     assert pieces._Speller(table).merged("ab" * 5 + "c") == ["abab", "abab", "ab", "c"]
 
 
+def test_each_unit_is_held_once():
+    table = pieces.PieceTable(["a", "b", "ab"], [0.0, -1.0, -2.0], [True] * 3, 100, "bpe")
+    spelled = pieces._Speller(table, {"aab": b"known"})
+    spelled.learn("ab a")
+    spelled.learn(" ".join(["ab"] * 40))
+    assert dict(spelled) == {"aab": b"known", "aba": np.array([2, 0], "<i4").tobytes()}
+    assert spelled["aba"] is dict(spelled)["aba"] and len(spelled) == 2
+    assert spelled["ab" * 40] == np.array([2] * 40, "<i4").tobytes()
+
+
 def test_unigram_units_take_the_best_path(spark):
     scores = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -1.2, "aba": -4.0, "bab": -2.1}
     table = pieces.PieceTable(list(scores), list(scores.values()), [True] * 6, 100, "unigram")

@@ -38,6 +38,8 @@ SPACE = "▁"
 CHUNK_BYTES = 16 << 20
 #: Documents of a chunk that are sent and encoded at a time.
 BLOCK_ROWS = 1000
+#: Documents whose ids are held at a time before they are handed back.
+RESULT_ROWS = 100
 #: Rows that Spark hands to Python at a time; its default of 10,000 long texts fills both sides' memory.
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: First characters of a substring that tell how long a piece can start there.
@@ -205,26 +207,32 @@ class _PieceIds(dict):
 
 
 class _Speller(dict):
-    """Ids of units as bytes, made from their pieces when first asked for."""
+    """Ids of units as bytes, each held once: those of `frequent` and those of the learnt ones."""
+
+    def __init__(self, table: PieceTable, frequent: dict[str, bytes] | None = None, ids: _PieceIds | None = None):
+        super().__init__(frequent or {})
+        self.table, self.ids, self.parts = table, ids or _PieceIds(table), {}
+
+    def learn(self, pieces: str) -> None:
+        """Take the pieces of a unit, or of a window of one, joined by spaces."""
+        unit = pieces.replace(" ", "")
+        # Every window is longer than the overlap; its pieces are still to be stitched.
+        if len(unit) > OVERLAP:
+            self.parts[unit] = pieces
+        else:
+            self[unit] = self.spell(pieces.split(" "))
 
-    def __init__(self, table: PieceTable, *known: dict[str, str]):
-        super().__init__()
-        self.table, self.known, self.ids = table, known, _PieceIds(table)
+    def spell(self, pieces: list[str]) -> bytes:
+        return b"".join(map(self.ids.__getitem__, pieces))
 
     def __missing__(self, unit: str) -> bytes:
-        for known in self.known:
-            if unit in known:
-                pieces = known[unit].split(" ")
-                break
-        else:
-            pieces = [unit] if len(unit) == 1 else self.long(unit)
-        self[unit] = found = b"".join(map(self.ids.__getitem__, pieces))
+        self[unit] = found = self.spell([unit] if len(unit) == 1 else self.long(unit))
         return found
 
     def long(self, unit: str) -> list[str]:
         windows = self.table.windows(unit)
-        found = [known[w].split(" ") for w in windows for known in self.known if w in known]
-        if len(windows) == 1 or len(found) < len(windows):
+        found = [self.parts[w].split(" ") for w in windows if w in self.parts]
+        if len(found) < len(windows):
             raise KeyError(f"The texts changed between two reads; store them first. New word: {unit[:50]!r}")
         return stitched(found) or self.merged(unit)
 
@@ -281,8 +289,8 @@ def _chunked(batches):
             yield first + chunk, batch.slice(start, end - start)
 
 
-def frequent_units(docs: DataFrame, table: PieceTable) -> dict[str, str]:
-    """Pieces of up to `FREQUENT` units that are common in the first texts of every task.
+def frequent_units(docs: DataFrame, table: PieceTable) -> dict[str, bytes]:
+    """Ids, as bytes, of up to `FREQUENT` units that are common in the first texts of every task.
 
     Every task of the encoding holds them, so that fewer units are sent around. Any choice gives the same ids.
     """
@@ -295,14 +303,17 @@ def frequent_units(docs: DataFrame, table: PieceTable) -> dict[str, str]:
             size += len(found)
             if size > FIRST_UNITS:
                 break
-        total = Counter({u: n for u, n in counts.items() if 1 < len(u) <= STEP})
+        total = Counter({u: n for u, n in counts.items() if 1 < len(u) <= OVERLAP})
         common = total.most_common(FREQUENT // 4)
         yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in common], pa.string()), pa.array([n for _, n in common], pa.int64())], ["unit", "n"])
 
     counts = docs.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
     common = counts.orderBy(F.desc("n"), "unit").limit(FREQUENT).select("unit")
     found = encode_units(common.repartition("unit"), table).toPandas()
-    return dict(zip(found["unit"], found["pieces"]))
+    spelled = _Speller(table)
+    for pieces in found["pieces"]:
+        spelled.learn(pieces)
+    return dict(spelled)
 
 
 def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -343,7 +354,7 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
             for i in range(0, own.num_rows, BLOCK_ROWS):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, own.schema, options=options) as out:
-                    out.write_batch(own.slice(i, BLOCK_ROWS))
+                    out.write_table(pa.Table.from_batches([own.slice(i, BLOCK_ROWS)]), max_chunksize=RESULT_ROWS)
                 yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "block"])
 
     wanted = read.select("part", "text").mapInArrow(list_units, "chunk long, unit string").repartition("unit")
@@ -355,14 +366,15 @@ def encode(docs: DataFrame, table: PieceTable, keep: tuple[str, ...] = ("doc_id"
     def look_up(batches):
         """Reads the units of a chunk and then its texts, block by block."""
         table, frequent = shared.value
-        last, known, spelled = None, {}, None
+        ids_of, last, spelled = _PieceIds(table), None, None
         for batch in batches:
             for chunk, pieces, block in zip(batch.column("chunk").to_pylist(), batch.column("pieces").to_pylist(), batch.column("block")):
                 if chunk != last:
-                    last, known = chunk, {}
-                    spelled = _Speller(table, known, frequent)
+                    # The last chunk's units go before the next ones come.
+                    spelled = None
+                    last, spelled = chunk, _Speller(table, frequent, ids_of)
                 if pieces is not None:
-                    known[pieces.replace(" ", "")] = pieces
+                    spelled.learn(pieces)
                     continue
                 for own in pa.ipc.open_stream(block.as_buffer()):
                     ids = [None if t is None else np.frombuffer(b"".join(map(spelled.__getitem__, table.units(t))), "<i4") for t in own.column("text").to_pylist()]
