@@ -1,8 +1,10 @@
 """Joins, token files, pieces, neighbours, languages and shards against plain versions."""
 
+import json
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -64,6 +66,36 @@ def test_token_files_give_back_every_id(spark, tmp_path):
     assert token_files.tokens_at(spark, str(tmp_path / "t"), [0]).first().token == 2
 
 
+def test_latin_words_need_only_the_model():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        rules = f.read()
+    letters = [chr(c) for c in range(0x180) if chr(c).isalpha()]
+    words = {f"{a}{b}{end}" for a in "aZé" for b in letters for end in ("", ".", "'", ",&&")} | {"word", "Word", "WORD.'", "straße"}
+    odd = {"it's", "'S", "a.'s", "J\u030c.", "a\u0301", "\u0130.", "x\u201d.", "ΑΣ", "a1b2", "no\u00a0gap", "A<|endoftext|>", "<|ENDOFTEXT|>", "<|"}
+
+    def check(rules, words):
+        plain, known = Tokenizer.from_str(rules), token_files._WordIds(rules)
+        known.learn(words)
+        assert {w: np.frombuffer(known[w], "<u4").tolist() for w in words} == {w: plain.encode(w, add_special_tokens=False).ids for w in words}
+
+    check(rules, words | odd)
+    # Rules that keep capitals, and an added token that can be part of a word.
+    changed = json.loads(rules)
+    changed["normalizer"]["normalizers"].pop()
+    check(json.dumps(changed), words | odd)
+    changed = json.loads(rules)
+    changed["added_tokens"].append(changed["added_tokens"][0] | {"id": 49408, "content": "ord"})
+    check(json.dumps(changed), words | odd)
+
+    known, whole = token_files._WordIds(rules), []
+    library = known.library
+    known.library = SimpleNamespace(encode=lambda text, **options: whole.append(text) or library.encode(text, **options))
+    known.learn({"Word", "other,", "été", "third,", "it's"})
+    assert sorted(whole) == [",", "it's"]
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
 

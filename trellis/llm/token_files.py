@@ -17,6 +17,10 @@ other, ordered by text; NULL doc_ids come first. An empty table gives empty file
 
 from __future__ import annotations
 
+import json
+import re
+import string
+import struct
 import sys
 import types
 
@@ -31,6 +35,22 @@ SEGMENT_TOKENS = 1 << 20
 RANK_BITS = 512
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_500_000
+#: Rules under which a run of letters is one unit in lower case, whatever stands beside it.
+LETTER_RUNS = {
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    "pretokenizers": [
+        {
+            "type": "Split",
+            "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+            "behavior": "Removed",
+            "invert": True,
+        },
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+#: Latin letters; a capital I with a dot is left out, as it becomes a letter and a mark in lower case.
+LATIN = "".join(c for c in map(chr, range(0x180)) if c.isalpha() and c != "\u0130")
+MARKS = re.escape(string.punctuation)
 SEGMENTS = (
     "part int, segment int, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "levels array<struct<bytes:binary,more:binary,ranks:binary>>"
@@ -80,6 +100,8 @@ class _WordIds(dict):
 
     The tokenizer must drop white space and treat each word alone, so a text's ids are its
     words' ids in order. New words are encoded many at a time, parted by a special token.
+    Under LETTER_RUNS, Latin words go straight to the model, with any marks after them apart:
+    cutting and normalizing each word anew takes the library longer than the model itself.
     """
 
     def __init__(self, tokenizer: str):
@@ -87,14 +109,42 @@ class _WordIds(dict):
 
         super().__init__({"": b""})
         self.library = Tokenizer.from_str(tokenizer)
-        special = [(i, t.content) for i, t in self.library.get_added_tokens_decoder().items() if not t.normalized]
+        self.model = self.library.model
+        added = self.library.get_added_tokens_decoder()
+        special = [(i, t.content) for i, t in added.items() if not t.normalized]
         self.mark_id, self.mark = special[0] if special else (None, None)
+        rules = json.loads(tokenizer)
+        steps = {k: (rules.get(part) or {}).get(k) for part, k in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))}
+        inside = re.compile(f"[{LATIN}]*[{MARKS}]*")
+        self.latin = None
+        if steps == LETTER_RUNS and not any(inside.fullmatch(t.content) for t in added.values()):
+            self.latin = re.compile(f"([{LATIN}]+)([{MARKS}]*)")
+            cut, lower = self.library.pre_tokenizer.pre_tokenize_str, self.library.normalizer.normalize_str
+            self.spelling = {ord(c): cut(lower(c))[0][0] for c in LATIN}
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
+
+    def _run_ids(self, letters: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(letters.translate(self.spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def learn(self, words: set[str]) -> None:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self[""] = b""
         new = [w for w in words if w not in self]
+        if self.latin:
+            rest = []
+            for w in new:
+                if found := self.latin.fullmatch(w):
+                    letters, marks = found.groups()
+                    ids = self.get(letters.lower())
+                    self[w] = (self._run_ids(letters) if ids is None else ids) + self[marks]
+                else:
+                    rest.append(w)
+            new = rest
         plain = [w for w in new if self.mark not in w] if self.mark else []
         for start in range(0, len(plain), 500):
             part = plain[start : start + 500]
@@ -102,9 +152,6 @@ class _WordIds(dict):
             cuts = np.flatnonzero(ids == self.mark_id).tolist()
             data = ids.astype("<u4").tobytes()
             self.update(zip(part, (data[4 * a : 4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)]))))
-        for w in new:
-            if w not in self:
-                self[w] = np.array(self.library.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _word_ids(tokenizer: str) -> _WordIds:
